@@ -16,12 +16,21 @@ from adpulse.functions.text import clean_lower, clean_upper
 from adpulse.functions.timeparse import parse_event_time
 
 
-def latest_first() -> list[Column]:
-    """Newest delivery first: the order that picks the surviving copy of an event."""
-    return [F.col(c).desc() for c in ("ingested_at", "topic", "partition", "offset")]
+_POSITION = ["ingested_at", "topic", "partition", "offset"]
+# Copies that tie on ingest time and broker position but differ in content are
+# ordered by their remaining columns, so the surviving copy never depends on how
+# the rows happen to be partitioned.
+TIE_BREAK = [
+    "kafka_timestamp", "event_type", "timestamp", "campaign_id", "campaign_name", "platform",
+    "ad_format", "country", "device", "impressions", "clicks", "conversions", "spend_usd",
+    "revenue_usd", "cpm", "cpc", "roas", "kafka_key", "event_ts", "date_partition",
+]
 
 
-_POSITION = ["ingested_at", "topic", "partition", "offset"]
+def latest_first(available: list[str] | None = None) -> list[Column]:
+    """Newest delivery first, then the tie-break columns, all descending (NULLs last)."""
+    ties = [c for c in TIE_BREAK if available is None or c in available]
+    return [F.col(c).desc() for c in _POSITION] + [F.col(c).desc_nulls_last() for c in ties]
 
 STAGED_COLUMNS = [
     "event_id", "event_type", "event_ts", "ingested_at", "date_partition",
@@ -53,7 +62,7 @@ def dedup_latest(df: DataFrame, key: str = "event_id") -> DataFrame:
     shuffle and a final one after it, so even a key holding a large share of the
     rows leaves each map task as a single row.
     """
-    w = Window.partitionBy(key).orderBy(*latest_first())
+    w = Window.partitionBy(key).orderBy(*latest_first(df.columns))
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
@@ -126,7 +135,7 @@ def quarantine_invalid_events(raw: DataFrame) -> DataFrame:
         .agg(F.max(F.struct(*_POSITION)).alias("_w"))
         .select("event_id", *[F.col(f"_w.{c}").alias(c) for c in _POSITION], F.lit(True).alias("_wins"))
     )
-    copies = Window.partitionBy("event_id", *_POSITION).orderBy("kafka_timestamp", "event_ts", "timestamp")
+    copies = Window.partitionBy("event_id", *_POSITION).orderBy(*latest_first(valid.columns)[len(_POSITION):])
     superseded = (
         valid.withColumn("_copy", F.row_number().over(copies))
         .join(winners, ["event_id", *_POSITION], "left")

@@ -206,7 +206,8 @@ def ingest_latency(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
     Percentiles come from Spark's mergeable quantile sketch (bounded memory per
     group, partial aggregation before the shuffle); with ``accuracy`` 10,000 the
-    returned value's rank is within 0.01% of the exact one. The mean is exact.
+    returned value's rank is within 0.01% of the exact one. The mean comes from
+    the exact integer sum of microseconds.
     """
     micros = F.unix_micros("ingested_at") - F.unix_micros("event_ts")
     seconds = micros / F.lit(1_000_000.0)
@@ -218,7 +219,7 @@ def ingest_latency(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
     return timed.groupBy("topic", "ingest_hour").agg(
         F.count(F.lit(1)).alias("rows"),
-        (F.sum(F.col("_us").cast("decimal(38,0)")) / F.count(F.lit(1)) / F.lit(1_000_000)).cast("double").alias("mean_s"),
+        (F.sum("_us").cast("double") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_s"),
         F.percentile_approx("_s", 0.5, accuracy).alias("p50_s"),
         F.percentile_approx("_s", 0.95, accuracy).alias("p95_s"),
         F.max("_s").alias("max_s"),

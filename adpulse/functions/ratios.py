@@ -8,9 +8,11 @@ they give different answers, so each has its own function:
 - ``ratio_if_positive``: 0 unless the denominator is > 0 (stream aggregates, charts).
 - ``ratio_floored``: divide by ``max(denominator, floor)`` (dashboard roll-ups).
 
-Money is summed exactly: each value is taken to 6 decimals and summed as a
-decimal, so totals do not depend on row order or partitioning. Rounded figures
-use half-away-from-zero on the exact decimal value, which ``round`` on a decimal
+Money is summed exactly: each value is taken to the nearest millionth and the
+integer millionths are summed as ``bigint`` (a plain long add in generated code,
+no per-row decimal objects), so totals do not depend on row order or
+partitioning. Sums come back as ``decimal(38,6)``. Rounded figures use
+half-away-from-zero on the exact decimal value, which ``round`` on a decimal
 does; ratios are divided as decimals with 14 fractional digits before rounding.
 """
 
@@ -34,9 +36,24 @@ def money(c) -> Column:
     return _col(c).try_cast(MONEY_TYPE)
 
 
+def micros(c) -> Column:
+    """A money value as integer millionths (nearest); NaN and infinities become NULL."""
+    return F.rint(_col(c).cast("double") * F.lit(1_000_000.0)).try_cast("bigint")
+
+
+def from_micros(total: Column) -> Column:
+    """Integer millionths back to an exact ``decimal(38,6)``."""
+    return total.cast("decimal(38,0)") / F.lit(1_000_000)
+
+
 def exact_sum(c) -> Column:
-    """Exact decimal sum of a money column; NULL when every value is NULL."""
-    return F.sum(money(c))
+    """Exact sum of a money column as ``decimal(38,6)``; NULL when every value is NULL."""
+    return from_micros(F.sum(micros(c)))
+
+
+def exact_avg(c) -> Column:
+    """Mean of the non-NULL values of a money column (from the exact sum), as double."""
+    return F.sum(micros(c)).cast("double") / F.count(micros(c)) / F.lit(1_000_000.0)
 
 
 def round_half_away(c, dp: int) -> Column:

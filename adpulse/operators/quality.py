@@ -228,3 +228,30 @@ def measure_sums_by_type(raw: DataFrame) -> DataFrame:
         *[F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in schemas.COUNT_MEASURES],
         *[F.coalesce(exact_sum(zero_if_missing(c)), F.lit(0)).cast("double").alias(c) for c in ("spend_usd", "revenue_usd")],
     )
+
+
+def campaign_renames(raw: DataFrame) -> DataFrame:
+    """Campaign ids that carry more than one name in the landed events.
+
+    One row per such id and name: rows carrying it and the first and last event
+    time it was seen. Names are copied onto events at send time, so a rename
+    mid-period splits a campaign's rows across names in every grouped report.
+    The count per id runs over the (id, name) aggregate, a few rows per id.
+    """
+    from pyspark.sql import Window
+
+    names = (
+        raw.where(F.col("campaign_id").isNotNull())
+        .groupBy("campaign_id", "campaign_name")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.min("event_ts").alias("first_seen"),
+            F.max("event_ts").alias("last_seen"),
+        )
+    )
+    per_id = Window.partitionBy("campaign_id")
+    return (
+        names.withColumn("names", F.count(F.lit(1)).over(per_id))
+        .where(F.col("names") > 1)
+        .select("campaign_id", "campaign_name", "names", "rows", "first_seen", "last_seen")
+    )

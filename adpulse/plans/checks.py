@@ -50,3 +50,8 @@ def replayed_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def measure_sums_by_type(spark: SparkSession, base: str) -> DataFrame:
     """Robust measure sums per topic and raw event type over every landed row."""
     return quality.measure_sums_by_type(_raw(spark, base))
+
+
+def campaign_renames(spark: SparkSession, base: str) -> DataFrame:
+    """Campaign ids landed under more than one name."""
+    return quality.campaign_renames(_raw(spark, base))

@@ -111,3 +111,8 @@ def weekly_metric_series(spark: SparkSession, base: str) -> DataFrame:
 
 def ctr_benchmark_flags(spark: SparkSession, base: str) -> DataFrame:
     return reports.flag_ctr_benchmark(daily_performance(spark, base), S.CTR_BENCHMARK)
+
+
+def daily_metric_series(spark: SparkSession, base: str) -> DataFrame:
+    """The eleven campaign metrics per day and platform over the reporting period."""
+    return reports.metric_series(staged_events(spark, base), S.PERIOD_START, S.PERIOD_END, grain="day")

@@ -159,3 +159,40 @@ def test_format_report(spark, daily):
     c1 = text["c1"]
     assert (c1.platform_label, c1.spend_text, c1.revenue_text, c1.impressions_text) == ("Meta", "$15.00", "$60.00", "1,500")
     assert (c1.ctr_text, c1.cvr_text, c1.roas_text) == ("2.0%", "10.0%", "4.00x")
+
+
+def test_campaign_renames_against_brute_force(spark, tables_root):
+    from collections import defaultdict
+
+    from adpulse.operators import quality
+    from adpulse.sources import tables
+
+    raw = tables.raw_ad_events(spark, f"{tables_root}/odd")
+    got = {(r.campaign_id, r.campaign_name): (r.names, r.rows) for r in quality.campaign_renames(raw).collect()}
+    names, rows = defaultdict(set), defaultdict(int)
+    for r in raw.select("campaign_id", "campaign_name").collect():
+        if r.campaign_id is not None:
+            names[r.campaign_id].add(r.campaign_name)
+            rows[(r.campaign_id, r.campaign_name)] += 1
+    want = {(cid, n): (len(ns), rows[(cid, n)]) for cid, ns in names.items() if len(ns) > 1 for n in ns}
+    assert got == want and len(want) > 0
+
+
+def test_metric_series_grains(spark):
+    from conftest import raw_rows, ts
+
+    from adpulse.operators import staging
+
+    raw = raw_rows(spark, [
+        dict(event_id=f"e{i}", event_type="impression", timestamp=t, platform="meta", impressions=10,
+             spend_usd=0.5, ingested_at=ts("2025-06-01T00:00:00"), topic="t", partition=0, offset=i,
+             kafka_timestamp=ts("2025-06-01T00:00:00"))
+        for i, t in enumerate(["2025-05-04T23:00:00Z", "2025-05-05T01:00:00Z", "2025-05-11T12:00:00Z"])
+    ])
+    staged = staging.stage_events(raw)
+    weeks = {r.period_start: r for r in reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31)).collect()}
+    # 2025-05-04 is a Sunday (week of Monday 04-28); 05-05 and 05-11 share the week of 05-05.
+    assert sorted(weeks) == [D(2025, 4, 28), D(2025, 5, 5)]
+    assert weeks[D(2025, 5, 5)].total_impressions == 20 and weeks[D(2025, 5, 5)].cpm == 50.0
+    days = reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="day").count()
+    assert days == 3

@@ -201,12 +201,12 @@ def pipeline_summary(samples: DataFrame, n: int = 30) -> DataFrame:
     )
 
 
-def ingest_latency(raw: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def ingest_latency(raw: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Per topic and ingest hour: count, mean, median, p95 and max of ``ingested_at - event_ts``.
 
     Percentiles come from Spark's mergeable quantile sketch (bounded memory per
-    group, partial aggregation before the shuffle); with ``accuracy`` 10,000 the
-    returned value's rank is within 0.01% of the exact one. The mean comes from
+    group, partial aggregation before the shuffle); with ``accuracy`` 1,000 the
+    returned value's rank is within 0.1% of the group's rows of the exact one. The mean comes from
     the exact integer sum of microseconds.
     """
     micros = F.unix_micros("ingested_at") - F.unix_micros("event_ts")

@@ -192,25 +192,38 @@ def negative_spend_rows(raw: DataFrame) -> DataFrame:
     )
 
 
+def row_fingerprint(columns: list[str]) -> Column:
+    """Two independent 64- and 32-bit hashes of a whole row, NULLs marked.
+
+    Spark's hashes skip NULL values, so the NULL flags are hashed too; otherwise
+    (NULL, 'a') and ('a', NULL) in two columns would hash alike.
+    """
+    values = [F.col(c) for c in columns] + [F.col(c).isNull() for c in columns]
+    return F.struct(F.xxhash64(*values).alias("x"), F.hash(*values).alias("m"))
+
+
 def replayed_deliveries(raw: DataFrame) -> DataFrame:
     """Broker positions landed more than once, as after a restart replays a batch.
 
     ``identical`` tells whether all rows of the position are equal in every column
-    (NULLs equal): the smallest and largest whole row are then the same.
+    (NULLs equal). Rows are compared by a 96-bit fingerprint, so the shuffle
+    carries the position, ingest time and fingerprint instead of whole rows; two
+    different rows agree on it with probability about 2^-96.
     """
-    whole_row = F.struct(*[F.col(c) for c in schemas.RAW_COLUMNS])
+    fp = row_fingerprint(schemas.RAW_COLUMNS)
     return (
-        raw.groupBy("topic", "partition", "offset")
+        raw.select("topic", "partition", "offset", "ingested_at", fp.alias("_fp"))
+        .groupBy("topic", "partition", "offset")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
             F.count_distinct("ingested_at").alias("n_ingest_times"),
-            F.min(whole_row).alias("_lo"),
-            F.max(whole_row).alias("_hi"),
+            F.min("_fp").alias("_lo"),
+            F.max("_fp").alias("_hi"),
         )
         .where(F.col("n_rows") > 1)
         .select(
             "topic", "partition", "offset", "n_rows", "n_ingest_times",
-            F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical"),
+            (F.col("_lo") == F.col("_hi")).alias("identical"),
         )
     )
 

@@ -108,9 +108,10 @@ def refresh_daily_mart(
 def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """Nightly build: stage, rebuild both marts, then run the data checks.
 
-    The deduplicated events are aggregated once to per-segment, per-type partial
-    sums, written below the run folder to cut lineage; both marts are derived from
-    that small table and written partitioned by event date. Returns one row per
+    The events are deduplicated once and the staged table is written below the
+    warehouse root; it is aggregated to per-segment, per-type partial sums (also
+    written, cutting lineage), both marts are derived from that small table and
+    written partitioned by event date, and the checks read the staged table. Returns one row per
     output: the two marts with their row counts, and the data checks with the
     number that failed.
     """
@@ -124,7 +125,10 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     use_utc(spark)
     root = warehouse or f"{new_run_folder(spark, 'marts')}/warehouse"
     raw = tables.raw_ad_events(spark, base)
-    staged = wh.publish_view(staging.stage_events(raw), "stg_ad_events")
+    # Deduplicate once: the staged events feed both the partial sums and the checks.
+    staged_path = f"{root}/stg_ad_events"
+    staging.stage_events(raw).write.mode("overwrite").parquet(staged_path)
+    staged = wh.publish_view(spark.read.parquet(staged_path), "stg_ad_events")
 
     sums_path = f"{root}/_segment_stage_sums"
     marts.segment_stage_sums(staged).write.mode("overwrite").parquet(sums_path)

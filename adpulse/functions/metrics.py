@@ -36,6 +36,11 @@ def efficiency_metrics(
     }
 
 
+def with_efficiency_metrics(sums, dp: int = 4, **columns):
+    """Add ``ctr, cvr, roas, cpm, cpc, cpa`` to a DataFrame of sums at any grain."""
+    return sums.withColumns(efficiency_metrics(dp=dp, **columns))
+
+
 def meets_target(roas: Column | str, target: float) -> Column:
     """``roas >= target``; NULL when ROAS is NULL."""
     col = F.col(roas) if isinstance(roas, str) else roas

@@ -17,18 +17,21 @@ _ZONE = r"(Z|[+-]\d{2}:\d{2})"
 
 # Date 'T' time with seconds, optional fraction, and a required zone.
 STRICT_ISO = rf"^{_DATE}T{_TIME}{_ZONE}$"
+# The same with the zone written only as a literal 'Z'.
+Z_ONLY_ISO = rf"^{_DATE}T{_TIME}Z$"
 # Date, 'T' or one space, time with seconds, optional fraction, optional zone (UTC).
 LENIENT_ISO = rf"^{_DATE}[T ]{_TIME}{_ZONE}?$"
 _HAS_ZONE = rf"{_ZONE}$"
 
 
-def parse_event_time(text: Column | str, lenient: bool = False) -> Column:
+def parse_event_time(text: Column | str, lenient: bool = False, strict_z: bool = False) -> Column:
     """Timestamp of an ISO-8601 event time, NULL when the text does not qualify.
 
     ``lenient=False`` is the staging rule (``T`` separator and zone required);
-    ``lenient=True`` is the decoder's rule (space allowed, no zone meaning UTC).
+    ``lenient=True`` is the decoder's rule (space allowed, no zone meaning UTC);
+    ``strict_z=True`` accepts only a literal ``Z`` zone, so ``+00:00`` texts give NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    pattern = LENIENT_ISO if lenient else STRICT_ISO
+    pattern = Z_ONLY_ISO if strict_z else (LENIENT_ISO if lenient else STRICT_ISO)
     with_zone = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
     return F.when(t.rlike(pattern), F.try_to_timestamp(with_zone))

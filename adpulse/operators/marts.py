@@ -192,9 +192,13 @@ def touched_dates(raw: DataFrame, since) -> DataFrame:
     """
     from adpulse.operators.staging import derive_event_time, is_valid_event
 
-    valid = raw.where(is_valid_event()).select("event_id", "timestamp", "ingested_at")
     since_ts = F.lit(since).cast("timestamp") if not isinstance(since, Column) else since
-    touched_ids = valid.where(F.col("ingested_at") >= since_ts).select("event_id").distinct()
+    recent = raw.where(F.col("ingested_at") >= since_ts)
+    if "ingest_date" in raw.columns:
+        # The landed table is partitioned by ingest date: read only recent folders.
+        recent = recent.where(F.col("ingest_date") >= F.to_date(since_ts))
+    touched_ids = recent.where(is_valid_event()).select("event_id").distinct()
+    valid = raw.where(is_valid_event()).select("event_id", "timestamp")
     return (
         valid.join(touched_ids, "event_id", "left_semi")
         .transform(derive_event_time)

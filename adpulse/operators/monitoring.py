@@ -201,8 +201,9 @@ def pipeline_summary(samples: DataFrame, n: int = 30) -> DataFrame:
     )
 
 
-def ingest_latency(raw: DataFrame, accuracy: int = 1_000) -> DataFrame:
-    """Per topic and ingest hour: count, mean, median, p95 and max of ``ingested_at - event_ts``.
+def ingest_latency(raw: DataFrame, grain: str = "hour", accuracy: int = 1_000) -> DataFrame:
+    """Per topic and ingest hour (or ``grain``): count, mean, median, p95 and max of
+    ``ingested_at - event_ts`` in seconds.
 
     Percentiles come from Spark's mergeable quantile sketch (bounded memory per
     group, partial aggregation before the shuffle); with ``accuracy`` 1,000 the
@@ -213,11 +214,11 @@ def ingest_latency(raw: DataFrame, accuracy: int = 1_000) -> DataFrame:
     seconds = micros / F.lit(1_000_000.0)
     timed = raw.where(F.col("event_ts").isNotNull()).select(
         "topic",
-        F.date_trunc("hour", "ingested_at").alias("ingest_hour"),
+        F.date_trunc(grain, "ingested_at").alias(f"ingest_{grain}"),
         micros.alias("_us"),
         seconds.alias("_s"),
     )
-    return timed.groupBy("topic", "ingest_hour").agg(
+    return timed.groupBy("topic", f"ingest_{grain}").agg(
         F.count(F.lit(1)).alias("rows"),
         (F.sum("_us").cast("double") / F.count(F.lit(1)) / F.lit(1_000_000.0)).alias("mean_s"),
         F.percentile_approx("_s", 0.5, accuracy).alias("p50_s"),

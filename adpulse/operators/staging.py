@@ -85,12 +85,13 @@ def fill_measures(df: DataFrame) -> DataFrame:
     return df.withColumns(fills)
 
 
-def derive_event_time(df: DataFrame, lenient: bool = False) -> DataFrame:
+def derive_event_time(df: DataFrame, lenient: bool = False, strict_z: bool = False) -> DataFrame:
     """``event_ts``, ``event_date`` and ``event_hour`` (UTC) from the time text.
 
-    Unreadable text gives NULLs and the row stays.
+    Unreadable text gives NULLs and the row stays. ``strict_z=True`` accepts only
+    times ending in a literal 'Z'.
     """
-    ts = parse_event_time("timestamp", lenient=lenient)
+    ts = parse_event_time("timestamp", lenient=lenient, strict_z=strict_z)
     return (
         df.withColumn("event_ts", ts)
         .withColumn("event_date", F.to_date(F.col("event_ts")))
@@ -98,14 +99,18 @@ def derive_event_time(df: DataFrame, lenient: bool = False) -> DataFrame:
     )
 
 
-def stage_events(raw: DataFrame) -> DataFrame:
-    """The staged event view: validate, deduplicate, normalize, fill and parse."""
+def stage_events(raw: DataFrame, strict_z: bool = False) -> DataFrame:
+    """The staged event view: validate, deduplicate, normalize, fill and parse.
+
+    Validation runs before deduplication, so an invalid newer copy never hides a
+    valid older one.
+    """
     return (
         raw.transform(filter_valid_events)
         .transform(dedup_latest)
         .transform(normalize_dimensions)
         .transform(fill_measures)
-        .transform(derive_event_time)
+        .transform(lambda df: derive_event_time(df, strict_z=strict_z))
         .select(*STAGED_COLUMNS)
     )
 

@@ -56,6 +56,11 @@ class ProgressLogListener(StreamingQueryListener):
         qid = str(event.id)
         self._add((self._now(), "terminated", qid, str(event.runId), self._names.get(qid, qid), None, None, event.exception))
 
+    def buffered_kinds(self) -> set[str]:
+        """Kinds of the records waiting to be flushed ('started', 'progress', 'terminated')."""
+        with self._lock:
+            return {r[1] for r in self._rows}
+
     def flush(self) -> None:
         """Append buffered records to the log (safe to call at any time)."""
         with self._lock:

@@ -130,7 +130,9 @@ def query_run_history(progress_log: DataFrame) -> DataFrame:
         F.count_distinct(F.when(kind == "progress", F.col("batch_id"))).alias("batches"),
         F.min(F.when(kind == "progress", F.col("batch_id"))).alias("first_batch_id"),
         F.max(F.when(kind == "progress", F.col("batch_id"))).alias("last_batch_id"),
-        F.min(F.when(kind == "terminated", F.struct("logged_at", error_line.alias("line")))).alias("_first_error"),
+        F.min(
+            F.when((kind == "terminated") & F.col("exception").isNotNull(), F.struct("logged_at", error_line.alias("line")))
+        ).alias("_first_error"),
     )
     state = (
         F.when(F.col("_terminations") == 0, F.lit("running"))

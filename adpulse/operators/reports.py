@@ -61,6 +61,34 @@ def _with_position(top: DataFrame, order: list[Column], name: str = "position")
     return top.withColumn(name, F.row_number().over(Window.orderBy(*order)))
 
 
+_LOCAL_BITS = 33  # monotonically_increasing_id: partition id above bit 33, row index below
+
+
+def global_positions(df: DataFrame, order: list[Column], name: str = "position") -> DataFrame:
+    """Number every row 1..n in ``order`` without funnelling the rows through one task.
+
+    The rows are range-partitioned and sorted, each row takes its partition id and
+    index inside the partition, and that result is checkpointed so both stay fixed.
+    Per-partition row counts (one row per partition, so their size is bounded by
+    the partition count) give each partition's offset; position = offset + index.
+    ``order`` must be a total order for the numbering to be reproducible.
+    """
+    from adpulse.session import shared_root
+
+    shared_root(df.sparkSession)  # make sure a checkpoint folder is set
+    ids = df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()).checkpoint(eager=True)
+    part = F.shiftright("_id", _LOCAL_BITS)
+    counts = ids.groupBy(part.alias("_p")).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy("_p").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_p", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    local = F.col("_id").bitwiseAND(F.lit((1 << _LOCAL_BITS) - 1))
+    return (
+        ids.join(F.broadcast(offsets), part == F.col("_p"))
+        .withColumn(name, (F.col("_offset") + local + 1).cast("int"))
+        .drop("_id", "_p", "_offset")
+    )
+
+
 # ---------------------------------------------------------------- filters
 
 
@@ -275,15 +303,13 @@ RANKABLE = ["total_spend_usd", "total_revenue_usd", "roas", "ctr", "cvr", "cpc",
 def sort_campaigns(totals: DataFrame, by: str = "total_spend_usd", descending: bool = True) -> DataFrame:
     """Every campaign with its position by ``by`` (ties to the smaller id, NULLs last).
 
-    One row per campaign, so the ranking is sized by the campaign dimension rather
-    than by event volume.
+    Campaigns grow with the data, so positions are assigned by a distributed sort
+    (``global_positions``) rather than by one unpartitioned window.
     """
     if by not in RANKABLE:
         raise ValueError(f"cannot rank campaigns by {by!r}; choose one of {RANKABLE}")
     key = F.col(by).desc_nulls_last() if descending else F.col(by).asc_nulls_last()
-    return totals.withColumn(
-        "position", F.row_number().over(Window.orderBy(key, F.col("campaign_id").asc_nulls_last()))
-    )
+    return global_positions(totals, [key, F.col("campaign_id").asc_nulls_last()])
 
 
 def search_campaigns(totals: DataFrame, text: str) -> DataFrame:

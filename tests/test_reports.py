@@ -196,3 +196,17 @@ def test_metric_series_grains(spark):
     assert weeks[D(2025, 5, 5)].total_impressions == 20 and weeks[D(2025, 5, 5)].cpm == 50.0
     days = reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="day").count()
     assert days == 3
+
+
+def test_global_positions_match_a_single_window(spark):
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    df = spark.range(0, 5000).select(
+        (F.col("id") % 97).cast("double").alias("v"), F.format_string("k%05d", "id").alias("k")
+    ).repartition(13)
+    order = [F.col("v").desc_nulls_last(), F.col("k").asc_nulls_last()]
+    got = reports.global_positions(df, order).select("k", "position")
+    want = df.withColumn("position", F.row_number().over(Window.orderBy(*order))).select("k", "position")
+    assert got.count() == 5000
+    assert got.exceptAll(want).count() == 0

@@ -327,3 +327,311 @@ SELECT c.campaign_id, c.event_date, CAST(c.s AS DOUBLE) AS spend, CAST(c.cs AS D
   c.cs > {_money('b.budget_usd')} AS over_budget
 FROM cum c LEFT JOIN campaigns b ON b.campaign_id = c.campaign_id
 """
+
+
+def _m(x: str) -> str:
+    return _money(x)
+
+
+_KPI_WINDOWS = """
+f AS (SELECT * FROM daily WHERE event_date >= DATE '2025-05-31' - INTERVAL 7 DAY),
+fp AS (SELECT platform, sum(TRY_CAST(total_revenue_usd AS DECIMAL(18,6))) AS r FROM f GROUP BY platform),
+ft AS (
+  SELECT coalesce(sum(TRY_CAST(total_spend_usd AS DECIMAL(18,6))), 0) AS s,
+    coalesce(sum(TRY_CAST(total_revenue_usd AS DECIMAL(18,6))), 0) AS r,
+    CAST(coalesce(sum(total_impressions), 0) AS BIGINT) AS i, CAST(coalesce(sum(total_clicks), 0) AS BIGINT) AS c,
+    CAST(coalesce(sum(total_conversions), 0) AS BIGINT) AS v
+  FROM f
+),
+pc AS (
+  SELECT
+    sum(TRY_CAST(total_spend_usd AS DECIMAL(18,6))) FILTER (WHERE event_date BETWEEN DATE '2025-05-25' AND DATE '2025-05-31') AS cs,
+    sum(TRY_CAST(total_spend_usd AS DECIMAL(18,6))) FILTER (WHERE event_date BETWEEN DATE '2025-05-18' AND DATE '2025-05-24') AS ps,
+    sum(TRY_CAST(total_revenue_usd AS DECIMAL(18,6))) FILTER (WHERE event_date BETWEEN DATE '2025-05-25' AND DATE '2025-05-31') AS cr,
+    sum(TRY_CAST(total_revenue_usd AS DECIMAL(18,6))) FILTER (WHERE event_date BETWEEN DATE '2025-05-18' AND DATE '2025-05-24') AS pr
+  FROM daily
+)"""
+
+_KPI_SUMMARY_COLUMNS = f"""
+  {_round_money('ft.s')} AS total_spend, {_round_money('ft.r')} AS total_revenue,
+  {_round_ratio('ft.r', 'greatest(ft.s, 0.001)', 3)} AS overall_roas,
+  {_round_ratio('ft.c', 'greatest(ft.i, 1)', 4)} AS avg_ctr,
+  {_round_ratio('ft.v', 'greatest(ft.c, 1)', 4)} AS avg_cvr,
+  ft.i AS total_impressions, ft.c AS total_clicks, ft.v AS total_conversions,
+  coalesce((SELECT platform FROM fp ORDER BY r DESC, platform ASC LIMIT 1), 'meta') AS top_platform"""
+
+_KPI_CHANGE_COLUMNS = f"""
+  {_round_ratio('(pc.cs - pc.ps) * 100', 'pc.ps', 1)} AS spend_change_pct,
+  {_round_ratio('(pc.cr - pc.pr) * 100', 'pc.pr', 1)} AS revenue_change_pct,
+  CASE WHEN pc.cs = 0 THEN NULL ELSE {_round_ratio('(pc.cr * pc.ps - pc.pr * pc.cs) * 100', 'pc.pr * pc.cs', 1)} END AS roas_change_pct"""
+
+KPI_SUMMARY_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_KPI_WINDOWS}
+SELECT {_KPI_SUMMARY_COLUMNS} FROM ft
+"""
+
+KPI_PERIOD_CHANGE_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_KPI_WINDOWS}
+SELECT {_KPI_CHANGE_COLUMNS} FROM pc
+"""
+
+KPI_OVERVIEW_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_KPI_WINDOWS}
+SELECT {_KPI_SUMMARY_COLUMNS}, {_KPI_CHANGE_COLUMNS} FROM ft, pc
+"""
+
+TOP_PLATFORM_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE},
+p AS (SELECT platform, sum({_m('total_revenue_usd')}) AS r FROM daily GROUP BY platform)
+SELECT coalesce((SELECT platform FROM p ORDER BY r DESC, platform ASC LIMIT 1), 'meta') AS top_platform,
+  coalesce((SELECT CAST(r AS DOUBLE) FROM p ORDER BY r DESC, platform ASC LIMIT 1), 0.0) AS revenue
+"""
+
+_CAMPAIGN_TOTALS_CTE = f"""
+ranked_rows AS (
+  SELECT *, row_number() OVER (PARTITION BY campaign_id ORDER BY event_date DESC, total_spend_usd DESC,
+    platform ASC NULLS LAST, campaign_name ASC NULLS LAST, country ASC NULLS LAST, device ASC NULLS LAST,
+    ad_format ASC NULLS LAST) AS rn
+  FROM daily
+),
+sums AS (
+  SELECT campaign_id, CAST(sum(total_impressions) AS BIGINT) AS i, CAST(sum(total_clicks) AS BIGINT) AS c,
+    CAST(sum(total_conversions) AS BIGINT) AS v,
+    CAST(sum({_m('total_spend_usd')}) AS DOUBLE) AS s, CAST(sum({_m('total_revenue_usd')}) AS DOUBLE) AS r
+  FROM daily GROUP BY campaign_id
+),
+totals AS (
+  SELECT s.campaign_id, f.campaign_name, f.platform, i AS total_impressions, c AS total_clicks,
+    v AS total_conversions, s AS total_spend_usd, r AS total_revenue_usd,
+    c / greatest(i, 1) AS ctr, v / greatest(c, 1) AS cvr, r / greatest(s, 1.0) AS roas,
+    s / greatest(c, 1) AS cpc, s / greatest(v, 1) AS cpa,
+    r / greatest(s, 1.0) >= 3.0 AS meets_roas_target,
+    CASE WHEN r / greatest(s, 1.0) >= 3.0 THEN 'On Target' ELSE 'Below Target' END AS status
+  FROM sums s JOIN ranked_rows f ON s.campaign_id IS NOT DISTINCT FROM f.campaign_id AND f.rn = 1
+)"""
+
+CAMPAIGN_TOTALS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT * FROM totals
+"""
+
+TOP_CAMPAIGNS_BY_ROAS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY roas DESC NULLS LAST, campaign_id ASC NULLS LAST) AS INTEGER) AS rank
+FROM totals ORDER BY roas DESC NULLS LAST, campaign_id ASC NULLS LAST LIMIT 3
+"""
+
+BOTTOM_CAMPAIGNS_BY_ROAS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY roas ASC NULLS LAST, campaign_id DESC NULLS LAST) AS INTEGER) AS rank
+FROM totals ORDER BY roas ASC NULLS LAST, campaign_id DESC NULLS LAST LIMIT 2
+"""
+
+CAMPAIGNS_RANKED_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY total_spend_usd DESC NULLS LAST, campaign_id ASC NULLS LAST) AS INTEGER) AS position
+FROM totals
+"""
+
+SEARCH_CAMPAIGNS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT * FROM totals
+WHERE coalesce(contains(lower(campaign_name), 'meta'), false) OR coalesce(contains(lower(platform), 'meta'), false)
+"""
+
+RECENT_CAMPAIGNS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}
+SELECT *, CAST(row_number() OVER (ORDER BY event_date DESC NULLS LAST, total_spend_usd DESC NULLS LAST,
+  platform ASC NULLS LAST, campaign_id ASC NULLS LAST, campaign_name ASC NULLS LAST, country ASC NULLS LAST,
+  device ASC NULLS LAST, ad_format ASC NULLS LAST) AS INTEGER) AS position
+FROM daily WHERE event_date >= DATE '2025-05-31' - INTERVAL 30 DAY
+ORDER BY position LIMIT 5000
+"""
+
+RECENT_HOURLY_SQL = f"""
+WITH h AS ({BACKFILL_HOURLY_CAMPAIGN_METRICS_SQL})
+SELECT *, CAST(row_number() OVER (ORDER BY window_start DESC NULLS LAST, platform ASC NULLS LAST,
+  campaign_id ASC NULLS LAST, campaign_name ASC NULLS LAST, country ASC NULLS LAST, device ASC NULLS LAST)
+  AS INTEGER) AS position
+FROM h WHERE window_start >= TIMESTAMP '2025-06-01 00:00:00' - INTERVAL 24 HOUR
+ORDER BY position LIMIT 1000
+"""
+
+FUNNEL_PREVIEW_SQL = f"""
+WITH {STAGED_CTE}, {FUNNEL_CTE},
+top AS (
+  SELECT *, CAST(row_number() OVER (ORDER BY impressions DESC NULLS LAST, event_date DESC NULLS LAST,
+    platform ASC NULLS LAST, campaign_id ASC NULLS LAST, campaign_name ASC NULLS LAST) AS INTEGER) AS position
+  FROM funnel
+)
+SELECT position, event_date, platform, campaign_id,
+  CASE WHEN length(campaign_name) > 22 THEN substr(campaign_name, 1, 22) || '…' ELSE campaign_name END AS name,
+  impressions, clicks, conversions, impression_to_click_rate AS ctr, click_to_conversion_rate AS cvr,
+  pct_dropped_at_impression AS drop_impr, pct_dropped_at_click AS drop_click
+FROM top WHERE position <= 5
+"""
+
+SPEND_BY_PLATFORM_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE},
+p AS (SELECT platform, sum({_m('total_spend_usd')}) AS s, sum({_m('total_revenue_usd')}) AS r FROM daily GROUP BY platform),
+t AS (SELECT *, sum(s) OVER () AS total FROM p)
+SELECT platform,
+  CASE platform WHEN 'meta' THEN 'Meta' WHEN 'google' THEN 'Google' WHEN 'tiktok' THEN 'TikTok'
+    WHEN 'snapchat' THEN 'Snapchat' WHEN 'pinterest' THEN 'Pinterest' ELSE platform END AS display_name,
+  CAST(s AS DOUBLE) AS spend, CAST(r AS DOUBLE) AS revenue,
+  {_round_ratio('r', 'greatest(s, 1)', 2)} AS roas,
+  {_round_ratio('s * 100', 'total', 1)} AS spend_share_pct
+FROM t
+"""
+
+HOURLY_SPEND_SERIES_SQL = f"""
+WITH h AS ({BACKFILL_HOURLY_CAMPAIGN_METRICS_SQL}),
+g AS (
+  SELECT window_start, sum({_m('coalesce(total_spend_usd, 0)')}) AS s, sum({_m('coalesce(total_revenue_usd, 0)')}) AS r,
+    CAST(sum(event_count) AS BIGINT) AS n
+  FROM h GROUP BY window_start
+)
+SELECT window_start, strftime(window_start, '%H:%M') AS label, {_round_money('s')} AS spend,
+  {_round_money('r')} AS revenue, n AS event_count
+FROM g
+"""
+
+FUNNEL_STEPS_SQL = f"""
+WITH {STAGED_CTE}, {FUNNEL_CTE},
+t AS (SELECT CAST(coalesce(sum(impressions), 0) AS BIGINT) AS i, CAST(coalesce(sum(clicks), 0) AS BIGINT) AS c,
+  CAST(coalesce(sum(conversions), 0) AS BIGINT) AS v FROM funnel)
+SELECT 1 AS step, 'Impressions' AS stage, i AS value, 1.0 AS share, CAST(NULL AS DOUBLE) AS drop FROM t
+UNION ALL SELECT 2, 'Clicks', c, c / greatest(i, 1), 1 - c / greatest(i, 1) FROM t
+UNION ALL SELECT 3, 'Conversions', v, v / greatest(i, 1), 1 - v / greatest(c, 1) FROM t
+"""
+
+FUNNEL_FOR_DAY_SQL = f"""
+WITH {STAGED_CTE}, {FUNNEL_CTE}
+SELECT * FROM funnel WHERE event_date = DATE '2025-05-31'
+"""
+
+DAILY_FOR_PLATFORM_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}
+SELECT * FROM daily WHERE platform = 'google'
+"""
+
+CTR_BENCHMARK_FLAGS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}
+SELECT event_date, platform, campaign_id, campaign_name, country, device, ad_format, ctr,
+  ctr >= 0.02 AS meets_ctr_benchmark
+FROM daily
+"""
+
+ROLLING_ROAS_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE},
+d AS (SELECT platform, event_date, sum({_m('total_revenue_usd')}) AS r, sum({_m('total_spend_usd')}) AS s
+      FROM daily GROUP BY ALL),
+w AS (
+  SELECT platform, event_date,
+    sum(r) OVER (PARTITION BY platform ORDER BY event_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS r7,
+    sum(s) OVER (PARTITION BY platform ORDER BY event_date RANGE BETWEEN INTERVAL 6 DAY PRECEDING AND CURRENT ROW) AS s7
+  FROM d
+)
+SELECT platform, event_date, CAST(r7 AS DOUBLE) AS revenue_7d, CAST(s7 AS DOUBLE) AS spend_7d,
+  CASE WHEN s7 > 0 THEN {_round_ratio('coalesce(r7, 0)', 's7', 3)} ELSE 0.0 END AS roas_7d
+FROM w
+"""
+
+METRIC_SERIES_SQL = f"""
+WITH {STAGED_CTE},
+g AS (
+  SELECT CAST(date_trunc('week', event_date) AS DATE) AS period_start, platform,
+    CAST(sum(impressions) AS BIGINT) AS i, CAST(sum(clicks) AS BIGINT) AS c, CAST(sum(conversions) AS BIGINT) AS v,
+    sum({_m('spend_usd')}) AS s, sum({_m('revenue_usd')}) AS r
+  FROM staged WHERE event_date BETWEEN DATE '2025-05-01' AND DATE '2025-05-31'
+  GROUP BY ALL
+)
+SELECT period_start, platform, i AS total_impressions, c AS total_clicks, v AS total_conversions,
+  {_round_money('s')} AS total_spend_usd, {_round_money('r')} AS total_revenue_usd,
+  {_round_ratio('c', 'i', 4)} AS ctr, {_round_ratio('v', 'c', 4)} AS cvr, {_round_ratio('r', 's', 4)} AS roas,
+  {_round_ratio('s * 1000', 'i', 4)} AS cpm, {_round_ratio('s', 'c', 4)} AS cpc, {_round_ratio('s', 'v', 4)} AS cpa
+FROM g
+"""
+
+_LATEST_SAMPLES = """
+latest AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY query_name ORDER BY sampled_at DESC NULLS LAST,
+    last_batch_ts DESC NULLS LAST, write_latency_ms DESC NULLS LAST) AS INTEGER) AS position
+  FROM stream_status
+)"""
+
+LATEST_STATUS_SAMPLES_SQL = f"""
+WITH {_LATEST_SAMPLES}
+SELECT * FROM latest WHERE position <= 30
+"""
+
+CURRENT_STREAM_HEALTH_SQL = f"""
+WITH {_LATEST_SAMPLES}
+SELECT sampled_at, query_name, spark_status, kafka_lag, events_per_second, write_latency_ms, last_batch_ts,
+  (spark_status = 'running') AND (kafka_lag < 500) AS healthy,
+  kafka_lag > 200 AS lag_warning,
+  CASE WHEN events_per_second IS NULL THEN NULL WHEN events_per_second > 25 THEN 'green'
+       WHEN events_per_second > 15 THEN 'amber' ELSE 'red' END AS rate_band
+FROM latest WHERE position = 1
+"""
+
+STREAM_STATUS_SUMMARY_SQL = f"""
+WITH {_LATEST_SAMPLES},
+g AS (
+  SELECT query_name, CAST(count(*) AS BIGINT) AS n,
+    sum({_m('coalesce(events_per_second, 0)')}) AS eps, sum(coalesce(write_latency_ms, 0)) AS lat,
+    max(coalesce(kafka_lag, 0)) AS lag
+  FROM latest WHERE position <= 30 GROUP BY query_name
+)
+SELECT query_name, n AS samples, CAST({_round_ratio('eps', 'n', 0)} AS BIGINT) AS avg_events_per_second,
+  CAST({_round_ratio('lat', 'n', 0)} AS BIGINT) AS avg_write_latency_ms, CAST(lag AS BIGINT) AS max_kafka_lag,
+  CAST({_round_ratio('eps', 'n', 0)} AS BIGINT) * 3600 AS events_per_hour
+FROM g
+"""
+
+_CHECK = "SELECT '{t}' AS table_name, '{c}' AS column_name, '{k}' AS test, CAST(({q}) AS BIGINT) AS failures"
+
+RUN_DATA_CHECKS_SQL = f"""
+WITH {STAGED_CTE}, hourly AS ({BACKFILL_HOURLY_CAMPAIGN_METRICS_SQL}),
+checks AS (
+  {_CHECK.format(t='raw_ad_events', c='event_id', k='not_null', q='SELECT count(*) FROM raw_ad_events WHERE event_id IS NULL')}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='event_id', k='unique', q='SELECT count(*) FROM (SELECT event_id FROM raw_ad_events WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)')}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='event_type', k='not_null', q='SELECT count(*) FROM raw_ad_events WHERE event_type IS NULL')}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='event_type', k='accepted_values', q="SELECT count(*) FROM raw_ad_events WHERE event_type NOT IN ('impression', 'click', 'conversion')")}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='platform', k='not_null', q='SELECT count(*) FROM raw_ad_events WHERE platform IS NULL')}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='platform', k='accepted_values', q="SELECT count(*) FROM raw_ad_events WHERE platform NOT IN ('meta', 'google', 'tiktok', 'snapchat', 'pinterest')")}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='spend_usd', k='not_null', q='SELECT count(*) FROM raw_ad_events WHERE spend_usd IS NULL')}
+  UNION ALL {_CHECK.format(t='raw_ad_events', c='spend_usd', k='expression_is_true', q='SELECT count(*) FROM raw_ad_events WHERE NOT (spend_usd >= 0)')}
+  UNION ALL {_CHECK.format(t='hourly_campaign_metrics', c='campaign_id', k='not_null', q='SELECT count(*) FROM hourly WHERE campaign_id IS NULL')}
+  UNION ALL {_CHECK.format(t='hourly_campaign_metrics', c='roas', k='not_null', q='SELECT count(*) FROM hourly WHERE roas IS NULL')}
+  UNION ALL {_CHECK.format(t='stg_ad_events', c='event_id', k='not_null', q='SELECT count(*) FROM staged WHERE event_id IS NULL')}
+  UNION ALL {_CHECK.format(t='stg_ad_events', c='event_id', k='unique', q='SELECT count(*) FROM (SELECT event_id FROM staged WHERE event_id IS NOT NULL GROUP BY event_id HAVING count(*) > 1)')}
+  UNION ALL {_CHECK.format(t='stg_ad_events', c='event_type', k='accepted_values', q="SELECT count(*) FROM staged WHERE event_type NOT IN ('impression', 'click', 'conversion')")}
+)
+SELECT *, failures = 0 AS passed FROM checks
+"""
+
+QUARANTINE_INVALID_EVENTS_SQL = f"""
+WITH {STAGED_CTE},
+labelled AS (
+  SELECT *, CASE WHEN event_id IS NULL THEN 'missing_event_id' WHEN platform IS NULL THEN 'missing_platform'
+    WHEN event_type IS NULL OR event_type NOT IN ('impression', 'click', 'conversion') THEN 'bad_event_type' END AS reason
+  FROM raw_ad_events
+)
+SELECT * FROM labelled WHERE reason IS NOT NULL
+UNION ALL
+SELECT * EXCLUDE (rn), 'superseded' AS reason FROM ranked WHERE rn > 1
+"""
+
+REFRESH_DAILY_MART_DATES_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE},
+valid_parsed AS (
+  SELECT event_id, ingested_at,
+    CAST(CASE WHEN regexp_matches("timestamp", '{_STRICT_TS}')
+      THEN timezone('UTC', TRY_CAST("timestamp" AS TIMESTAMPTZ)) END AS DATE) AS d
+  FROM valid
+),
+touched AS (SELECT DISTINCT event_id FROM valid_parsed WHERE ingested_at >= TIMESTAMPTZ '2025-05-25 00:00:00+00'),
+dates AS (SELECT DISTINCT d FROM valid_parsed WHERE event_id IN (SELECT event_id FROM touched) AND d IS NOT NULL)
+SELECT *, current_timestamp AS built_at FROM daily WHERE event_date IN (SELECT d FROM dates)
+"""

@@ -27,6 +27,32 @@ PAIRS = {
     "roas_trend": (reports.roas_trend, D.ROAS_TREND_SQL),
     "funnel_totals": (reports.funnel_totals, D.FUNNEL_TOTALS_SQL),
     "budget": (reports.budget_utilization, D.BUDGET_UTILIZATION_SQL),
+    "kpi_summary": (reports.kpi_summary, D.KPI_SUMMARY_SQL),
+    "kpi_change": (reports.kpi_period_change, D.KPI_PERIOD_CHANGE_SQL),
+    "kpi_overview": (reports.kpi_overview, D.KPI_OVERVIEW_SQL),
+    "top_platform": (reports.top_platform, D.TOP_PLATFORM_SQL),
+    "campaign_totals": (reports.campaign_totals, D.CAMPAIGN_TOTALS_SQL),
+    "top_campaigns": (reports.top_campaigns, D.TOP_CAMPAIGNS_BY_ROAS_SQL),
+    "bottom_campaigns": (reports.bottom_campaigns, D.BOTTOM_CAMPAIGNS_BY_ROAS_SQL),
+    "campaigns_ranked": (reports.campaigns_by_spend, D.CAMPAIGNS_RANKED_SQL),
+    "search": (reports.campaigns_matching_meta, D.SEARCH_CAMPAIGNS_SQL),
+    "recent_campaigns": (reports.recent_campaigns, D.RECENT_CAMPAIGNS_SQL),
+    "recent_hourly": (reports.recent_hourly, D.RECENT_HOURLY_SQL),
+    "funnel_preview": (reports.funnel_preview, D.FUNNEL_PREVIEW_SQL),
+    "spend_by_platform": (reports.spend_by_platform, D.SPEND_BY_PLATFORM_SQL),
+    "hourly_spend": (reports.hourly_spend_series, D.HOURLY_SPEND_SERIES_SQL),
+    "funnel_steps": (reports.funnel_steps, D.FUNNEL_STEPS_SQL),
+    "funnel_for_day": (reports.funnel_last_day, D.FUNNEL_FOR_DAY_SQL),
+    "daily_google": (reports.daily_google, D.DAILY_FOR_PLATFORM_SQL),
+    "ctr_flags": (reports.ctr_benchmark_flags, D.CTR_BENCHMARK_FLAGS_SQL),
+    "rolling_roas": (reports.rolling_roas, D.ROLLING_ROAS_SQL),
+    "metric_series": (reports.weekly_metric_series, D.METRIC_SERIES_SQL),
+    "latest_samples": (monitoring.latest_samples, D.LATEST_STATUS_SAMPLES_SQL),
+    "current_health": (monitoring.current_health, D.CURRENT_STREAM_HEALTH_SQL),
+    "status_summary": (monitoring.status_summary, D.STREAM_STATUS_SUMMARY_SQL),
+    "data_checks": (checks.data_checks, D.RUN_DATA_CHECKS_SQL),
+    "quarantine": (marts.quarantined_events, D.QUARANTINE_INVALID_EVENTS_SQL),
+    "refresh": (marts.refresh_daily_mart, D.REFRESH_DAILY_MART_DATES_SQL),
 }
 
 

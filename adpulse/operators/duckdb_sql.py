@@ -635,3 +635,130 @@ touched AS (SELECT DISTINCT event_id FROM valid_parsed WHERE ingested_at >= TIME
 dates AS (SELECT DISTINCT d FROM valid_parsed WHERE event_id IN (SELECT event_id FROM touched) AND d IS NOT NULL)
 SELECT *, current_timestamp AS built_at FROM daily WHERE event_date IN (SELECT d FROM dates)
 """
+
+_LENIENT_TS = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d+)?(Z|[+-]\d{2}:\d{2})?$"
+_STRING_FIELDS = ["event_id", "event_type", "timestamp", "campaign_id", "campaign_name", "platform",
+                  "ad_format", "country", "device"]
+_LONG_FIELDS = ["impressions", "clicks", "conversions"]
+_DOUBLE_FIELDS = ["spend_usd", "revenue_usd", "cpm", "cpc", "roas"]
+
+
+def _json_field(name: str) -> str:
+    path = f"'$.{name}'"
+    if name in _LONG_FIELDS:
+        return (f"CASE WHEN json_type(js, {path}) IN ('BIGINT', 'UBIGINT') "
+                f"THEN TRY_CAST(json_extract_string(js, {path}) AS BIGINT) END AS \"{name}\"")
+    if name in _DOUBLE_FIELDS:
+        return (f"CASE WHEN json_type(js, {path}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') "
+                f"THEN TRY_CAST(json_extract_string(js, {path}) AS DOUBLE) END AS \"{name}\"")
+    return (f"CASE WHEN json_type(js, {path}) NOT IN ('NULL', 'OBJECT', 'ARRAY') "
+            f"THEN json_extract_string(js, {path}) END AS \"{name}\"")
+
+
+DECODED_CTE = f"""
+msgs AS (
+  SELECT *, CASE WHEN "value" IS NOT NULL AND json_valid(decode("value"))
+                  AND json_type(decode("value")) = 'OBJECT' THEN CAST(decode("value") AS JSON) END AS js
+  FROM ad_messages
+),
+fields AS (
+  SELECT decode("key") AS kafka_key, "timestamp" AS kafka_timestamp, topic, "partition", "offset",
+    {", ".join(_json_field(f) for f in _STRING_FIELDS + _LONG_FIELDS + _DOUBLE_FIELDS)}
+  FROM msgs
+),
+decoded AS (
+  SELECT *, CASE WHEN regexp_matches("timestamp", '{_LENIENT_TS}')
+    THEN timezone('UTC', TRY_CAST(CASE WHEN regexp_matches("timestamp", '(Z|[+-]\\d{{2}}:\\d{{2}})$')
+                                       THEN "timestamp" ELSE "timestamp" || 'Z' END AS TIMESTAMPTZ)) END AS ts_utc
+  FROM fields
+)"""
+
+DECODE_AD_MESSAGES_SQL = f"""
+WITH {DECODED_CTE}
+SELECT kafka_key, kafka_timestamp, topic, "partition", "offset",
+  {", ".join(f'"{f}"' for f in _STRING_FIELDS + _LONG_FIELDS + _DOUBLE_FIELDS)},
+  timezone('UTC', ts_utc) AS event_ts, CAST(ts_utc AS DATE) AS date_partition, current_timestamp AS ingested_at
+FROM decoded
+"""
+
+INGEST_RAW_STREAM_SQL = f"""
+WITH {DECODED_CTE}
+SELECT kafka_key, kafka_timestamp, topic, "partition", "offset",
+  {", ".join(f'"{f}"' for f in _STRING_FIELDS + _LONG_FIELDS + _DOUBLE_FIELDS)},
+  timezone('UTC', ts_utc) AS event_ts, CAST(ts_utc AS DATE) AS date_partition,
+  current_timestamp AS ingested_at, current_date AS ingest_date
+FROM decoded
+"""
+
+
+def _stream_windows(source: str, delay_minutes: int) -> str:
+    """Sliding hourly metrics over ``source`` rows, only windows closed by the final watermark."""
+    return f"""
+slid AS (
+  SELECT t.*, time_bucket(INTERVAL 5 MINUTE, t.ts_utc) - k * INTERVAL 5 MINUTE AS ws
+  FROM {source} t, range(12) AS g(k) WHERE t.ts_utc IS NOT NULL
+),
+sums AS (
+  SELECT ws, platform, campaign_id, campaign_name, country, device,
+    CAST(sum(impressions) AS BIGINT) AS i, CAST(sum(clicks) AS BIGINT) AS c,
+    CAST(sum(conversions) AS BIGINT) AS v,
+    CAST(sum({_money('spend_usd')}) AS DOUBLE) AS s, CAST(sum({_money('revenue_usd')}) AS DOUBLE) AS r,
+    CAST(avg({_money('cpm')}) AS DOUBLE) AS avg_cpm, CAST(avg({_money('cpc')}) AS DOUBLE) AS avg_cpc,
+    CAST(count(*) AS BIGINT) AS n
+  FROM slid GROUP BY ALL
+)
+SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end,
+  platform, campaign_id, campaign_name, country, device,
+  i AS total_impressions, c AS total_clicks, v AS total_conversions,
+  s AS total_spend_usd, r AS total_revenue_usd, avg_cpm, avg_cpc,
+  CASE WHEN s > 0 THEN r / s WHEN r IS NULL THEN NULL ELSE 0.0 END AS roas,
+  CASE WHEN i > 0 THEN c / i WHEN c IS NULL THEN NULL ELSE 0.0 END AS ctr,
+  CASE WHEN c > 0 THEN v / c WHEN v IS NULL THEN NULL ELSE 0.0 END AS cvr,
+  n AS event_count
+FROM sums
+WHERE ws + INTERVAL 1 HOUR <= (SELECT max(ts_utc) FROM {source}) - INTERVAL {delay_minutes} MINUTE
+"""
+
+
+HOURLY_CAMPAIGN_METRICS_STREAM_SQL = f"""
+WITH {DECODED_CTE}, {_stream_windows("decoded", 10)}
+"""
+
+HOURLY_METRICS_DEDUP_STREAM_SQL = f"""
+WITH {DECODED_CTE},
+once AS (
+  SELECT * EXCLUDE (rn) FROM (
+    SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY kafka_timestamp, topic, "partition", "offset") AS rn
+    FROM decoded
+  ) WHERE event_id IS NULL OR rn = 1
+),
+{_stream_windows("once", 10)}
+"""
+
+FUNNEL_STAGE_COUNTS_STREAM_SQL = f"""
+WITH {DECODED_CTE},
+bucketed AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, ts_utc) AS window_start, campaign_id, platform, event_type, event_id
+  FROM decoded WHERE ts_utc IS NOT NULL
+),
+counted AS (
+  SELECT window_start, campaign_id, platform, event_type, CAST(count(event_id) AS BIGINT) AS event_count
+  FROM bucketed GROUP BY window_start, campaign_id, platform, event_type
+)
+SELECT * FROM counted
+WHERE window_start + INTERVAL 1 HOUR <= (SELECT max(ts_utc) FROM decoded) - INTERVAL 15 MINUTE
+"""
+
+DAILY_METRIC_SERIES_SQL = METRIC_SERIES_SQL.replace(
+    "CAST(date_trunc('week', event_date) AS DATE)", "event_date"
+)
+
+CAMPAIGN_RENAMES_SQL = """
+WITH names AS (
+  SELECT campaign_id, campaign_name, CAST(count(*) AS BIGINT) AS "rows",
+    min(event_ts) AS first_seen, max(event_ts) AS last_seen
+  FROM raw_ad_events WHERE campaign_id IS NOT NULL GROUP BY ALL
+),
+counted AS (SELECT *, CAST(count(*) OVER (PARTITION BY campaign_id) AS BIGINT) AS names FROM names)
+SELECT campaign_id, campaign_name, names, "rows", first_seen, last_seen FROM counted WHERE names > 1
+"""

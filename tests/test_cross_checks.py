@@ -53,6 +53,13 @@ PAIRS = {
     "data_checks": (checks.data_checks, D.RUN_DATA_CHECKS_SQL),
     "quarantine": (marts.quarantined_events, D.QUARANTINE_INVALID_EVENTS_SQL),
     "refresh": (marts.refresh_daily_mart, D.REFRESH_DAILY_MART_DATES_SQL),
+    "decode": (ingest.decoded_messages, D.DECODE_AD_MESSAGES_SQL),
+    "raw_stream": (ingest.raw_stream_replay, D.INGEST_RAW_STREAM_SQL),
+    "hourly_stream": (ingest.hourly_stream_replay, D.HOURLY_CAMPAIGN_METRICS_STREAM_SQL),
+    "dedup_stream": (ingest.hourly_dedup_stream_replay, D.HOURLY_METRICS_DEDUP_STREAM_SQL),
+    "funnel_stream": (ingest.funnel_stream_replay, D.FUNNEL_STAGE_COUNTS_STREAM_SQL),
+    "daily_series": (reports.daily_metric_series, D.DAILY_METRIC_SERIES_SQL),
+    "renames": (checks.campaign_renames, D.CAMPAIGN_RENAMES_SQL),
 }
 
 

@@ -762,3 +762,52 @@ WITH names AS (
 counted AS (SELECT *, CAST(count(*) OVER (PARTITION BY campaign_id) AS BIGINT) AS names FROM names)
 SELECT campaign_id, campaign_name, names, "rows", first_seen, last_seen FROM counted WHERE names > 1
 """
+
+BATCH_STATUS_FROM_PROGRESS_SQL = """
+WITH p AS (
+  SELECT *, row_number() OVER (PARTITION BY query_id, run_id, batch_id ORDER BY logged_at, progress) AS rn
+  FROM query_progress
+  WHERE event_kind = 'progress' AND json_valid(progress) AND json_type(progress) = 'OBJECT'
+),
+firsts AS (SELECT * FROM p WHERE rn = 1),
+srcs AS (
+  SELECT f.query_id, f.run_id, f.batch_id, s.unnest AS src
+  FROM firsts f, unnest(CAST(json_extract(f.progress, '$.sources') AS JSON[])) AS s
+),
+cells AS (
+  SELECT query_id, run_id, batch_id, src, t.unnest AS topic
+  FROM srcs, unnest(json_keys(src, '$.latestOffset')) AS t
+),
+diffs AS (
+  SELECT query_id, run_id, batch_id, src,
+    CAST(json_extract_string(src, '$.latestOffset."' || topic || '"."' || q.unnest || '"') AS BIGINT)
+      - CAST(json_extract_string(src, '$.endOffset."' || topic || '"."' || q.unnest || '"') AS BIGINT) AS d
+  FROM cells, unnest(json_keys(src, '$.latestOffset."' || topic || '"')) AS q
+),
+src_lag AS (
+  SELECT s.query_id, s.run_id, s.batch_id, s.src,
+    CASE WHEN json_type(s.src, '$.latestOffset') IS NULL OR json_type(s.src, '$.latestOffset') = 'NULL' THEN NULL
+         ELSE (SELECT CASE WHEN count(*) = count(d) THEN coalesce(sum(d), 0) END FROM diffs x
+               WHERE x.query_id = s.query_id AND x.run_id = s.run_id AND x.batch_id IS NOT DISTINCT FROM s.batch_id
+                 AND x.src = s.src)
+    END AS lag
+  FROM srcs s
+),
+batch_lag AS (
+  SELECT query_id, run_id, batch_id,
+    CASE WHEN count(*) = count(lag) THEN CAST(sum(lag) AS BIGINT) END AS kafka_lag
+  FROM src_lag GROUP BY query_id, run_id, batch_id
+)
+SELECT f.query_name, f.query_id, f.run_id, f.batch_id,
+  TRY_CAST(json_extract_string(f.progress, '$.timestamp') AS TIMESTAMPTZ) AS batch_ts,
+  TRY_CAST(json_extract_string(f.progress, '$.numInputRows') AS BIGINT) AS num_input_rows,
+  TRY_CAST(json_extract_string(f.progress, '$.inputRowsPerSecond') AS DOUBLE) AS input_rows_per_second,
+  TRY_CAST(json_extract_string(f.progress, '$.processedRowsPerSecond') AS DOUBLE) AS processed_rows_per_second,
+  TRY_CAST(json_extract_string(f.progress, '$.durationMs.triggerExecution') AS BIGINT) AS trigger_ms,
+  TRY_CAST(json_extract_string(f.progress, '$.durationMs.addBatch') AS BIGINT) AS add_batch_ms,
+  CASE WHEN json_type(f.progress, '$.sources') = 'ARRAY' AND json_array_length(f.progress, '$.sources') = 0 THEN 0
+       ELSE b.kafka_lag END AS kafka_lag,
+  TRY_CAST(json_extract_string(f.progress, '$.eventTime.watermark') AS TIMESTAMPTZ) AS watermark
+FROM firsts f LEFT JOIN batch_lag b
+  ON b.query_id = f.query_id AND b.run_id = f.run_id AND b.batch_id IS NOT DISTINCT FROM f.batch_id
+"""

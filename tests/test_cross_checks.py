@@ -60,6 +60,7 @@ PAIRS = {
     "funnel_stream": (ingest.funnel_stream_replay, D.FUNNEL_STAGE_COUNTS_STREAM_SQL),
     "daily_series": (reports.daily_metric_series, D.DAILY_METRIC_SERIES_SQL),
     "renames": (checks.campaign_renames, D.CAMPAIGN_RENAMES_SQL),
+    "batch_status": (monitoring.batch_status, D.BATCH_STATUS_FROM_PROGRESS_SQL),
 }
 
 

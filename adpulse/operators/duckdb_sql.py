@@ -811,3 +811,26 @@ SELECT f.query_name, f.query_id, f.run_id, f.batch_id,
 FROM firsts f LEFT JOIN batch_lag b
   ON b.query_id = f.query_id AND b.run_id = f.run_id AND b.batch_id IS NOT DISTINCT FROM f.batch_id
 """
+
+
+def _usd_text(x: str) -> str:
+    cents = f"CAST(round({_round_ratio(x, '1', 2)} * 100) AS HUGEINT)"
+    return (
+        f"(CASE WHEN {cents} < 0 THEN '-' ELSE '' END || '$' || format('{{:,}}', abs({cents}) // 100) || '.' "
+        f"|| lpad(CAST(abs({cents}) % 100 AS VARCHAR), 2, '0'))"
+    )
+
+
+FORMATTED_CAMPAIGN_REPORT_SQL = f"""
+WITH {STAGED_CTE}, {DAILY_CTE}, {_CAMPAIGN_TOTALS_CTE}
+SELECT campaign_id, campaign_name,
+  CASE platform WHEN 'meta' THEN 'Meta' WHEN 'google' THEN 'Google' WHEN 'tiktok' THEN 'TikTok'
+    WHEN 'snapchat' THEN 'Snapchat' WHEN 'pinterest' THEN 'Pinterest' ELSE platform END AS platform_label,
+  {_usd_text('total_spend_usd')} AS spend_text,
+  {_usd_text('total_revenue_usd')} AS revenue_text,
+  format('{{:,}}', total_impressions) AS impressions_text,
+  printf('%.1f', {_round_ratio('total_clicks * 100', 'greatest(total_impressions, 1)', 1)}) || '%' AS ctr_text,
+  printf('%.1f', {_round_ratio('total_conversions * 100', 'greatest(total_clicks, 1)', 1)}) || '%' AS cvr_text,
+  printf('%.2f', {_round_ratio('TRY_CAST(total_revenue_usd AS DECIMAL(18,6))', 'greatest(TRY_CAST(total_spend_usd AS DECIMAL(18,6)), 1)', 2)}) || 'x' AS roas_text
+FROM totals
+"""

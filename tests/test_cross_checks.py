@@ -61,6 +61,7 @@ PAIRS = {
     "daily_series": (reports.daily_metric_series, D.DAILY_METRIC_SERIES_SQL),
     "renames": (checks.campaign_renames, D.CAMPAIGN_RENAMES_SQL),
     "batch_status": (monitoring.batch_status, D.BATCH_STATUS_FROM_PROGRESS_SQL),
+    "formatted_report": (reports.formatted_campaign_report, D.FORMATTED_CAMPAIGN_REPORT_SQL),
 }
 
 

@@ -18,6 +18,7 @@ from adpulse.operators import routing, windows
 from adpulse.session import new_run_folder, use_utc
 from adpulse.sources import tables
 from adpulse.sources.messages import decode_messages, read_message_stream
+from adpulse.sources.warehouse import create_tables
 from adpulse.streaming import ingest as streams
 
 
@@ -70,6 +71,7 @@ def raw_stream_replay(spark: SparkSession, base: str) -> DataFrame:
     """Land every message through the raw ingest stream; return the landed table."""
     use_utc(spark)
     paths = _paths(spark, "raw-ingest")
+    create_tables(spark, paths.warehouse)
     _drain(
         streams.write_raw_stream(
             _replay(spark, base), paths.table("raw_ad_events"), paths.checkpoint("raw_ad_events"),

@@ -45,16 +45,12 @@ def lookback(df: DataFrame, as_of, days: int = 30, column: str = "event_date") -
 
 
 def _finish_daily(sums: DataFrame, target: float) -> DataFrame:
-    metrics = efficiency_metrics(
-        spend="_spend", revenue="_revenue"
-    )
-    return (
-        sums.withColumns(metrics)
-        .withColumn("total_spend_usd", F.round("_spend", 2).cast("double"))
-        .withColumn("total_revenue_usd", F.round("_revenue", 2).cast("double"))
-        .withColumn("meets_roas_target", meets_target("roas", target))
-        .select(*DAILY_COLUMNS)
-    )
+    """Rounded money, the six ratios from unrounded sums and the target flag, in one projection."""
+    derived = efficiency_metrics(spend="_spend", revenue="_revenue")
+    derived["total_spend_usd"] = F.round("_spend", 2).cast("double")
+    derived["total_revenue_usd"] = F.round("_revenue", 2).cast("double")
+    derived["meets_roas_target"] = meets_target(derived["roas"], target)
+    return sums.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in DAILY_COLUMNS])
 
 
 def campaign_performance_daily(
@@ -137,20 +133,16 @@ def pivot_funnel(stage_totals: DataFrame, value: str = "stage_count") -> DataFra
 def funnel_rates(pivoted: DataFrame) -> DataFrame:
     """Conversion and drop-off rates of a pivoted funnel; NULL on a zero denominator."""
     i, c, v = F.col("impressions"), F.col("clicks"), F.col("conversions")
-    return pivoted.withColumns(
-        {
-            "impression_to_click_rate": ratio_or_null(c, i, 4),
-            "click_to_conversion_rate": ratio_or_null(v, c, 4),
-            "overall_conversion_rate": ratio_or_null(v, i, 6),
-            "dropped_at_impression": i - c,
-            "dropped_at_click": c - v,
-        }
-    ).withColumns(
-        {
-            "pct_dropped_at_impression": ratio_or_null(F.col("dropped_at_impression"), i, 4),
-            "pct_dropped_at_click": ratio_or_null(F.col("dropped_at_click"), c, 4),
-        }
-    ).select(*FUNNEL_COLUMNS)
+    derived = {
+        "impression_to_click_rate": ratio_or_null(c, i, 4),
+        "click_to_conversion_rate": ratio_or_null(v, c, 4),
+        "overall_conversion_rate": ratio_or_null(v, i, 6),
+        "dropped_at_impression": i - c,
+        "dropped_at_click": c - v,
+        "pct_dropped_at_impression": ratio_or_null(i - c, i, 4),
+        "pct_dropped_at_click": ratio_or_null(c - v, c, 4),
+    }
+    return pivoted.select(*[derived[k].alias(k) if k in derived else F.col(k) for k in FUNNEL_COLUMNS])
 
 
 def funnel_analysis(staged: DataFrame) -> DataFrame:

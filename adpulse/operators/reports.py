@@ -268,21 +268,20 @@ def campaign_totals(daily: DataFrame, target: float = 3.0) -> DataFrame:
         exact_sum("total_revenue_usd").cast("double").alias("total_revenue_usd"),
         F.min(latest_first).alias("_first"),
     )
-    return (
-        sums.withColumns(
-            {
-                "campaign_name": F.col("_first.name"),
-                "platform": F.col("_first.plat"),
-                "ctr": ratio_floored("total_clicks", "total_impressions", 1),
-                "cvr": ratio_floored("total_conversions", "total_clicks", 1),
-                "roas": ratio_floored("total_revenue_usd", "total_spend_usd", 1),
-                "cpc": ratio_floored("total_spend_usd", "total_clicks", 1),
-                "cpa": ratio_floored("total_spend_usd", "total_conversions", 1),
-            }
-        )
-        .transform(lambda df: flag_roas_target(df, target))
-        .select(*CAMPAIGN_COLUMNS)
-    )
+    roas = ratio_floored("total_revenue_usd", "total_spend_usd", 1)
+    flag = meets_target(roas, target)
+    derived = {
+        "campaign_name": F.col("_first.name"),
+        "platform": F.col("_first.plat"),
+        "ctr": ratio_floored("total_clicks", "total_impressions", 1),
+        "cvr": ratio_floored("total_conversions", "total_clicks", 1),
+        "roas": roas,
+        "cpc": ratio_floored("total_spend_usd", "total_clicks", 1),
+        "cpa": ratio_floored("total_spend_usd", "total_conversions", 1),
+        "meets_roas_target": flag,
+        "status": target_label(flag),
+    }
+    return sums.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in CAMPAIGN_COLUMNS])
 
 
 def top_campaigns(totals: DataFrame, k: int = 3) -> DataFrame:

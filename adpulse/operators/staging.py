@@ -66,53 +66,56 @@ def dedup_latest(df: DataFrame, key: str = "event_id") -> DataFrame:
     return df.withColumn("_copy", F.row_number().over(w)).where(F.col("_copy") == 1).drop("_copy")
 
 
+def dimension_columns() -> dict[str, Column]:
+    """Trimmed (any white space), lower-cased platform, format and device; upper-cased country."""
+    return {
+        "platform": clean_lower("platform"),
+        "ad_format": clean_lower("ad_format"),
+        "device": clean_lower("device"),
+        "country": clean_upper("country"),
+    }
+
+
+def measure_columns() -> dict[str, Column]:
+    """The eight measures with NULL as 0; negative values pass through."""
+    fills = {c: F.coalesce(F.col(c), F.lit(0)) for c in schemas.COUNT_MEASURES}
+    fills.update({c: F.coalesce(F.col(c), F.lit(0.0)) for c in schemas.MONEY_MEASURES})
+    return fills
+
+
+def event_time_columns(lenient: bool = False, strict_z: bool = False) -> dict[str, Column]:
+    """``event_ts``, ``event_date`` and ``event_hour`` (UTC) from the time text.
+
+    Unreadable text gives NULLs. ``strict_z=True`` accepts only a literal 'Z' zone.
+    """
+    ts = parse_event_time("timestamp", lenient=lenient, strict_z=strict_z)
+    return {"event_ts": ts, "event_date": F.to_date(ts), "event_hour": F.hour(ts)}
+
+
 def normalize_dimensions(df: DataFrame) -> DataFrame:
     """Trim (any white space) and lower-case platform, format and device; upper-case country."""
-    return df.withColumns(
-        {
-            "platform": clean_lower("platform"),
-            "ad_format": clean_lower("ad_format"),
-            "device": clean_lower("device"),
-            "country": clean_upper("country"),
-        }
-    )
+    return df.withColumns(dimension_columns())
 
 
 def fill_measures(df: DataFrame) -> DataFrame:
     """NULL measures become 0; negative values pass through."""
-    fills = {c: F.coalesce(F.col(c), F.lit(0)) for c in schemas.COUNT_MEASURES}
-    fills.update({c: F.coalesce(F.col(c), F.lit(0.0)) for c in schemas.MONEY_MEASURES})
-    return df.withColumns(fills)
+    return df.withColumns(measure_columns())
 
 
 def derive_event_time(df: DataFrame, lenient: bool = False, strict_z: bool = False) -> DataFrame:
-    """``event_ts``, ``event_date`` and ``event_hour`` (UTC) from the time text.
-
-    Unreadable text gives NULLs and the row stays. ``strict_z=True`` accepts only
-    times ending in a literal 'Z'.
-    """
-    ts = parse_event_time("timestamp", lenient=lenient, strict_z=strict_z)
-    return (
-        df.withColumn("event_ts", ts)
-        .withColumn("event_date", F.to_date(F.col("event_ts")))
-        .withColumn("event_hour", F.hour(F.col("event_ts")))
-    )
+    """Add ``event_ts``, ``event_date`` and ``event_hour``; unreadable text gives NULLs, the row stays."""
+    return df.withColumns(event_time_columns(lenient, strict_z))
 
 
 def stage_events(raw: DataFrame, strict_z: bool = False) -> DataFrame:
     """The staged event view: validate, deduplicate, normalize, fill and parse.
 
     Validation runs before deduplication, so an invalid newer copy never hides a
-    valid older one.
+    valid older one. Normalizing, filling and parsing are one projection.
     """
-    return (
-        raw.transform(filter_valid_events)
-        .transform(dedup_latest)
-        .transform(normalize_dimensions)
-        .transform(fill_measures)
-        .transform(lambda df: derive_event_time(df, strict_z=strict_z))
-        .select(*STAGED_COLUMNS)
-    )
+    derived = {**dimension_columns(), **measure_columns(), **event_time_columns(strict_z=strict_z)}
+    deduped = dedup_latest(filter_valid_events(raw))
+    return deduped.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in STAGED_COLUMNS])
 
 
 def quarantine_invalid_events(raw: DataFrame) -> DataFrame:

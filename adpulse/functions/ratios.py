@@ -5,8 +5,8 @@ they give different answers, so each has its own function:
 
 - ``ratio_or_null``: NULL when the denominator is 0 or NULL (the marts).
 - ``safe_ratio``: a default when the denominator is 0 or NULL.
-- ``ratio_if_positive``: 0 unless the denominator is > 0 (stream aggregates, charts).
-- ``ratio_floored``: divide by ``max(denominator, floor)`` (dashboard roll-ups).
+- ``ratio_if_positive``: 0 unless the denominator is > 0 (stream aggregates, funnel totals).
+- ``ratio_floored``: divide by ``max(denominator, floor)`` (campaign roll-ups).
 
 Money is summed exactly: each value is taken to the nearest millionth and the
 integer millionths are summed as ``bigint`` (a plain long add in generated code,
@@ -90,7 +90,7 @@ def ratio_if_positive_or_zero(n, d) -> Column:
 
 
 def ratio_floored(n, d, floor: float) -> Column:
-    """``n / max(d, floor)``: the dashboard's guard against tiny denominators."""
+    """``n / max(d, floor)``: a guard against tiny denominators in roll-ups."""
     return _col(n).cast("double") / F.greatest(_col(d).cast("double"), F.lit(float(floor)))
 
 

@@ -2,7 +2,7 @@
 
 Inputs are the daily performance mart (``daily``), the funnel mart (``funnel``),
 the sliding hourly metrics (``hourly``) or staged events. Reports read the whole
-filtered mart; only the endpoint-style reports (``recent_*``, top and bottom
+filtered mart; only the list reports (``recent_*``, top and bottom
 lists, the funnel preview) cap their output, because the cap is what they report.
 
 Money columns of the daily mart are already rounded to cents; reports add them
@@ -456,7 +456,7 @@ def metric_series(
     )
 
 
-# ---------------------------------------------------------------- endpoints
+# ---------------------------------------------------------------- capped lists
 
 DAILY_ORDER_KEYS = ["platform", "campaign_id", "campaign_name", "country", "device", "ad_format"]
 

@@ -15,7 +15,7 @@ CTR_BENCHMARK = 0.02
 KPI_DAYS = 7  # KPI summary and period-over-period window
 PERIOD_START = dt.date(2025, 5, 1)
 PERIOD_END = dt.date(2025, 5, 31)
-REPORT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)  # "now" of the hourly endpoint
+REPORT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)  # "now" of the recent-hourly list
 RECENT_HOURS = 24
 REFRESH_SINCE = dt.datetime(2025, 5, 25, 0, 0, 0, tzinfo=dt.timezone.utc)  # incremental refresh: ingested since
 STATUS_SAMPLES = 30

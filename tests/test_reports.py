@@ -126,7 +126,7 @@ def test_budget_utilization(spark, daily):
     assert rows[("c4", D(2025, 5, 31))].budget_usd is None
 
 
-def test_endpoint_lists_are_capped_and_numbered(spark, daily):
+def test_recent_lists_are_capped_and_numbered(spark, daily):
     recent = reports.recent_campaigns(daily, D(2025, 5, 31), 30, 3).collect()
     assert [r.position for r in recent] == [1, 2, 3]
     assert [r.campaign_id for r in recent] == ["c1", "c4", None]

@@ -1,4 +1,4 @@
-"""Queries without a SQL statement: exact round trips and brute-force references."""
+"""Queries without a SQL statement: exact round trips and brute-force versions."""
 
 from __future__ import annotations
 

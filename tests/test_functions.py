@@ -79,3 +79,34 @@ def test_display_text(spark):
     assert one(spark, formatting.platform_label(F.lit("bing"))) == "bing"
     assert one(spark, formatting.clamp(F.lit(None).cast("double"), 0.0, 1.0)) is None
     assert one(spark, formatting.clamp(F.lit(7.0), 0.0, 1.0)) == 1.0
+
+
+def test_rounded_ratios_match_decimal_arithmetic(spark):
+    from decimal import ROUND_HALF_UP, Decimal
+
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    pairs = st.lists(
+        st.tuples(st.integers(-10**9, 10**9), st.integers(-10**6, 10**6), st.sampled_from([0, 1, 2, 3, 4, 6])),
+        min_size=1, max_size=200,
+    )
+
+    @settings(max_examples=5, deadline=None)
+    @given(pairs)
+    def check(rows):
+        # Numerators and denominators in millionths, as money sums are.
+        df = spark.createDataFrame(rows, "n long, d long, dp int")
+        got = {}
+        for dp in sorted({r[2] for r in rows}):
+            part = df.where(F.col("dp") == dp).select(
+                "n", "d", ratios.ratio_or_null(F.col("n") / F.lit(10**6), F.col("d") / F.lit(10**6), dp).alias("q")
+            )
+            got.update({(r.n, r.d, dp): r.q for r in part.collect()})
+        for n, d, dp in rows:
+            want = None if d == 0 else float(
+                (Decimal(n) / Decimal(d)).quantize(Decimal(1).scaleb(-dp), rounding=ROUND_HALF_UP)
+            )
+            assert got[(n, d, dp)] == want, (n, d, dp)
+
+    check()

@@ -834,3 +834,17 @@ SELECT campaign_id, campaign_name,
   printf('%.2f', {_round_ratio('TRY_CAST(total_revenue_usd AS DECIMAL(18,6))', 'greatest(TRY_CAST(total_spend_usd AS DECIMAL(18,6)), 1)', 2)}) || 'x' AS roas_text
 FROM totals
 """
+
+LATENESS_PROFILE_SQL = """
+WITH t AS (
+  SELECT topic, epoch_us(kafka_timestamp) - epoch_us(event_ts) AS us
+  FROM raw_ad_events WHERE event_ts IS NOT NULL AND kafka_timestamp IS NOT NULL
+)
+SELECT topic, CAST(count(*) AS BIGINT) AS "rows",
+  count(*) FILTER (WHERE us > 600000000) / count(*) AS late_10m_share,
+  count(*) FILTER (WHERE us > 900000000) / count(*) AS late_15m_share,
+  count(*) FILTER (WHERE us > 3600000000) / count(*) AS late_1h_share,
+  count(*) FILTER (WHERE us > 86400000000) / count(*) AS late_1d_share,
+  max(us) / 1000000.0 AS max_delay_s
+FROM t GROUP BY topic
+"""

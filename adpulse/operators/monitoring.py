@@ -227,3 +227,29 @@ def ingest_latency(raw: DataFrame, grain: str = "hour", accuracy: int = 1_000) -
         F.percentile_approx("_s", 0.95, accuracy).alias("p95_s"),
         F.max("_s").alias("max_s"),
     )
+
+
+LATENESS_DELAYS_MINUTES = (10, 15, 60, 1440)
+
+
+def lateness_profile(raw: DataFrame, delays_minutes: tuple[int, ...] = LATENESS_DELAYS_MINUTES) -> DataFrame:
+    """Per topic: how late deliveries reach the broker after their event time.
+
+    Over rows with an event time: row count, the share whose broker arrival is
+    more than each delay after the event time (the allowed lateness of the
+    windowed streams is chosen against these shares), and the largest delay in
+    seconds. Event times in the future count as not late. One aggregate, partial
+    before the shuffle.
+    """
+    delay_us = F.unix_micros("kafka_timestamp") - F.unix_micros("event_ts")
+    timed = raw.where(F.col("event_ts").isNotNull() & F.col("kafka_timestamp").isNotNull())
+    names = {10: "late_10m_share", 15: "late_15m_share", 60: "late_1h_share", 1440: "late_1d_share"}
+    shares = [
+        (F.count_if(delay_us > F.lit(m * 60_000_000)) / F.count(F.lit(1))).alias(names.get(m, f"late_{m}m_share"))
+        for m in delays_minutes
+    ]
+    return timed.groupBy("topic").agg(
+        F.count(F.lit(1)).alias("rows"),
+        *shares,
+        (F.max(delay_us) / F.lit(1_000_000.0)).alias("max_delay_s"),
+    )

@@ -43,3 +43,9 @@ def status_summary(spark: SparkSession, base: str) -> DataFrame:
 def ingest_latency(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     return monitoring.ingest_latency(tables.raw_ad_events(spark, base))
+
+
+def lateness_profile(spark: SparkSession, base: str) -> DataFrame:
+    """Per topic: shares of deliveries later than 10 min, 15 min, 1 h and 1 day, and the largest delay."""
+    use_utc(spark)
+    return monitoring.lateness_profile(tables.raw_ad_events(spark, base))

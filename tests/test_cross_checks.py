@@ -62,6 +62,7 @@ PAIRS = {
     "renames": (checks.campaign_renames, D.CAMPAIGN_RENAMES_SQL),
     "batch_status": (monitoring.batch_status, D.BATCH_STATUS_FROM_PROGRESS_SQL),
     "formatted_report": (reports.formatted_campaign_report, D.FORMATTED_CAMPAIGN_REPORT_SQL),
+    "lateness": (monitoring.lateness_profile, D.LATENESS_PROFILE_SQL),
 }
 
 

@@ -120,3 +120,24 @@ def test_ingest_latency_percentiles(spark):
             target = int(np.ceil(q * len(group)))
             ranks = np.nonzero(group == v)[0] + 1
             assert any(abs(k - target) <= max(1, 0.01 * len(group)) for k in ranks)
+
+
+def test_lateness_profile_brute_force(spark, tables_root):
+    from collections import defaultdict
+
+    from adpulse.sources import tables
+
+    raw = tables.raw_ad_events(spark, f"{tables_root}/odd")
+    got = {r.topic: r for r in monitoring.lateness_profile(raw).collect()}
+    delays = defaultdict(list)
+    for r in raw.where("event_ts IS NOT NULL AND kafka_timestamp IS NOT NULL").select(
+        "topic", "kafka_timestamp", "event_ts"
+    ).collect():
+        delays[r.topic].append((r.kafka_timestamp - r.event_ts).total_seconds())
+    assert set(got) == set(delays)
+    for topic, ds in delays.items():
+        row = got[topic]
+        assert row.rows == len(ds)
+        assert abs(row.late_15m_share - sum(d > 900 for d in ds) / len(ds)) < 1e-12
+        assert abs(row.late_1d_share - sum(d > 86400 for d in ds) / len(ds)) < 1e-12
+        assert abs(row.max_delay_s - max(ds)) < 1e-6

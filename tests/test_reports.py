@@ -210,3 +210,36 @@ def test_global_positions_match_a_single_window(spark):
     want = df.withColumn("position", F.row_number().over(Window.orderBy(*order))).select("k", "position")
     assert got.count() == 5000
     assert got.exceptAll(want).count() == 0
+
+
+def test_sum_by_treats_missing_and_non_numeric_as_zero(spark):
+    # Made-up measures in text form, including junk.
+    df = spark.createDataFrame(
+        [("a", "1.5"), ("a", None), ("a", "NaN"), ("a", "abc"), ("b", None), ("b", "2")],
+        "k string, v string",
+    )
+    got = {r.k: r.v for r in reports.sum_by(df, ["k"], ["v"]).collect()}
+    assert got == {"a": 1.5, "b": 2.0}
+
+
+def test_metric_series_hour_grain_and_filters(spark):
+    from conftest import raw_rows, ts
+
+    from adpulse.operators import staging
+
+    raw = raw_rows(spark, [
+        dict(event_id=f"e{i}", event_type="click", timestamp=t, platform=p, campaign_id=c, clicks=1,
+             spend_usd=0.25, ingested_at=ts("2025-06-01T00:00:00"), topic="t", partition=0, offset=i,
+             kafka_timestamp=ts("2025-06-01T00:00:00"))
+        for i, (t, p, c) in enumerate([
+            ("2025-05-04T10:15:00Z", "meta", "c1"), ("2025-05-04T10:45:00Z", "meta", "c1"),
+            ("2025-05-04T11:05:00Z", "meta", "c2"), ("2025-05-04T10:20:00Z", "google", "c1"),
+        ])
+    ])
+    staged = staging.stage_events(raw)
+    hours = reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="hour", platform="meta").collect()
+    assert sorted((r.period_start.hour, r.total_clicks, r.cpc) for r in hours) == [(10, 2, 0.25), (11, 1, 0.25)]
+    one = reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="day", campaign="c2").collect()
+    assert [(r.platform, r.total_spend_usd) for r in one] == [("meta", 0.25)]
+    with pytest.raises(ValueError):
+        reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="month")

@@ -1,118 +1,147 @@
-"""Report jobs over the daily mart, the funnel mart and the hourly backfill."""
+"""Report jobs over the daily mart, the funnel mart and the hourly backfill.
+
+Each job takes ``(spark, base)``, the folder of landed tables, and computes the
+marts it needs from them. Given ``warehouse``, the folder ``build_marts`` writes
+to, a job reads the stored marts instead (their date partitions prune the scan),
+so reports never repeat the deduplication of the whole history.
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import reports
+from adpulse.operators.marts import DAILY_COLUMNS, FUNNEL_COLUMNS
 from adpulse.plans import settings as S
 from adpulse.plans.ingest import hourly_metrics_backfill
 from adpulse.plans.marts import daily_performance, funnel, staged_events
+from adpulse.session import use_utc
 from adpulse.sources import tables
 
 
-def kpi_summary(spark: SparkSession, base: str) -> DataFrame:
-    return reports.kpi_summary(daily_performance(spark, base), S.AS_OF, S.KPI_DAYS)
+def _daily(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
+    if warehouse is None:
+        return daily_performance(spark, base)
+    use_utc(spark)
+    return spark.read.parquet(f"{warehouse}/campaign_performance_daily").select(*DAILY_COLUMNS)
+
+
+def _funnel(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
+    if warehouse is None:
+        return funnel(spark, base)
+    use_utc(spark)
+    return spark.read.parquet(f"{warehouse}/funnel_analysis").select(*FUNNEL_COLUMNS)
+
+
+def _staged(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
+    if warehouse is None:
+        return staged_events(spark, base)
+    use_utc(spark)
+    return spark.read.parquet(f"{warehouse}/stg_ad_events")
+
+
+def kpi_summary(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpi_summary(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
 
 
-def kpi_period_change(spark: SparkSession, base: str) -> DataFrame:
-    return reports.kpi_period_change(daily_performance(spark, base), S.AS_OF, S.KPI_DAYS)
+def kpi_period_change(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpi_period_change(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
 
 
-def kpi_overview(spark: SparkSession, base: str) -> DataFrame:
-    return reports.kpi_overview(daily_performance(spark, base), S.AS_OF, S.KPI_DAYS)
+def kpi_overview(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.kpi_overview(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
 
 
-def top_platform(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_platform(daily_performance(spark, base))
+def top_platform(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.top_platform(_daily(spark, base, warehouse))
 
 
-def campaign_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.campaign_totals(daily_performance(spark, base), S.ROAS_TARGET)
+def campaign_totals(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.campaign_totals(_daily(spark, base, warehouse), S.ROAS_TARGET)
 
 
-def top_campaigns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.top_campaigns(campaign_totals(spark, base), 3)
+def top_campaigns(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.top_campaigns(campaign_totals(spark, base, warehouse), 3)
 
 
-def bottom_campaigns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.bottom_campaigns(campaign_totals(spark, base), 2)
+def bottom_campaigns(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.bottom_campaigns(campaign_totals(spark, base, warehouse), 2)
 
 
-def campaigns_by_spend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.sort_campaigns(campaign_totals(spark, base), "total_spend_usd", True)
+def campaigns_by_spend(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.sort_campaigns(campaign_totals(spark, base, warehouse), "total_spend_usd", True)
 
 
-def campaigns_matching_meta(spark: SparkSession, base: str) -> DataFrame:
-    return reports.search_campaigns(campaign_totals(spark, base), "META")
+def campaigns_matching_meta(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.search_campaigns(campaign_totals(spark, base, warehouse), "META")
 
 
-def recent_campaigns(spark: SparkSession, base: str) -> DataFrame:
-    return reports.recent_campaigns(daily_performance(spark, base), S.AS_OF, S.LOOKBACK_DAYS, 5000)
+def recent_campaigns(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.recent_campaigns(_daily(spark, base, warehouse), S.AS_OF, S.LOOKBACK_DAYS, 5000)
 
 
-def recent_hourly(spark: SparkSession, base: str) -> DataFrame:
+def recent_hourly(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     return reports.recent_hourly(hourly_metrics_backfill(spark, base), S.REPORT_NOW, S.RECENT_HOURS, 1000)
 
 
-def funnel_preview(spark: SparkSession, base: str) -> DataFrame:
-    return reports.funnel_preview(funnel(spark, base), 5)
+def funnel_preview(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.funnel_preview(_funnel(spark, base, warehouse), 5)
 
 
-def platform_roas(spark: SparkSession, base: str) -> DataFrame:
-    return reports.platform_roas(daily_performance(spark, base), S.ROAS_TARGET)
+def platform_roas(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.platform_roas(_daily(spark, base, warehouse), S.ROAS_TARGET)
 
 
-def spend_by_platform(spark: SparkSession, base: str) -> DataFrame:
-    return reports.spend_by_platform(daily_performance(spark, base))
+def spend_by_platform(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.spend_by_platform(_daily(spark, base, warehouse))
 
 
-def roas_trend(spark: SparkSession, base: str) -> DataFrame:
-    return reports.roas_trend(daily_performance(spark, base))
+def roas_trend(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.roas_trend(_daily(spark, base, warehouse))
 
 
-def hourly_spend_series(spark: SparkSession, base: str) -> DataFrame:
+def hourly_spend_series(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     return reports.hourly_spend_series(hourly_metrics_backfill(spark, base))
 
 
-def funnel_totals(spark: SparkSession, base: str) -> DataFrame:
-    return reports.funnel_totals(funnel(spark, base), "all")
+def funnel_totals(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.funnel_totals(_funnel(spark, base, warehouse), "all")
 
 
-def funnel_steps(spark: SparkSession, base: str) -> DataFrame:
-    return reports.funnel_steps(funnel(spark, base))
+def funnel_steps(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.funnel_steps(_funnel(spark, base, warehouse))
 
 
-def funnel_last_day(spark: SparkSession, base: str) -> DataFrame:
-    return reports.funnel_for_day(funnel(spark, base), S.AS_OF)
+def funnel_last_day(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.funnel_for_day(_funnel(spark, base, warehouse), S.AS_OF)
 
 
-def daily_google(spark: SparkSession, base: str) -> DataFrame:
-    return reports.filter_platform(daily_performance(spark, base), "google")
+def daily_google(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.filter_platform(_daily(spark, base, warehouse), "google")
 
 
-def formatted_campaign_report(spark: SparkSession, base: str) -> DataFrame:
-    return reports.format_report(campaign_totals(spark, base))
+def formatted_campaign_report(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.format_report(campaign_totals(spark, base, warehouse))
 
 
-def budget_utilization(spark: SparkSession, base: str) -> DataFrame:
+def budget_utilization(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     return reports.budget_utilization(
-        daily_performance(spark, base), tables.campaigns(spark, base), S.PERIOD_START, S.PERIOD_END
+        _daily(spark, base, warehouse), tables.campaigns(spark, base), S.PERIOD_START, S.PERIOD_END
     )
 
 
-def rolling_roas(spark: SparkSession, base: str) -> DataFrame:
-    return reports.rolling_roas(daily_performance(spark, base), 7)
+def rolling_roas(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.rolling_roas(_daily(spark, base, warehouse), 7)
 
 
-def weekly_metric_series(spark: SparkSession, base: str) -> DataFrame:
-    return reports.metric_series(staged_events(spark, base), S.PERIOD_START, S.PERIOD_END, grain="week")
+def weekly_metric_series(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.metric_series(_staged(spark, base, warehouse), S.PERIOD_START, S.PERIOD_END, grain="week")
 
 
-def ctr_benchmark_flags(spark: SparkSession, base: str) -> DataFrame:
-    return reports.flag_ctr_benchmark(daily_performance(spark, base), S.CTR_BENCHMARK)
+def ctr_benchmark_flags(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    return reports.flag_ctr_benchmark(_daily(spark, base, warehouse), S.CTR_BENCHMARK)
 
 
-def daily_metric_series(spark: SparkSession, base: str) -> DataFrame:
+def daily_metric_series(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """The eleven campaign metrics per day and platform over the reporting period."""
-    return reports.metric_series(staged_events(spark, base), S.PERIOD_START, S.PERIOD_END, grain="day")
+    return reports.metric_series(_staged(spark, base, warehouse), S.PERIOD_START, S.PERIOD_END, grain="day")

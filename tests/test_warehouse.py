@@ -97,3 +97,15 @@ def test_listener_log_feeds_batch_status(spark, tables_root):
     assert len(status) >= 1 and all(r.query_name == "raw_ad_events" for r in status)
     runs = monitoring.query_run_history(log).collect()
     assert len(runs) == 1 and runs[0].state == "stopped"
+
+
+def test_reports_from_stored_marts_equal_computed_reports(spark, tables_root):
+    from adpulse.plans import reports as report_jobs
+
+    base = f"{tables_root}/sf0.01"
+    root = scratch()
+    jobs.build_marts(spark, base, warehouse=root).collect()
+    for job in (report_jobs.kpi_overview, report_jobs.campaign_totals, report_jobs.funnel_steps,
+                report_jobs.weekly_metric_series, report_jobs.budget_utilization):
+        stored, computed = job(spark, base, warehouse=root), job(spark, base)
+        assert stored.exceptAll(computed).count() == 0 and computed.exceptAll(stored).count() == 0, job.__name__

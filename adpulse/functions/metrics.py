@@ -12,9 +12,6 @@ from pyspark.sql import functions as F
 
 from adpulse.functions.ratios import ratio_or_null
 
-METRIC_NAMES = ["ctr", "cvr", "roas", "cpm", "cpc", "cpa"]
-
-
 def efficiency_metrics(
     impressions: str = "total_impressions",
     clicks: str = "total_clicks",

@@ -41,11 +41,6 @@ def _date(d) -> Column:
     return F.lit(d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d)))
 
 
-def _round_ratio(n: Column, d: Column, dp: int) -> Column:
-    """Exact ``n / d`` rounded half away from zero; NULL when ``d`` is 0 or NULL."""
-    return F.round(F.try_divide(n.cast(RATIO_OPERAND), d.cast(RATIO_OPERAND)), dp).cast("double")
-
-
 def _floor(d: Column, floor: float) -> Column:
     """``max(d, floor)`` as an exact decimal (NULL stays NULL)."""
     dec = d.cast(RATIO_OPERAND)

@@ -31,10 +31,8 @@ EVENT_SCHEMA = T.StructType(
     ]
 )
 EVENT_FIELDS = [f.name for f in EVENT_SCHEMA.fields]
-DIMENSIONS = ["campaign_id", "campaign_name", "platform", "ad_format", "country", "device"]
 COUNT_MEASURES = ["impressions", "clicks", "conversions"]
 MONEY_MEASURES = ["spend_usd", "revenue_usd", "cpm", "cpc", "roas"]
-MEASURES = COUNT_MEASURES + MONEY_MEASURES
 
 # A broker message as a stream source (Kafka, or a file replay of it) presents it.
 ENVELOPE_SCHEMA = T.StructType(

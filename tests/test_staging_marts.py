@@ -147,3 +147,27 @@ def test_touched_dates_refresh_equals_full_rebuild(spark, history):
     full = marts.campaign_performance_daily(staging.stage_events(history), AS_OF, 30, 3.0)
     wanted = [r for r in full.collect() if r.event_date in {dt.date(2023, 12, 31), AS_OF}]
     assert sorted(fresh) == sorted(wanted)
+
+
+def test_two_step_funnel_equals_one_step(history):
+    staged = staging.stage_events(history)
+    two_step = marts.funnel_rates(marts.pivot_funnel(marts.funnel_stage_totals(staged)))
+    assert sorted(two_step.collect(), key=str) == sorted(marts.funnel_analysis(staged).collect(), key=str)
+
+
+def test_single_checks_return_violations(spark, history):
+    from pyspark.sql import functions as F
+
+    from adpulse.functions.metrics import with_efficiency_metrics
+    from adpulse.operators import quality
+
+    assert quality.check_not_null(history, "event_id").count() == 1
+    assert quality.check_not_null(history, "platform").count() == 1
+    dup = {r.event_id: r.n_rows for r in quality.check_unique(history, "event_id").collect()}
+    assert dup == {"a": 2, "d": 2}
+    bad = {r.platform: r.row_count for r in quality.check_accepted_values(history, "platform", ["meta", "google", "tiktok"]).collect()}
+    assert bad == {" META ": 1}
+    assert [r.offset for r in quality.check_expression(history, F.col("spend_usd") >= 0).collect()] == [9]
+    sums = spark.createDataFrame([(100, 4, 1, 2.0, 9.0)], "i long, c long, v long, s double, r double")
+    m = with_efficiency_metrics(sums, impressions="i", clicks="c", conversions="v", spend="s", revenue="r").collect()[0]
+    assert (m.ctr, m.cvr, m.roas, m.cpm, m.cpc, m.cpa) == (0.04, 0.25, 4.5, 20.0, 0.5, 2.0)

@@ -40,6 +40,9 @@ def test_strip_space_handles_tabs_and_unicode_spaces(spark):
     assert one(spark, text.clean_lower(F.lit("  Meta\t"))) == "meta"
     assert one(spark, text.clean_upper(F.lit(" us  "))) == "US"
     assert one(spark, text.clean_lower(F.lit(""))) == ""
+    assert one(spark, text.clean_lower(F.lit("\u00a0\u3000TikTok\u2009\x1f"))) == "tiktok"
+    assert one(spark, text.clean_lower(F.lit("Snap chat"))) == "snap chat"
+    assert one(spark, text.clean_lower(F.lit("\u200bmeta"))) == "\u200bmeta"  # zero width space is not white space
 
 
 def test_zero_denominator_rules_differ(spark):

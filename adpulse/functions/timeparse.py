@@ -1,9 +1,9 @@
 """Strict ISO-8601 parsing of the event time text producers send.
 
 Spark's own string-to-timestamp cast is lenient (it accepts a bare year, or a time
-of day alone as today), so the text is first matched against a full pattern and
-only then cast. Text without a zone is pinned to UTC before the cast, so the result
-never depends on the session time zone.
+of day alone as today), so the text is first matched against a full pattern (one
+regular expression per row) and only then cast. Text without a zone is pinned to
+UTC before the cast, so the result never depends on the session time zone.
 """
 
 from __future__ import annotations
@@ -21,7 +21,6 @@ STRICT_ISO = rf"^{_DATE}T{_TIME}{_ZONE}$"
 Z_ONLY_ISO = rf"^{_DATE}T{_TIME}Z$"
 # Date, 'T' or one space, time with seconds, optional fraction, optional zone (UTC).
 LENIENT_ISO = rf"^{_DATE}[T ]{_TIME}{_ZONE}?$"
-_HAS_ZONE = rf"{_ZONE}$"
 
 
 def parse_event_time(text: Column | str, lenient: bool = False, strict_z: bool = False) -> Column:
@@ -32,6 +31,10 @@ def parse_event_time(text: Column | str, lenient: bool = False, strict_z: bool =
     ``strict_z=True`` accepts only a literal ``Z`` zone, so ``+00:00`` texts give NULL.
     """
     t = F.col(text) if isinstance(text, str) else text
-    pattern = Z_ONLY_ISO if strict_z else (LENIENT_ISO if lenient else STRICT_ISO)
-    with_zone = F.when(t.rlike(_HAS_ZONE), t).otherwise(F.concat(t, F.lit("Z")))
-    return F.when(t.rlike(pattern), F.try_to_timestamp(with_zone))
+    if strict_z or not lenient:
+        pattern = Z_ONLY_ISO if strict_z else STRICT_ISO
+        return F.when(t.rlike(pattern), F.try_to_timestamp(t))
+    # The pattern has matched, so a zone shows as a final 'Z' or a sign six from the end.
+    has_zone = t.endswith("Z") | F.substring(t, -6, 1).isin("+", "-")
+    with_zone = F.when(has_zone, t).otherwise(F.concat(t, F.lit("Z")))
+    return F.when(t.rlike(LENIENT_ISO), F.try_to_timestamp(with_zone))

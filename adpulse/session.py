@@ -25,10 +25,13 @@ def shared_root(spark: SparkSession) -> str:
     runs in local mode (tests, a laptop), a fresh folder is created and registered
     as the checkpoint directory; on a cluster the setting is required.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
+        if not sc.getCheckpointDir():
+            # Named as a session setting only: point DataFrame.checkpoint() there too.
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")

@@ -81,26 +81,33 @@ def refresh_daily_mart(
 
     Without an existing mart at ``warehouse`` one is built first. The touched
     dates' rows are recomputed from the ids that can land on them and written with
-    dynamic partition overwrite, so other dates stay as they are. Returns the
-    refreshed rows as stored. (A touched date left with no rows at all keeps its
-    old partition; a full rebuild clears it.)
+    dynamic partition overwrite, so other dates stay as they are; a touched date
+    left with no rows is overwritten with none. Returns the refreshed rows as
+    stored.
     """
-    import os
-
-    from adpulse.session import new_run_folder
-    from adpulse.sources.warehouse import materialize_mart
+    from adpulse.session import new_run_folder, path_exists
+    from adpulse.sources.warehouse import clear_partitions, materialize_mart
 
     use_utc(spark)
-    root = warehouse or new_run_folder(spark, "daily-refresh")
-    path = f"{root}/campaign_performance_daily"
-    if warehouse is None or not os.path.exists(path):
+    run = new_run_folder(spark, "daily-refresh")
+    path = f"{warehouse or run}/campaign_performance_daily"
+    if not path_exists(spark, path):
         materialize_mart(daily_performance(spark, base), path)
     raw = tables.raw_ad_events(spark, base)
-    dates_path = f"{root}/_touched_dates"
-    marts.touched_dates(raw, since).write.mode("overwrite").parquet(dates_path)
-    dates = spark.read.parquet(dates_path)
-    fresh = marts.daily_for_dates(raw, dates, S.AS_OF, S.LOOKBACK_DAYS, S.ROAS_TARGET)
+    # Intermediate tables of this run cut the lineage; they live in the run folder.
+    marts.touched_dates(raw, since).write.parquet(f"{run}/touched_dates")
+    dates = spark.read.parquet(f"{run}/touched_dates")
+    marts.daily_for_dates(raw, dates, S.AS_OF, S.LOOKBACK_DAYS, S.ROAS_TARGET).write.parquet(f"{run}/refreshed_rows")
+    fresh = spark.read.parquet(f"{run}/refreshed_rows")
     materialize_mart(fresh, path, dynamic=True)
+    # Touched dates inside the lookback that have no rows now: bounded by the calendar.
+    emptied = [
+        r.event_date
+        for r in marts.lookback(dates, S.AS_OF, S.LOOKBACK_DAYS)
+        .join(fresh.select("event_date").distinct(), "event_date", "left_anti")
+        .collect()
+    ]
+    clear_partitions(spark, path, emptied)
     stored = spark.read.parquet(path).join(F.broadcast(dates), "event_date", "left_semi")
     return stored.select(*marts.DAILY_COLUMNS, "built_at")
 
@@ -123,15 +130,16 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     from adpulse.sources import warehouse as wh
 
     use_utc(spark)
-    root = warehouse or f"{new_run_folder(spark, 'marts')}/warehouse"
+    run = new_run_folder(spark, "marts")
+    root = warehouse or f"{run}/warehouse"
     raw = tables.raw_ad_events(spark, base)
     # Deduplicate once: the staged events feed both the partial sums and the checks.
     staged_path = f"{root}/stg_ad_events"
     staging.stage_events(raw).write.mode("overwrite").parquet(staged_path)
     staged = wh.publish_view(spark.read.parquet(staged_path), "stg_ad_events")
 
-    sums_path = f"{root}/_segment_stage_sums"
-    marts.segment_stage_sums(staged).write.mode("overwrite").parquet(sums_path)
+    sums_path = f"{run}/segment_stage_sums"
+    marts.segment_stage_sums(staged).write.parquet(sums_path)
     sums = spark.read.parquet(sums_path)
 
     daily_path, funnel_path = f"{root}/campaign_performance_daily", f"{root}/funnel_analysis"

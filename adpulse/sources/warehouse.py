@@ -8,6 +8,8 @@ readers filtering on platform or campaign skip row groups.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -74,6 +76,31 @@ def materialize_mart(
     )
 
 
+def clear_partitions(spark: SparkSession, path: str, values: list, partition_by: str = "event_date") -> None:
+    """Overwrite the given partitions of a stored mart with no rows.
+
+    A date whose rows all moved elsewhere has nothing left to write, so dynamic
+    overwrite would keep its old rows; a static-partition overwrite from an empty
+    query replaces them with nothing. A temporary catalog entry over the folder
+    carries the statement and is dropped afterwards (the data stays).
+    """
+    if not values:
+        return
+    schema = spark.read.parquet(path).schema
+    empty = ", ".join(
+        f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`" for f in schema.fields if f.name != partition_by
+    )
+    table = f"adpulse_partitions_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
+    try:
+        for value in values:
+            spark.sql(
+                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_by}` = DATE '{value}') SELECT {empty} WHERE false"
+            )
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+
+
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
     """Scan a materialized mart (partition filters on ``event_date`` prune folders)."""
     return spark.read.parquet(path)

@@ -109,3 +109,30 @@ def test_reports_from_stored_marts_equal_computed_reports(spark, tables_root):
                 report_jobs.weekly_metric_series, report_jobs.budget_utilization):
         stored, computed = job(spark, base, warehouse=root), job(spark, base)
         assert stored.exceptAll(computed).count() == 0 and computed.exceptAll(stored).count() == 0, job.__name__
+
+
+def test_refresh_clears_a_date_that_lost_all_rows(spark):
+    from conftest import raw_rows, ts
+
+    def row(n, eid, text, ingested):
+        return dict(event_id=eid, event_type="click", timestamp=text, platform="meta", campaign_id="c1",
+                    clicks=1, spend_usd=0.5, ingested_at=ts(ingested), topic="t", partition=0, offset=n,
+                    kafka_timestamp=ts(ingested))
+
+    base, root = scratch(), scratch()
+    # Made-up history: two events on 05-20, one on 05-21.
+    first = [row(1, "a", "2025-05-20T10:00:00Z", "2025-05-20T10:00:05"),
+             row(2, "b", "2025-05-20T11:00:00Z", "2025-05-20T11:00:05"),
+             row(3, "c", "2025-05-21T09:00:00Z", "2025-05-21T09:00:05")]
+    raw_rows(spark, first).write.parquet(f"{base}/raw_ad_events.parquet")
+    jobs.refresh_daily_mart(spark, base, warehouse=root)  # builds the mart
+    # Later copies move both 05-20 events to 05-22, so 05-20 loses all its rows.
+    later = [row(4, "a", "2025-05-22T10:00:00Z", "2025-05-26T00:00:00"),
+             row(5, "b", "2025-05-22T11:00:00Z", "2025-05-26T00:00:01")]
+    raw_rows(spark, later).write.mode("append").parquet(f"{base}/raw_ad_events.parquet")
+    refreshed = jobs.refresh_daily_mart(spark, base, warehouse=root)
+    assert sorted(r.event_date.day for r in refreshed.collect()) == [22]
+    stored = spark.read.parquet(f"{root}/campaign_performance_daily").select(*jobs.daily_performance(spark, base).columns)
+    full = jobs.daily_performance(spark, base)
+    assert sorted(r.event_date.day for r in stored.collect()) == [21, 22]
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0

@@ -848,3 +848,18 @@ SELECT topic, CAST(count(*) AS BIGINT) AS "rows",
   max(us) / 1000000.0 AS max_delay_s
 FROM t GROUP BY topic
 """
+
+REFRESH_FUNNEL_MART_DATES_SQL = f"""
+WITH {STAGED_CTE}, {FUNNEL_CTE},
+valid_parsed AS (
+  SELECT event_id, ingested_at,
+    CAST(CASE WHEN regexp_matches("timestamp", '{_STRICT_TS}')
+      THEN timezone('UTC', TRY_CAST("timestamp" AS TIMESTAMPTZ)) END AS DATE) AS d
+  FROM valid
+),
+touched AS (SELECT DISTINCT event_id FROM valid_parsed WHERE ingested_at >= TIMESTAMPTZ '2025-05-25 00:00:00+00'),
+dates AS (SELECT DISTINCT d FROM valid_parsed WHERE event_id IN (SELECT event_id FROM touched))
+SELECT *, current_timestamp AS built_at FROM funnel
+WHERE event_date IN (SELECT d FROM dates WHERE d IS NOT NULL)
+   OR (event_date IS NULL AND EXISTS (SELECT 1 FROM dates WHERE d IS NULL))
+"""

@@ -176,11 +176,13 @@ def funnel_from_stage_sums(sums: DataFrame) -> DataFrame:
     return funnel_rates(pivoted)
 
 
-def touched_dates(raw: DataFrame, since) -> DataFrame:
-    """Event dates whose daily-mart rows may change after rows ingested at or after ``since``.
+def touched_dates(raw: DataFrame, since, include_unknown: bool = False) -> DataFrame:
+    """Event dates whose mart rows may change after rows ingested at or after ``since``.
 
     An id touched by a new row can move between dates (its winning copy changes),
     so the dates of *every* valid copy of a touched id count, old ones included.
+    ``include_unknown`` keeps a NULL date too (the funnel mart groups rows with an
+    unreadable time under it).
     """
     from adpulse.operators.staging import derive_event_time, is_valid_event
 
@@ -191,36 +193,46 @@ def touched_dates(raw: DataFrame, since) -> DataFrame:
         recent = recent.where(F.col("ingest_date") >= F.to_date(since_ts))
     touched_ids = recent.where(is_valid_event()).select("event_id").distinct()
     valid = raw.where(is_valid_event()).select("event_id", "timestamp")
-    return (
-        valid.join(touched_ids, "event_id", "left_semi")
-        .transform(derive_event_time)
-        .where(F.col("event_date").isNotNull())
-        .select("event_date")
-        .distinct()
-    )
+    dated = valid.join(touched_ids, "event_id", "left_semi").transform(derive_event_time)
+    if not include_unknown:
+        dated = dated.where(F.col("event_date").isNotNull())
+    return dated.select("event_date").distinct()
 
 
-def daily_for_dates(
-    raw: DataFrame, dates: DataFrame, as_of, days: int = 30, target: float = 3.0
-) -> DataFrame:
-    """Daily-mart rows for the given event dates only, equal to a full rebuild's rows there.
+def staged_for_dates(raw: DataFrame, dates: DataFrame) -> DataFrame:
+    """Staged events whose event date is one of ``dates`` (a NULL entry matches NULL dates).
 
-    Only ids with a valid copy dated in ``dates`` can win on those dates, so the
-    global deduplication runs over those ids alone. ``dates`` holds one row per
-    calendar date, a size bounded by the calendar, so it is broadcast.
+    Equal to staging everything and filtering, but only ids with a valid copy on
+    those dates are deduplicated. ``dates`` holds at most one row per calendar
+    date (plus NULL), a size bounded by the calendar, so it is broadcast.
     """
     from adpulse.operators.staging import derive_event_time, is_valid_event, stage_events
 
-    dates = F.broadcast(dates.select("event_date").distinct())
+    dates = F.broadcast(dates.select(F.col("event_date").alias("_d")).distinct())
     valid = raw.where(is_valid_event())
     ids = (
         valid.select("event_id", "timestamp")
         .transform(derive_event_time)
-        .join(dates, "event_date", "left_semi")
+        .join(dates, F.col("event_date").eqNullSafe(F.col("_d")), "left_semi")
         .select("event_id")
         .distinct()
     )
     staged = stage_events(valid.join(ids, "event_id", "left_semi"))
-    return campaign_performance_daily(
-        staged.join(dates, "event_date", "left_semi"), as_of, days, target
-    )
+    return staged.join(dates, F.col("event_date").eqNullSafe(F.col("_d")), "left_semi")
+
+
+def funnel_for_dates(raw: DataFrame, dates: DataFrame) -> DataFrame:
+    """Funnel-mart rows for the given event dates only, equal to a full rebuild's rows there."""
+    return funnel_analysis(staged_for_dates(raw, dates))
+
+
+def daily_for_dates(
+    raw: DataFrame, dates: DataFrame, as_of, days: int = 30, target: float = 3.0
+) -> DataFrame:
+    """Daily-mart rows for the given event dates only, equal to a full rebuild's rows there.
+
+    Only ids with a valid copy dated in ``dates`` can win on those dates, so the
+    global deduplication runs over those ids alone (``staged_for_dates``).
+    """
+    known = dates.where(F.col("event_date").isNotNull())
+    return campaign_performance_daily(staged_for_dates(raw, known), as_of, days, target)

@@ -165,3 +165,40 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     return summary("campaign_performance_daily", daily_path).unionByName(
         summary("funnel_analysis", funnel_path)
     ).unionByName(checked)
+
+
+def refresh_funnel_mart(
+    spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None
+) -> DataFrame:
+    """Incrementally refresh the funnel mart: replace only the dates touched since ``since``.
+
+    As ``refresh_daily_mart``, with the NULL date (rows whose time is unreadable)
+    treated as one more date when a touched id has such a copy. Returns the
+    refreshed rows as stored.
+    """
+    from adpulse.session import new_run_folder, path_exists
+    from adpulse.sources.warehouse import clear_partitions, materialize_mart
+
+    use_utc(spark)
+    run = new_run_folder(spark, "funnel-refresh")
+    path = f"{warehouse or run}/funnel_analysis"
+    if not path_exists(spark, path):
+        materialize_mart(funnel(spark, base), path)
+    raw = tables.raw_ad_events(spark, base)
+    marts.touched_dates(raw, since, include_unknown=True).write.parquet(f"{run}/touched_dates")
+    dates = spark.read.parquet(f"{run}/touched_dates")
+    marts.funnel_for_dates(raw, dates).write.parquet(f"{run}/refreshed_rows")
+    fresh = spark.read.parquet(f"{run}/refreshed_rows")
+    materialize_mart(fresh, path, dynamic=True)
+    emptied = [
+        r.event_date
+        for r in dates.where(F.col("event_date").isNotNull())
+        .join(fresh.select("event_date").distinct(), "event_date", "left_anti")
+        .collect()
+    ]
+    clear_partitions(spark, path, emptied)
+    stored = spark.read.parquet(path)
+    on_dates = stored.join(
+        F.broadcast(dates.select(F.col("event_date").alias("_d"))), F.col("event_date").eqNullSafe(F.col("_d")), "left_semi"
+    )
+    return on_dates.select(*marts.FUNNEL_COLUMNS, "built_at")

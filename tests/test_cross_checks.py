@@ -63,6 +63,7 @@ PAIRS = {
     "batch_status": (monitoring.batch_status, D.BATCH_STATUS_FROM_PROGRESS_SQL),
     "formatted_report": (reports.formatted_campaign_report, D.FORMATTED_CAMPAIGN_REPORT_SQL),
     "lateness": (monitoring.lateness_profile, D.LATENESS_PROFILE_SQL),
+    "funnel_refresh": (marts.refresh_funnel_mart, D.REFRESH_FUNNEL_MART_DATES_SQL),
 }
 
 

@@ -136,3 +136,16 @@ def test_refresh_clears_a_date_that_lost_all_rows(spark):
     full = jobs.daily_performance(spark, base)
     assert sorted(r.event_date.day for r in stored.collect()) == [21, 22]
     assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+
+
+def test_funnel_refresh_equals_full_rebuild(spark, tables_root):
+    base = f"{tables_root}/odd"
+    root = scratch()
+    refreshed = jobs.refresh_funnel_mart(spark, base, warehouse=root)
+    full = jobs.funnel(spark, base)
+    stored = spark.read.parquet(f"{root}/funnel_analysis").select(*full.columns)
+    assert stored.exceptAll(full).count() == 0 and full.exceptAll(stored).count() == 0
+    dates = marts.touched_dates(tables.raw_ad_events(spark, base), dt.datetime(2025, 5, 25), include_unknown=True)
+    want = full.join(dates.withColumnRenamed("event_date", "_d"), F.col("event_date").eqNullSafe(F.col("_d")), "left_semi")
+    got = refreshed.drop("built_at")
+    assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0

@@ -171,3 +171,39 @@ def test_single_checks_return_violations(spark, history):
     sums = spark.createDataFrame([(100, 4, 1, 2.0, 9.0)], "i long, c long, v long, s double, r double")
     m = with_efficiency_metrics(sums, impressions="i", clicks="c", conversions="v", spend="s", revenue="r").collect()[0]
     assert (m.ctr, m.cvr, m.roas, m.cpm, m.cpc, m.cpa) == (0.04, 0.25, 4.5, 20.0, 0.5, 2.0)
+
+
+def test_staging_matches_brute_force_on_random_histories(spark):
+    from hypothesis import given, settings
+    from hypothesis import strategies as st
+
+    types = st.sampled_from(["impression", "click", "conversion", "Click", " impression", None])
+    platforms = st.sampled_from(["meta", " META ", "", None, "google"])
+    rows = st.lists(
+        st.tuples(st.sampled_from(["a", "b", "c", None]), types, platforms, st.integers(0, 5), st.integers(0, 3)),
+        min_size=1, max_size=40,
+    )
+
+    @settings(max_examples=8, deadline=None)
+    @given(rows)
+    def check(history):
+        # Made-up deliveries; positions are unique, so no two rows tie on the order.
+        raw = raw_rows(spark, [
+            dict(event_id=e, event_type=t, platform=p, timestamp="2025-05-01T00:00:00Z", campaign_id="c1",
+                 ingested_at=ts(f"2025-05-02T00:00:0{s}"), topic=f"t{k}", partition=0, offset=n,
+                 kafka_timestamp=ts("2025-05-02T00:00:00"))
+            for n, (e, t, p, s, k) in enumerate(history)
+        ])
+        got = {r.event_id: r.platform for r in staging.stage_events(raw).collect()}
+        best = {}
+        for n, (e, t, p, s, k) in enumerate(history):
+            if e is None or p is None or t not in ("impression", "click", "conversion"):
+                continue
+            key = (s, f"t{k}", 0, n)
+            if e not in best or key > best[e][0]:
+                best[e] = (key, p)
+        assert got == {e: p.strip().lower() for e, (_, p) in best.items()}
+        kept = staging.stage_events(raw).count()
+        assert kept + staging.quarantine_invalid_events(raw).count() == len(history)
+
+    check()

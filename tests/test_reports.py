@@ -243,3 +243,21 @@ def test_metric_series_hour_grain_and_filters(spark):
     assert [(r.platform, r.total_spend_usd) for r in one] == [("meta", 0.25)]
     with pytest.raises(ValueError):
         reports.metric_series(staged, D(2025, 5, 1), D(2025, 5, 31), grain="month")
+
+
+def test_reports_on_an_empty_mart(spark, daily):
+    empty = daily.limit(0)
+    totals = reports.campaign_totals(empty)
+    assert totals.count() == 0
+    assert reports.sort_campaigns(totals).count() == 0
+    assert reports.top_campaigns(totals).count() == 0
+    assert reports.platform_roas(empty).count() == 0
+    assert reports.spend_by_platform(empty).count() == 0
+    assert reports.roas_trend(empty).count() == 0
+    assert reports.rolling_roas(empty).count() == 0
+    assert reports.recent_campaigns(empty, D(2025, 5, 31)).count() == 0
+    assert reports.format_report(totals).count() == 0
+    budgets = spark.createDataFrame([("c1", 10.0)], "campaign_id string, budget_usd double")
+    assert reports.budget_utilization(empty, budgets, D(2025, 5, 1), D(2025, 5, 31)).count() == 0
+    change = reports.kpi_period_change(empty, D(2025, 5, 31)).collect()[0]
+    assert tuple(change) == (None, None, None)

@@ -863,3 +863,17 @@ SELECT *, current_timestamp AS built_at FROM funnel
 WHERE event_date IN (SELECT d FROM dates WHERE d IS NOT NULL)
    OR (event_date IS NULL AND EXISTS (SELECT 1 FROM dates WHERE d IS NULL))
 """
+
+BUDGET_PACING_SQL = f"""
+WITH u AS ({BUDGET_UTILIZATION_SQL}),
+p AS (
+  SELECT *, CASE WHEN budget_usd > 0
+    THEN {_money('budget_usd')} * (datediff('day', DATE '2025-05-01', event_date) + 1) / 31 END AS expected
+  FROM u
+),
+q AS (SELECT *, {_round_ratio(_money('cumulative_spend'), 'expected', 4)} AS pace FROM p)
+SELECT campaign_id, event_date, cumulative_spend, budget_usd,
+  {_round_ratio('expected', '1', 2)} AS expected_spend, pace,
+  CASE WHEN pace IS NULL THEN NULL WHEN pace > 1.1 THEN 'over' WHEN pace < 0.9 THEN 'under' ELSE 'on track' END AS pacing_status
+FROM q
+"""

@@ -599,3 +599,37 @@ def sum_by(df: DataFrame, keys: list[str], measures: list[str]) -> DataFrame:
         clean = F.coalesce(F.nanvl(as_number, F.lit(None).cast("double")), F.lit(0.0))
         aggs.append(exact_sum(clean).cast("double").alias(m))
     return df.groupBy(*keys).agg(*aggs)
+
+
+def budget_pacing(
+    daily: DataFrame, budgets: DataFrame, start, end, band: float = 0.1
+) -> DataFrame:
+    """Per campaign and date: cumulative spend against a linear pace through the period.
+
+    expected_spend = budget x (days since ``start`` + 1) / (days in the period);
+    pace = cumulative_spend / expected_spend (4 places, NULL without a positive
+    budget); pacing_status is 'over' above 1 + ``band``, 'under' below 1 - ``band``,
+    else 'on track'. Built on ``budget_utilization``'s rows, so no extra shuffle.
+    """
+    period_days = (_as_date_value(end) - _as_date_value(start)).days + 1
+    used = budget_utilization(daily, budgets, start, end)
+    elapsed = F.datediff(F.col("event_date"), _date(start)) + F.lit(1)
+    budget = F.col("budget_usd").try_cast(RATIO_OPERAND)
+    expected = F.when(budget > 0, budget * elapsed / F.lit(period_days))
+    pace = F.round(F.try_divide(F.col("cumulative_spend").try_cast(RATIO_OPERAND), expected.cast(RATIO_OPERAND)), 4)
+    status = (
+        F.when(pace.isNull(), F.lit(None).cast("string"))
+        .when(pace > F.lit(1 + band), F.lit("over"))
+        .when(pace < F.lit(1 - band), F.lit("under"))
+        .otherwise(F.lit("on track"))
+    )
+    return used.select(
+        "campaign_id", "event_date", "cumulative_spend", "budget_usd",
+        F.round(expected, 2).cast("double").alias("expected_spend"),
+        pace.cast("double").alias("pace"),
+        status.alias("pacing_status"),
+    )
+
+
+def _as_date_value(d) -> dt.date:
+    return d if isinstance(d, dt.date) else dt.date.fromisoformat(str(d))

@@ -145,3 +145,10 @@ def ctr_benchmark_flags(spark: SparkSession, base: str, warehouse: str | None =
 def daily_metric_series(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     """The eleven campaign metrics per day and platform over the reporting period."""
     return reports.metric_series(_staged(spark, base, warehouse), S.PERIOD_START, S.PERIOD_END, grain="day")
+
+
+def budget_pacing(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """Cumulative spend per campaign and date against a linear pace of its budget over the period."""
+    return reports.budget_pacing(
+        _daily(spark, base, warehouse), tables.campaigns(spark, base), S.PERIOD_START, S.PERIOD_END
+    )

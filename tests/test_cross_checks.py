@@ -64,6 +64,7 @@ PAIRS = {
     "formatted_report": (reports.formatted_campaign_report, D.FORMATTED_CAMPAIGN_REPORT_SQL),
     "lateness": (monitoring.lateness_profile, D.LATENESS_PROFILE_SQL),
     "funnel_refresh": (marts.refresh_funnel_mart, D.REFRESH_FUNNEL_MART_DATES_SQL),
+    "budget_pacing": (reports.budget_pacing, D.BUDGET_PACING_SQL),
 }
 
 

@@ -261,3 +261,14 @@ def test_reports_on_an_empty_mart(spark, daily):
     assert reports.budget_utilization(empty, budgets, D(2025, 5, 1), D(2025, 5, 31)).count() == 0
     change = reports.kpi_period_change(empty, D(2025, 5, 31)).collect()[0]
     assert tuple(change) == (None, None, None)
+
+
+def test_budget_pacing(spark, daily):
+    budgets = spark.createDataFrame([("c1", 31.0), ("c2", None), ("c4", 0.0)], "campaign_id string, budget_usd double")
+    rows = {(r.campaign_id, r.event_date): r for r in
+            reports.budget_pacing(daily, budgets, D(2025, 5, 1), D(2025, 5, 31)).collect()}
+    c1 = rows[("c1", D(2025, 5, 30))]
+    # 30 of 31 days elapsed: expected 30.00; spent 5.00 so far.
+    assert (c1.expected_spend, c1.pace, c1.pacing_status) == (30.0, round(5 / 30, 4), "under")
+    assert rows[("c2", D(2025, 5, 24))].pacing_status is None
+    assert rows[("c4", D(2025, 5, 31))].pace is None

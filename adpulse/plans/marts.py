@@ -118,7 +118,8 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     The events are deduplicated once and the staged table is written below the
     warehouse root; it is aggregated to per-segment, per-type partial sums (also
     written, cutting lineage), both marts are derived from that small table and
-    written partitioned by event date, and the checks read the staged table. Returns one row per
+    written partitioned by event date, and the checks read the staged table and
+    the streamed hourly table in the warehouse (or its backfill when absent). Returns one row per
     output: the two marts with their row counts, and the data checks with the
     number that failed.
     """
@@ -126,7 +127,7 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
 
     from adpulse.operators import quality
     from adpulse.operators.windows import hourly_campaign_metrics
-    from adpulse.session import new_run_folder
+    from adpulse.session import new_run_folder, path_exists
     from adpulse.sources import warehouse as wh
 
     use_utc(spark)
@@ -146,9 +147,10 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     wh.materialize_mart(marts.daily_from_stage_sums(sums, S.AS_OF, S.LOOKBACK_DAYS, S.ROAS_TARGET), daily_path)
     wh.materialize_mart(marts.funnel_from_stage_sums(sums), funnel_path)
 
-    checks = quality.run_checks(
-        {"raw_ad_events": raw, "hourly_campaign_metrics": hourly_campaign_metrics(raw), "stg_ad_events": staged}
-    )
+    # Check the hourly table the ingest stream landed when there is one; else its backfill.
+    streamed = f"{root}/hourly_campaign_metrics"
+    hourly = spark.read.parquet(streamed) if path_exists(spark, streamed) else hourly_campaign_metrics(raw)
+    checks = quality.run_checks({"raw_ad_events": raw, "hourly_campaign_metrics": hourly, "stg_ad_events": staged})
     checks_path = f"{root}/data_checks"
     checks.withColumn("checked_at", F.current_timestamp()).write.mode("overwrite").parquet(checks_path)
 

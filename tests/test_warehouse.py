@@ -149,3 +149,17 @@ def test_funnel_refresh_equals_full_rebuild(spark, tables_root):
     want = full.join(dates.withColumnRenamed("event_date", "_d"), F.col("event_date").eqNullSafe(F.col("_d")), "left_semi")
     got = refreshed.drop("built_at")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0 and got.count() > 0
+
+
+def test_build_marts_checks_the_streamed_hourly_table(spark, tables_root):
+    base = f"{tables_root}/sf0.001"
+    root = scratch()
+    drain_paths = ingest.IngestPaths(root, f"{scratch()}/ckpt")
+    for q in ingest.run_ingest(spark, tables.table_path(base, "ad_messages"), drain_paths, available_now=True, wait=False):
+        q.awaitTermination()
+    out = {r.table_name: r for r in jobs.build_marts(spark, base, warehouse=root).collect()}
+    assert out["data_checks"].rows == 13
+    stored = spark.read.parquet(f"{root}/data_checks")
+    hourly_nulls = stored.where("table_name = 'hourly_campaign_metrics' AND column_name = 'campaign_id'").collect()[0]
+    streamed = spark.read.parquet(f"{root}/hourly_campaign_metrics").where("campaign_id IS NULL").count()
+    assert hourly_nulls.failures == streamed

@@ -32,7 +32,7 @@ THRESHOLDS = (
     Threshold("n_words", 10, None),
     Threshold("repeat_word_ratio", None, 0.2),
     Threshold("mean_word_chars", 2, 14),
-    Threshold("symbol_ratio", None, 0.1),
+    Threshold("symbol_ratio", None, 0.2),
     Threshold("stop_word_ratio", 0.02, None),
     Threshold("dup_line_ratio", None, 0.3),
 )

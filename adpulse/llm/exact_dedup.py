@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import SPACE, text_of
+from adpulse.llm.common import SPACE, stored, text_of
 
 
 def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -18,8 +18,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     The first grouping has the hash and the text itself as keys: the hash deals rows
     out and finds candidates, the text key makes Spark compare their bytes, so a
     collision stays two groups. Copies within a task merge before the shuffle. What
-    follows moves digests and ids only; the join back to a hot group's members can be
-    split because nothing groups its result again.
+    follows moves digests and ids only. The groups are stored before their members are joined
+    to them: Spark can then split a hot group's members over tasks, which it can't while
+    the join shares its shuffle with the grouping.
 
     NULL text counts as empty, and all empty texts are copies. A NULL id loses to any
     other id. Rows that repeat an id count in ``group_size``; all of them are marked
@@ -44,7 +45,7 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     )
     return (
         rows.select("id", "hash", "sha")
-        .join(groups, ["hash", "sha"])
+        .join(stored(docs.sparkSession, groups, "copy-groups"), ["hash", "sha"])
         .select(
             F.col("id").alias(id_col),
             "keep_id",

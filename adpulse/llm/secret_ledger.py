@@ -140,6 +140,7 @@ def scan_versions(
         .select("blob", F.transform("findings", lambda s: F.struct(s["kind"].alias("kind"), s["start"].alias("start"), s["end"].alias("end"))).alias("findings"))
     )
     none = F.array().cast("array<struct<kind:string,start:int,end:int>>")
+    findings = stored(spark, findings, "blob-findings")  # a frequent blob's paths can then be split over tasks
     return paths.join(findings, "blob", "left").select(
         *[F.col(n).alias(c) for n, c in zip(names, key_cols)], "blob", F.coalesce("findings", none).alias("findings")
     )

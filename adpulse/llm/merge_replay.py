@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, StructField, StructType
 
 from adpulse.llm.common import text_of
-from adpulse.llm.vocabulary import read_definition
+from adpulse.llm.vocabulary import pick, read_definition
 
 #: The split pattern published with the rank files; each match is encoded by itself.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -133,13 +133,8 @@ def encode_block(table: MergeTable, texts: list[str], pattern: regex.Pattern) ->
     if not number:
         return [np.empty(0, "<u4") for _ in texts]
     tokens, bounds = table.encode_words([w.encode() for w in number])
-    tokens, sizes, out = tokens.astype("<u4"), np.diff(bounds), []
-    for line in lines:
-        length = sizes[line]
-        ends = np.cumsum(length)
-        total = int(ends[-1]) if len(ends) else 0
-        out.append(tokens[np.repeat(bounds[:-1][line] - (ends - length), length) + np.arange(total)])
-    return out
+    tokens, starts, sizes = tokens.astype("<u4"), bounds[:-1], np.diff(bounds)
+    return [pick(tokens, starts[line], sizes[line]) for line in lines]
 
 
 def encode_documents(

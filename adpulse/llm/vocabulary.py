@@ -3,36 +3,83 @@
 from __future__ import annotations
 
 import os
+import re
+from collections import defaultdict
 from functools import lru_cache
-from typing import TYPE_CHECKING
+from itertools import count, islice
 
 import numpy as np
 
 from adpulse.llm.common import by_size
 
-if TYPE_CHECKING:
-    from tokenizers import Tokenizer
+#: A space before anything but white space: tokenizers of this kind never join what it parts.
+BEFORE_WORD = re.compile(r" (?=\S)")
+LOOSE_SPACE = re.compile(r" (?:\s|$)")
+#: Distinct words that a worker remembers, at some 200 bytes each.
+REMEMBERED = 1_500_000
 
 
-@lru_cache(maxsize=4)
-def tokenizer(definition: str) -> Tokenizer:
-    """The tokenizer of a JSON definition; special tokens' strings in a text are ordinary text."""
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
-    from tokenizers import Tokenizer
+def pick(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The runs of ``items`` with these starts and sizes, end to end."""
+    ends = np.cumsum(sizes)
+    return items[np.repeat(starts - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
 
-    made = Tokenizer.from_str(definition)
-    made.encode_special_tokens = True
-    return made
+
+class WordEncoder:
+    """Encodes texts word by word, so that a word seen before costs a lookup.
+
+    For tokenizers that split a text before each space and word (byte-level and word-end
+    BPE), the words' ids are the text's. Special tokens' strings in a text are ordinary text.
+    """
+
+    def __init__(self, definition: str) -> None:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark already runs a worker per core
+        from tokenizers import Tokenizer
+
+        self.tokenizer = Tokenizer.from_str(definition)
+        self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str, int] = defaultdict(count().__next__)
+        self.ids, self.starts, self.sizes = np.empty(0, "<u4"), np.empty(0, np.int64), np.empty(0, np.int64)
+
+    def _plain(self, texts: list[str]) -> list[list[int]]:
+        return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self) -> None:
+        for words in iter(lambda: list(islice(self.number, len(self.starts), len(self.starts) + 50_000)), []):
+            found = self._plain([f" {w}" for w in words])
+            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
+            self.sizes = np.concatenate([self.sizes, sizes])
+            self.ids = np.concatenate([self.ids, *(np.array(i, "<u4") for i in found)])
+
+    def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
+        """Each whole text as unsigned 32-bit ids with ``end_id`` appended."""
+        out = []
+        for part in by_size(texts):
+            heads, lines = [], []
+            for text in texts[part]:
+                head, *words = BEFORE_WORD.split(text) if LOOSE_SPACE.search(text) else text.split(" ")
+                heads.append(head)
+                lines.append(np.fromiter(map(self.number.__getitem__, words), np.int64, len(words)))
+            self._learn()
+            for head, line in zip(self._plain(heads), lines):
+                body = pick(self.ids, self.starts[line], self.sizes[line])
+                out.append(np.concatenate([np.array(head, "<u4"), body, np.array([end_id], "<u4")]))
+            if len(self.number) > REMEMBERED:
+                self.forget()
+        return out
+
+
+@lru_cache(maxsize=2)
+def word_encoder(definition: str) -> WordEncoder:
+    return WordEncoder(definition)
 
 
 def encode(definition: str, texts: list[str], end_id: int) -> list[np.ndarray]:
-    """Each whole text as unsigned 32-bit ids with ``end_id`` appended."""
-    of = tokenizer(definition)
-    out = []
-    for part in by_size(texts):
-        for found in of.encode_batch_fast(texts[part], add_special_tokens=False):
-            out.append(np.array([*found.ids, end_id], dtype="<u4"))
-    return out
+    return word_encoder(definition).encode(texts, end_id)
 
 
 def read_definition(path: str) -> str:

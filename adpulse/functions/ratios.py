@@ -37,8 +37,13 @@ def money(c) -> Column:
 
 
 def micros(c) -> Column:
-    """A money value as integer millionths (nearest); NaN and infinities become NULL."""
-    return F.rint(_col(c).cast("double") * F.lit(1_000_000.0)).try_cast("bigint")
+    """A money value as integer millionths (nearest); NaN and infinities become NULL.
+
+    Raises for an amount beyond 9.2e12, which a sum of such integers could not hold.
+    """
+    value = F.rint(_col(c).cast("double") * F.lit(1_000_000.0))
+    unknown = value.isNull() | F.isnan(value) | (F.abs(value) == float("inf"))
+    return F.when(F.abs(value) < 9.2e18, value.cast("bigint")).when(~unknown, F.raise_error(F.lit("money value beyond 9.2e12")))
 
 
 def from_micros(total: Column) -> Column:
@@ -76,11 +81,9 @@ def safe_ratio(n, d, default: float = 0.0) -> Column:
 
 
 def ratio_if_positive(n, d) -> Column:
-    """``n / d`` when ``d > 0``; 0 for a zero, negative or NULL ``d``; NULL when ``n`` is NULL."""
+    """``n / d`` when ``d > 0`` (NULL for a NULL ``n``), else 0: a zero, negative or NULL ``d`` gives 0."""
     n, d = _col(n), _col(d)
-    return F.when(d > 0, n.cast("double") / d.cast("double")).otherwise(
-        F.when(n.isNull(), F.lit(None).cast("double")).otherwise(F.lit(0.0))
-    )
+    return F.when(d > 0, n.cast("double") / d.cast("double")).otherwise(F.lit(0.0))
 
 
 def ratio_if_positive_or_zero(n, d) -> Column:

@@ -171,9 +171,9 @@ SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end,
   platform, campaign_id, campaign_name, country, device,
   i AS total_impressions, c AS total_clicks, v AS total_conversions,
   s AS total_spend_usd, r AS total_revenue_usd, avg_cpm, avg_cpc,
-  CASE WHEN s > 0 THEN r / s WHEN r IS NULL THEN NULL ELSE 0.0 END AS roas,
-  CASE WHEN i > 0 THEN c / i WHEN c IS NULL THEN NULL ELSE 0.0 END AS ctr,
-  CASE WHEN c > 0 THEN v / c WHEN v IS NULL THEN NULL ELSE 0.0 END AS cvr,
+  CASE WHEN s > 0 THEN r / s ELSE 0.0 END AS roas,
+  CASE WHEN i > 0 THEN c / i ELSE 0.0 END AS ctr,
+  CASE WHEN c > 0 THEN v / c ELSE 0.0 END AS cvr,
   n AS event_count
 FROM sums
 """
@@ -711,9 +711,9 @@ SELECT ws AS window_start, ws + INTERVAL 1 HOUR AS window_end,
   platform, campaign_id, campaign_name, country, device,
   i AS total_impressions, c AS total_clicks, v AS total_conversions,
   s AS total_spend_usd, r AS total_revenue_usd, avg_cpm, avg_cpc,
-  CASE WHEN s > 0 THEN r / s WHEN r IS NULL THEN NULL ELSE 0.0 END AS roas,
-  CASE WHEN i > 0 THEN c / i WHEN c IS NULL THEN NULL ELSE 0.0 END AS ctr,
-  CASE WHEN c > 0 THEN v / c WHEN v IS NULL THEN NULL ELSE 0.0 END AS cvr,
+  CASE WHEN s > 0 THEN r / s ELSE 0.0 END AS roas,
+  CASE WHEN i > 0 THEN c / i ELSE 0.0 END AS ctr,
+  CASE WHEN c > 0 THEN v / c ELSE 0.0 END AS cvr,
   n AS event_count
 FROM sums
 WHERE ws + INTERVAL 1 HOUR <= (SELECT max(ts_utc) FROM {source}) - INTERVAL {delay_minutes} MINUTE
@@ -757,7 +757,7 @@ CAMPAIGN_RENAMES_SQL = """
 WITH names AS (
   SELECT campaign_id, campaign_name, CAST(count(*) AS BIGINT) AS "rows",
     min(event_ts) AS first_seen, max(event_ts) AS last_seen
-  FROM raw_ad_events WHERE campaign_id IS NOT NULL GROUP BY ALL
+  FROM raw_ad_events WHERE campaign_id IS NOT NULL AND campaign_name IS NOT NULL GROUP BY ALL
 ),
 counted AS (SELECT *, CAST(count(*) OVER (PARTITION BY campaign_id) AS BIGINT) AS names FROM names)
 SELECT campaign_id, campaign_name, names, "rows", first_seen, last_seen FROM counted WHERE names > 1

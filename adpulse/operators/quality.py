@@ -146,19 +146,27 @@ def null_required_fields(raw: DataFrame, required: list[str] = REQUIRED_RAW_FIEL
 def duplicate_event_ids(raw: DataFrame) -> DataFrame:
     """Event ids held by more than one raw row, with copy counts and ingest span.
 
-    The aggregate is partial before the shuffle, so a heavily repeated id costs
-    one partial row per map task. Distinct positions use exact counting.
+    Rows are grouped by id and broker position, then by id and topic, then by id: each
+    step counts what the one before made distinct, and all are partial before their shuffle.
     """
+    span = [F.min("first_ingested_at").alias("first_ingested_at"), F.max("last_ingested_at").alias("last_ingested_at")]
     return (
         raw.where(F.col("event_id").isNotNull())
-        .groupBy("event_id")
+        .groupBy("event_id", "topic", "partition", "offset")
         .agg(
             F.count(F.lit(1)).alias("n_rows"),
-            F.count_distinct("topic").alias("n_topics"),
-            F.count_distinct("topic", "partition", "offset").alias("n_positions"),
             F.min("ingested_at").alias("first_ingested_at"),
             F.max("ingested_at").alias("last_ingested_at"),
         )
+        .groupBy("event_id", "topic")
+        .agg(F.sum("n_rows").alias("n_rows"), F.count(F.lit(1)).alias("n_positions"), *span)
+        .groupBy("event_id")
+        .agg(
+            F.sum("n_rows").alias("n_rows"),
+            F.count("topic").alias("n_topics"),
+            F.sum("n_positions").alias("n_positions"),
+            *span,
+        )
         .where(F.col("n_rows") > 1)
     )
 
@@ -244,7 +252,7 @@ def measure_sums_by_type(raw: DataFrame) -> DataFrame:
 
 
 def campaign_renames(raw: DataFrame) -> DataFrame:
-    """Campaign ids that carry more than one name in the landed events.
+    """Campaign ids that carry more than one name in the landed events; a missing name is none.
 
     One row per such id and name: rows carrying it and the first and last event
     time it was seen. Names are copied onto events at send time, so a rename
@@ -254,7 +262,7 @@ def campaign_renames(raw: DataFrame) -> DataFrame:
     from pyspark.sql import Window
 
     names = (
-        raw.where(F.col("campaign_id").isNotNull())
+        raw.where(F.col("campaign_id").isNotNull() & F.col("campaign_name").isNotNull())
         .groupBy("campaign_id", "campaign_name")
         .agg(
             F.count(F.lit(1)).alias("rows"),

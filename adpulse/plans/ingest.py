@@ -12,13 +12,14 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from adpulse import schemas
 from adpulse.operators import routing, windows
 from adpulse.session import new_run_folder, use_utc
 from adpulse.sources import tables
 from adpulse.sources.messages import decode_messages, read_message_stream
-from adpulse.sources.warehouse import create_tables
+from adpulse.sources.warehouse import create_tables, read_mart
 from adpulse.streaming import ingest as streams
 
 
@@ -57,8 +58,10 @@ def _replay(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _paths(spark: SparkSession, label: str) -> streams.IngestPaths:
+    streams.use_rocksdb_state(spark)
     run = new_run_folder(spark, label)
-    return streams.IngestPaths(warehouse=f"{run}/warehouse", checkpoints=f"{run}/checkpoints")
+    database = f"replay_{run.rpartition('-')[2]}"  # each run has a warehouse of its own
+    return streams.IngestPaths(f"{run}/warehouse", f"{run}/checkpoints", database)
 
 
 def _drain(query) -> None:
@@ -71,15 +74,15 @@ def raw_stream_replay(spark: SparkSession, base: str) -> DataFrame:
     """Land every message through the raw ingest stream; return the landed table."""
     use_utc(spark)
     paths = _paths(spark, "raw-ingest")
-    create_tables(spark, paths.warehouse)
+    create_tables(spark, paths.warehouse, paths.database)
     _drain(
         streams.write_raw_stream(
             _replay(spark, base), paths.table("raw_ad_events"), paths.checkpoint("raw_ad_events"),
             available_now=True,
         )
     )
-    landed = spark.read.parquet(paths.table("raw_ad_events"))
-    return landed.select(*schemas.DECODED_COLUMNS, "ingest_date")
+    schema = StructType([*schemas.RAW_SCHEMA.fields, StructField("ingest_date", DateType())])
+    return read_mart(spark, paths.table("raw_ad_events"), schema).select(*schemas.DECODED_COLUMNS, "ingest_date")
 
 
 def hourly_stream_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -93,7 +96,7 @@ def hourly_stream_replay(spark: SparkSession, base: str) -> DataFrame:
             available_now=True,
         )
     )
-    return spark.read.parquet(paths.table("hourly_campaign_metrics")).select(*windows.HOURLY_COLUMNS)
+    return read_mart(spark, paths.table("hourly_campaign_metrics"), schemas.HOURLY_METRICS).select(*windows.HOURLY_COLUMNS)
 
 
 def funnel_stream_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -107,7 +110,7 @@ def funnel_stream_replay(spark: SparkSession, base: str) -> DataFrame:
             available_now=True,
         )
     )
-    return spark.read.parquet(paths.table("funnel_stage_counts")).select(*windows.STAGE_COUNT_COLUMNS)
+    return read_mart(spark, paths.table("funnel_stage_counts"), schemas.STAGE_COUNTS).select(*windows.STAGE_COUNT_COLUMNS)
 
 
 def hourly_dedup_stream_replay(spark: SparkSession, base: str) -> DataFrame:
@@ -121,11 +124,14 @@ def hourly_dedup_stream_replay(spark: SparkSession, base: str) -> DataFrame:
             available_now=True,
         )
     )
-    return spark.read.parquet(paths.table("hourly_metrics_dedup")).select(*windows.HOURLY_COLUMNS)
+    return read_mart(spark, paths.table("hourly_metrics_dedup"), schemas.HOURLY_METRICS).select(*windows.HOURLY_COLUMNS)
 
 
 def ingest_fanout_replay(spark: SparkSession, base: str) -> DataFrame:
-    """Run the three ingest queries from one source until they drain; report landed rows."""
+    """Run the three ingest queries from one source until all have drained it; report landed rows.
+
+    A live ingest (``run_ingest`` with ``wait``) returns when any of them stops.
+    """
     use_utc(spark)
     paths = _paths(spark, "ingest")
     queries = streams.run_ingest(
@@ -134,9 +140,25 @@ def ingest_fanout_replay(spark: SparkSession, base: str) -> DataFrame:
     for q in queries:
         _drain(q)
     parts = [
-        spark.read.parquet(paths.table(name)).select(
-            F.lit(name).alias("table_name"), F.lit(q.id).alias("query_id")
-        ).groupBy("table_name", "query_id").agg(F.count(F.lit(1)).alias("rows"))
+        read_mart(spark, paths.table(name), "platform string").agg(
+            F.lit(name).alias("table_name"), F.lit(q.id).alias("query_id"), F.count(F.lit(1)).alias("rows")
+        )
         for name, q in zip(["raw_ad_events", "hourly_campaign_metrics", "funnel_stage_counts"], queries)
     ]
     return reduce(DataFrame.unionByName, parts)
+
+
+def ingest_to_marts(spark: SparkSession, base: str, paths: streams.IngestPaths | None = None) -> DataFrame:
+    """From broker messages to the marts: land them, then run the nightly build on the landed table.
+
+    Returns the daily mart, read by name. With the ``paths`` of an earlier run only new
+    messages are landed before the marts are rebuilt.
+    """
+    from adpulse.plans.marts import build_marts
+
+    use_utc(spark)
+    paths = paths or _paths(spark, "ingest-to-marts")
+    for query in streams.run_ingest(spark, tables.table_path(base, "ad_messages"), paths, available_now=True, wait=False):
+        _drain(query)
+    build_marts(spark, paths.warehouse, paths.warehouse, database=paths.database)
+    return spark.table(f"{paths.database}_marts.campaign_performance_daily")

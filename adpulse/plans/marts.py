@@ -8,6 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse import schemas
 from adpulse.operators import marts, staging
 from adpulse.plans import settings as S
 from adpulse.session import use_utc
@@ -39,14 +40,16 @@ def daily_performance(
     return marts.campaign_performance_daily(staged_events(spark, base), as_of, days, target)
 
 
-def daily_performance_built(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+def daily_performance_built(
+    spark: SparkSession, base: str, warehouse: str | None = None,
+    as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET,
+) -> DataFrame:
     """Rebuild the daily mart (partitioned by event date, stamped) and read it back."""
     from adpulse.session import new_run_folder
     from adpulse.sources.warehouse import materialize_mart
 
     path = f"{warehouse or new_run_folder(spark, 'daily-mart')}/campaign_performance_daily"
-    materialize_mart(daily_performance(spark, base), path)
-    return spark.read.parquet(path).select(*marts.DAILY_COLUMNS, "built_at")
+    return materialize_mart(daily_performance(spark, base, as_of, days, target), path).select(*marts.DAILY_COLUMNS, "built_at")
 
 
 def funnel(spark: SparkSession, base: str) -> DataFrame:
@@ -60,8 +63,7 @@ def funnel_built(spark: SparkSession, base: str, warehouse: str | None = None) -
     from adpulse.sources.warehouse import materialize_mart
 
     path = f"{warehouse or new_run_folder(spark, 'funnel-mart')}/funnel_analysis"
-    materialize_mart(funnel(spark, base), path)
-    return spark.read.parquet(path).select(*marts.FUNNEL_COLUMNS, "built_at")
+    return materialize_mart(funnel(spark, base), path).select(*marts.FUNNEL_COLUMNS, "built_at")
 
 
 def quarantined_events(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -75,7 +77,8 @@ def quarantined_events(spark: SparkSession, base: str, warehouse: str | None = N
 
 
 def refresh_daily_mart(
-    spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None
+    spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None,
+    as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET,
 ) -> DataFrame:
     """Incrementally refresh the daily mart: replace only the dates touched since ``since``.
 
@@ -86,33 +89,36 @@ def refresh_daily_mart(
     stored.
     """
     from adpulse.session import new_run_folder, path_exists
-    from adpulse.sources.warehouse import clear_partitions, materialize_mart
+    from adpulse.sources.warehouse import clear_partitions, materialize_mart, read_mart
 
     use_utc(spark)
     run = new_run_folder(spark, "daily-refresh")
     path = f"{warehouse or run}/campaign_performance_daily"
     if not path_exists(spark, path):
-        materialize_mart(daily_performance(spark, base), path)
+        materialize_mart(daily_performance(spark, base, as_of, days, target), path)
     raw = tables.raw_ad_events(spark, base)
     # Intermediate tables of this run cut the lineage; they live in the run folder.
     marts.touched_dates(raw, since).write.parquet(f"{run}/touched_dates")
     dates = spark.read.parquet(f"{run}/touched_dates")
-    marts.daily_for_dates(raw, dates, S.AS_OF, S.LOOKBACK_DAYS, S.ROAS_TARGET).write.parquet(f"{run}/refreshed_rows")
+    marts.daily_for_dates(raw, dates, as_of, days, target).write.parquet(f"{run}/refreshed_rows")
     fresh = spark.read.parquet(f"{run}/refreshed_rows")
-    materialize_mart(fresh, path, dynamic=True)
+    stored = materialize_mart(fresh, path, dynamic=True)
     # Touched dates inside the lookback that have no rows now: bounded by the calendar.
     emptied = [
         r.event_date
-        for r in marts.lookback(dates, S.AS_OF, S.LOOKBACK_DAYS)
+        for r in marts.lookback(dates, as_of, days)
         .join(fresh.select("event_date").distinct(), "event_date", "left_anti")
         .collect()
     ]
     clear_partitions(spark, path, emptied)
-    stored = spark.read.parquet(path).join(F.broadcast(dates), "event_date", "left_semi")
+    stored = read_mart(spark, path, stored.schema).join(F.broadcast(dates), "event_date", "left_semi")
     return stored.select(*marts.DAILY_COLUMNS, "built_at")
 
 
-def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+def build_marts(
+    spark: SparkSession, base: str, warehouse: str | None = None,
+    as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET, database: str | None = None,
+) -> DataFrame:
     """Nightly build: stage, rebuild both marts, then run the data checks.
 
     The events are deduplicated once and the staged table is written below the
@@ -121,7 +127,8 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     written partitioned by event date, and the checks read the staged table and
     the streamed hourly table in the warehouse (or its backfill when absent). Returns one row per
     output: the two marts with their row counts, and the data checks with the
-    number that failed.
+    number that failed. With a ``database``, the marts are readable as
+    ``<database>_marts.<name>`` too.
     """
     from pyspark.sql import functions as F
 
@@ -136,26 +143,31 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
     raw = tables.raw_ad_events(spark, base)
     # Deduplicate once: the staged events feed both the partial sums and the checks.
     staged_path = f"{root}/stg_ad_events"
-    staging.stage_events(raw).write.mode("overwrite").parquet(staged_path)
-    staged = wh.publish_view(spark.read.parquet(staged_path), "stg_ad_events")
+    stage = staging.stage_events(raw)
+    stage.write.mode("overwrite").parquet(staged_path)
+    staged = wh.publish_view(wh.read_mart(spark, staged_path, stage.schema), "stg_ad_events")
 
     sums_path = f"{run}/segment_stage_sums"
     marts.segment_stage_sums(staged).write.parquet(sums_path)
     sums = spark.read.parquet(sums_path)
 
     daily_path, funnel_path = f"{root}/campaign_performance_daily", f"{root}/funnel_analysis"
-    wh.materialize_mart(marts.daily_from_stage_sums(sums, S.AS_OF, S.LOOKBACK_DAYS, S.ROAS_TARGET), daily_path)
-    wh.materialize_mart(marts.funnel_from_stage_sums(sums), funnel_path)
+    daily = wh.materialize_mart(marts.daily_from_stage_sums(sums, as_of, days, target), daily_path)
+    funnel_mart = wh.materialize_mart(marts.funnel_from_stage_sums(sums), funnel_path)
+    if database:
+        wh.name_mart(spark, daily, daily_path, "campaign_performance_daily", database)
+        wh.name_mart(spark, funnel_mart, funnel_path, "funnel_analysis", database)
 
     # Check the hourly table the ingest stream landed when there is one; else its backfill.
     streamed = f"{root}/hourly_campaign_metrics"
-    hourly = spark.read.parquet(streamed) if path_exists(spark, streamed) else hourly_campaign_metrics(raw)
+    landed = path_exists(spark, streamed)
+    hourly = wh.read_mart(spark, streamed, schemas.HOURLY_METRICS) if landed else hourly_campaign_metrics(raw)
     checks = quality.run_checks({"raw_ad_events": raw, "hourly_campaign_metrics": hourly, "stg_ad_events": staged})
     checks_path = f"{root}/data_checks"
     checks.withColumn("checked_at", F.current_timestamp()).write.mode("overwrite").parquet(checks_path)
 
-    def summary(name: str, path: str) -> DataFrame:
-        return spark.read.parquet(path).agg(
+    def summary(name: str, stored: DataFrame) -> DataFrame:
+        return stored.agg(
             F.lit(name).alias("table_name"), F.count(F.lit(1)).alias("rows"), F.lit(None).cast("bigint").alias("failed")
         )
 
@@ -164,8 +176,8 @@ def build_marts(spark: SparkSession, base: str, warehouse: str | None = None) ->
         F.count(F.lit(1)).alias("rows"),
         F.count_if(~F.col("passed")).alias("failed"),
     )
-    return summary("campaign_performance_daily", daily_path).unionByName(
-        summary("funnel_analysis", funnel_path)
+    return summary("campaign_performance_daily", daily).unionByName(
+        summary("funnel_analysis", funnel_mart)
     ).unionByName(checked)
 
 
@@ -179,7 +191,7 @@ def refresh_funnel_mart(
     refreshed rows as stored.
     """
     from adpulse.session import new_run_folder, path_exists
-    from adpulse.sources.warehouse import clear_partitions, materialize_mart
+    from adpulse.sources.warehouse import clear_partitions, materialize_mart, read_mart
 
     use_utc(spark)
     run = new_run_folder(spark, "funnel-refresh")
@@ -191,15 +203,15 @@ def refresh_funnel_mart(
     dates = spark.read.parquet(f"{run}/touched_dates")
     marts.funnel_for_dates(raw, dates).write.parquet(f"{run}/refreshed_rows")
     fresh = spark.read.parquet(f"{run}/refreshed_rows")
-    materialize_mart(fresh, path, dynamic=True)
+    stored = materialize_mart(fresh, path, dynamic=True)
     emptied = [
         r.event_date
-        for r in dates.where(F.col("event_date").isNotNull())
-        .join(fresh.select("event_date").distinct(), "event_date", "left_anti")
-        .collect()
+        for r in dates.join(
+            fresh.select(F.col("event_date").alias("_d")).distinct(), F.col("event_date").eqNullSafe(F.col("_d")), "left_anti"
+        ).collect()
     ]
     clear_partitions(spark, path, emptied)
-    stored = spark.read.parquet(path)
+    stored = read_mart(spark, path, stored.schema)
     on_dates = stored.join(
         F.broadcast(dates.select(F.col("event_date").alias("_d"))), F.col("event_date").eqNullSafe(F.col("_d")), "left_semi"
     )

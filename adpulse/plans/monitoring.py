@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import monitoring
+from adpulse.operators import landing, monitoring
 from adpulse.plans import settings as S
 from adpulse.session import use_utc
 from adpulse.sources import tables
@@ -49,3 +49,16 @@ def lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per topic: shares of deliveries later than 10 min, 15 min, 1 h and 1 day, and the largest delay."""
     use_utc(spark)
     return monitoring.lateness_profile(tables.raw_ad_events(spark, base))
+
+
+def missing_offsets(spark: SparkSession, base: str) -> DataFrame:
+    """Runs of broker offsets that never landed, to read them again before the broker expires them."""
+    use_utc(spark)
+    return landing.missing_offsets(tables.read_table(spark, base, "live_ad_events"))
+
+
+def stream_drift(spark: SparkSession, base: str) -> DataFrame:
+    """Per window, what the streamed hourly metrics miss of the events landed from the same messages."""
+    use_utc(spark)
+    live = tables.read_table(spark, base, "live_hourly_metrics")
+    return landing.stream_drift(live, tables.read_table(spark, base, "live_ad_events"))

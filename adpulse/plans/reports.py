@@ -8,20 +8,25 @@ so reports never repeat the deduplication of the whole history.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from adpulse import schemas
 from adpulse.operators import reports
 from adpulse.operators.marts import DAILY_COLUMNS, FUNNEL_COLUMNS
+from adpulse.operators.windows import hourly_campaign_metrics
 from adpulse.plans import settings as S
-from adpulse.plans.ingest import hourly_metrics_backfill
 from adpulse.plans.marts import daily_performance, funnel, staged_events
 from adpulse.session import use_utc
 from adpulse.sources import tables
+from adpulse.sources.warehouse import read_mart
 
 
-def _daily(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
+def _daily(spark: SparkSession, base: str, warehouse: str | None, as_of=S.AS_OF) -> DataFrame:
     if warehouse is None:
-        return daily_performance(spark, base)
+        return daily_performance(spark, base, as_of)
     use_utc(spark)
     return spark.read.parquet(f"{warehouse}/campaign_performance_daily").select(*DAILY_COLUMNS)
 
@@ -33,6 +38,16 @@ def _funnel(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
     return spark.read.parquet(f"{warehouse}/funnel_analysis").select(*FUNNEL_COLUMNS)
 
 
+def _hourly(spark: SparkSession, base: str, warehouse: str | None, since=None) -> DataFrame:
+    """The hourly metrics the stream stored, or a backfill of the windows starting at ``since`` or later."""
+    use_utc(spark)
+    if warehouse is not None:
+        return read_mart(spark, f"{warehouse}/hourly_campaign_metrics", schemas.HOURLY_METRICS)
+    raw = tables.raw_ad_events(spark, base)
+    # A window holds no event from before its start.
+    return hourly_campaign_metrics(raw if since is None else raw.where(F.col("event_ts") >= F.lit(since)))
+
+
 def _staged(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
     if warehouse is None:
         return staged_events(spark, base)
@@ -40,24 +55,32 @@ def _staged(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
     return spark.read.parquet(f"{warehouse}/stg_ad_events")
 
 
-def kpi_summary(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.kpi_summary(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
+def kpi_summary(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
+) -> DataFrame:
+    return reports.kpi_summary(_daily(spark, base, warehouse, as_of), as_of, days)
 
 
-def kpi_period_change(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.kpi_period_change(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
+def kpi_period_change(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
+) -> DataFrame:
+    return reports.kpi_period_change(_daily(spark, base, warehouse, as_of), as_of, days)
 
 
-def kpi_overview(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.kpi_overview(_daily(spark, base, warehouse), S.AS_OF, S.KPI_DAYS)
+def kpi_overview(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
+) -> DataFrame:
+    return reports.kpi_overview(_daily(spark, base, warehouse, as_of), as_of, days)
 
 
 def top_platform(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
     return reports.top_platform(_daily(spark, base, warehouse))
 
 
-def campaign_totals(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.campaign_totals(_daily(spark, base, warehouse), S.ROAS_TARGET)
+def campaign_totals(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, target: float = S.ROAS_TARGET
+) -> DataFrame:
+    return reports.campaign_totals(_daily(spark, base, warehouse, as_of), target)
 
 
 def top_campaigns(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -76,12 +99,16 @@ def campaigns_matching_meta(spark: SparkSession, base: str, warehouse: str | Non
     return reports.search_campaigns(campaign_totals(spark, base, warehouse), "META")
 
 
-def recent_campaigns(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.recent_campaigns(_daily(spark, base, warehouse), S.AS_OF, S.LOOKBACK_DAYS, 5000)
+def recent_campaigns(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS
+) -> DataFrame:
+    return reports.recent_campaigns(_daily(spark, base, warehouse, as_of), as_of, days, 5000)
 
 
-def recent_hourly(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.recent_hourly(hourly_metrics_backfill(spark, base), S.REPORT_NOW, S.RECENT_HOURS, 1000)
+def recent_hourly(
+    spark: SparkSession, base: str, warehouse: str | None = None, now=S.REPORT_NOW, hours: int = S.RECENT_HOURS
+) -> DataFrame:
+    return reports.recent_hourly(_hourly(spark, base, warehouse, now - dt.timedelta(hours=hours)), now, hours, 1000)
 
 
 def funnel_preview(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -101,7 +128,7 @@ def roas_trend(spark: SparkSession, base: str, warehouse: str | None = None) ->
 
 
 def hourly_spend_series(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
-    return reports.hourly_spend_series(hourly_metrics_backfill(spark, base))
+    return reports.hourly_spend_series(_hourly(spark, base, warehouse))
 
 
 def funnel_totals(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:

@@ -128,6 +128,14 @@ FUNNEL_KEYS = ["event_date", "platform", "campaign_id", "campaign_name"]
 HOURLY_KEYS = ["platform", "campaign_id", "campaign_name", "country", "device"]
 STAGE_COUNT_KEYS = ["campaign_id", "platform", "event_type"]
 
+# The windowed aggregates as the streams write them, and the marts as the nightly build does.
+HOURLY_METRICS = """
+    window_start timestamp, window_end timestamp, platform string, campaign_id string, campaign_name string,
+    country string, device string, total_impressions bigint, total_clicks bigint, total_conversions bigint,
+    total_spend_usd double, total_revenue_usd double, avg_cpm double, avg_cpc double, roas double, ctr double,
+    cvr double, event_count bigint"""
+STAGE_COUNTS = "window_start timestamp, campaign_id string, platform string, event_type string, event_count bigint"
+
 # Producer vocabularies that the data checks accept.
 EVENT_TYPES = ["impression", "click", "conversion"]
 PLATFORMS = ["meta", "google", "tiktok", "snapchat", "pinterest"]

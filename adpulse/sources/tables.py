@@ -11,10 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adpulse import schemas
+from adpulse.session import path_exists
 
 _DECLARED = {
     "raw_ad_events": schemas.RAW_SCHEMA,
     "ad_messages": schemas.ENVELOPE_SCHEMA,
+    "live_ad_events": schemas.RAW_SCHEMA,
+    "live_hourly_metrics": schemas.HOURLY_METRICS,
     "campaigns": schemas.CAMPAIGNS_SCHEMA,
     "query_progress": schemas.PROGRESS_LOG_SCHEMA,
     "stream_status": schemas.STATUS_SCHEMA,
@@ -26,12 +29,13 @@ def table_path(base: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, base: str, name: str) -> DataFrame:
-    """Scan a landed table by name below ``base``."""
+    """Scan a landed table by name below ``base``: ``<name>.parquet``, or the folder ``<name>`` an ingest writes."""
     reader = spark.read
     schema = _DECLARED.get(name)
     if schema is not None:
         reader = reader.schema(schema)
-    return reader.parquet(table_path(base, name))
+    path = table_path(base, name)
+    return reader.parquet(path if path_exists(spark, path) else path.removesuffix(".parquet"))
 
 
 def raw_ad_events(spark: SparkSession, base: str) -> DataFrame:

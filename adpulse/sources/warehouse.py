@@ -12,6 +12,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from adpulse import schemas
 
@@ -20,30 +21,38 @@ def table_location(warehouse: str, name: str) -> str:
     return f"{warehouse.rstrip('/')}/{name}"
 
 
-def create_tables(spark: SparkSession, warehouse: str) -> None:
-    """Idempotently create the raw and aggregate namespaces and the three landed tables."""
-    spark.sql("CREATE DATABASE IF NOT EXISTS ad_spend_raw")
-    spark.sql("CREATE DATABASE IF NOT EXISTS ad_spend_marts")
-    raw_cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.RAW_SCHEMA.fields)
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS ad_spend_raw.raw_ad_events ({raw_cols}, `ingest_date` date) "
-        f"USING parquet PARTITIONED BY (ingest_date) LOCATION '{table_location(warehouse, 'raw_ad_events')}'"
-    )
-    spark.sql(
-        "CREATE TABLE IF NOT EXISTS ad_spend_raw.hourly_campaign_metrics ("
-        "window_start timestamp, window_end timestamp, platform string, campaign_id string, "
-        "campaign_name string, country string, device string, total_impressions bigint, "
-        "total_clicks bigint, total_conversions bigint, total_spend_usd double, "
-        "total_revenue_usd double, avg_cpm double, avg_cpc double, roas double, ctr double, "
-        "cvr double, event_count bigint, window_date date) USING parquet PARTITIONED BY (window_date) "
-        f"LOCATION '{table_location(warehouse, 'hourly_campaign_metrics')}'"
-    )
-    spark.sql(
-        "CREATE TABLE IF NOT EXISTS ad_spend_raw.funnel_stage_counts ("
-        "window_start timestamp, campaign_id string, platform string, event_type string, "
-        "event_count bigint, window_date date) USING parquet PARTITIONED BY (window_date) "
-        f"LOCATION '{table_location(warehouse, 'funnel_stage_counts')}'"
-    )
+def _table(spark: SparkSession, name: str, columns: str, partition_by: str, location: str) -> None:
+    """Name a Parquet folder in the catalog; an existing name must already mean that folder."""
+    if spark.catalog.tableExists(name):
+        known = spark.sql(f"DESCRIBE TABLE EXTENDED {name}").where("col_name = 'Location'").first()["data_type"]
+        if known.removeprefix("file:").rstrip("/") != location.removeprefix("file:").replace("//", "/").rstrip("/"):
+            raise ValueError(f"{name} is the table at {known}; name another database for {location}")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet PARTITIONED BY ({partition_by}) LOCATION '{location}'")
+
+
+def create_tables(spark: SparkSession, warehouse: str, database: str = "ad_spend") -> None:
+    """Idempotently create ``<database>_raw`` with the three landed tables, and ``<database>_marts``.
+
+    Two warehouses in one catalog need two databases.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}_raw")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}_marts")
+    raw = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schemas.RAW_SCHEMA.fields)
+    for name, columns, day in (
+        ("raw_ad_events", raw, "ingest_date"),
+        ("hourly_campaign_metrics", schemas.HOURLY_METRICS, "window_date"),
+        ("funnel_stage_counts", schemas.STAGE_COUNTS, "window_date"),
+    ):
+        _table(spark, f"{database}_raw.{name}", f"{columns}, {day} date", day, table_location(warehouse, name))
+
+
+def name_mart(spark: SparkSession, mart: DataFrame, path: str, name: str, database: str = "ad_spend") -> None:
+    """Make a stored mart readable as ``<database>_marts.<name>``."""
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}_marts")
+    columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in mart.schema.fields)
+    _table(spark, f"{database}_marts.{name}", columns, "event_date", path)
+    spark.catalog.recoverPartitions(f"{database}_marts.{name}")
+    spark.catalog.refreshTable(f"{database}_marts.{name}")
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
@@ -58,22 +67,23 @@ def materialize_mart(
     partition_by: str = "event_date",
     cluster_by: tuple[str, ...] = ("platform", "campaign_id"),
     dynamic: bool = False,
-) -> None:
-    """Write a mart stamped with its build time, one folder per date.
+) -> DataFrame:
+    """Write a mart stamped with its build time, one folder per date; returns it as stored.
 
     ``dynamic=False`` rebuilds the whole mart; ``dynamic=True`` replaces only the
     date partitions present in ``df`` and leaves the others as they are.
     """
     stamped = df if "built_at" in df.columns else df.withColumn("built_at", F.current_timestamp())
-    # Hash on date and clustering keys: a busy date spreads over several writers,
-    # and each file holds whole campaigns in sorted order.
-    ordered = stamped.repartition(partition_by, *cluster_by).sortWithinPartitions(partition_by, *cluster_by)
+    # Each date goes to one writer, or to several of even size if it is large, so the number
+    # of files follows the data.
+    ordered = stamped.hint("rebalance", partition_by).sortWithinPartitions(partition_by, *cluster_by)
     (
         ordered.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic" if dynamic else "static")
         .partitionBy(partition_by)
         .parquet(path)
     )
+    return read_mart(df.sparkSession, path, stamped.schema)
 
 
 def clear_partitions(spark: SparkSession, path: str, values: list, partition_by: str = "event_date") -> None:
@@ -94,18 +104,12 @@ def clear_partitions(spark: SparkSession, path: str, values: list, partition_by:
     spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{path}'")
     try:
         for value in values:
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_by}` = DATE '{value}') SELECT {empty} WHERE false"
-            )
+            part = "NULL" if value is None else f"DATE '{value}'"
+            spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`{partition_by}` = {part}) SELECT {empty} WHERE false")
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
-def read_mart(spark: SparkSession, path: str) -> DataFrame:
-    """Scan a materialized mart (partition filters on ``event_date`` prune folders)."""
-    return spark.read.parquet(path)
-
-
-def read_table(spark: SparkSession, warehouse: str, name: str) -> DataFrame:
-    """Scan a warehouse table by name; stream-written tables honour their commit log."""
-    return spark.read.parquet(table_location(warehouse, name))
+def read_mart(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
+    """Scan a stored table; with its declared schema, one without rows yet reads as empty."""
+    return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -55,6 +55,7 @@ class ProgressLogListener(StreamingQueryListener):
     def onQueryTerminated(self, event) -> None:
         qid = str(event.id)
         self._add((self._now(), "terminated", qid, str(event.runId), self._names.get(qid, qid), None, None, event.exception))
+        self.flush()  # a stopped query may be the last to say anything
 
     def buffered_kinds(self) -> set[str]:
         """Kinds of the records waiting to be flushed ('started', 'progress', 'terminated')."""
@@ -62,8 +63,14 @@ class ProgressLogListener(StreamingQueryListener):
             return {r[1] for r in self._rows}
 
     def flush(self) -> None:
-        """Append buffered records to the log (safe to call at any time)."""
+        """Append buffered records to the log; if the write fails, they wait for the next flush."""
         with self._lock:
             rows, self._rows = self._rows, []
-        if rows:
+        if not rows:
+            return
+        try:
             self._spark.createDataFrame(rows, PROGRESS_LOG_SCHEMA).write.mode("append").parquet(self._path)
+        except Exception:
+            with self._lock:
+                self._rows = rows + self._rows
+            raise

@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+import uuid
 
 import pytest
 from pyspark.sql import SparkSession
@@ -31,6 +32,11 @@ def spark():
     yield session
 
 
+def new_database() -> str:
+    """A database name for one test's warehouse."""
+    return f"test_{uuid.uuid4().hex[:12]}"
+
+
 def ts(text: str) -> dt.datetime:
     return dt.datetime.fromisoformat(text).replace(tzinfo=dt.timezone.utc)
 

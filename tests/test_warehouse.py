@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from conftest import new_database
 from pyspark.sql import functions as F
 
 from adpulse.functions import timeparse
@@ -22,11 +24,14 @@ def scratch() -> str:
 
 def test_create_tables_is_idempotent(spark):
     root = scratch()
-    warehouse.create_tables(spark, root)
-    warehouse.create_tables(spark, root)
-    names = {r.tableName for r in spark.sql("SHOW TABLES IN ad_spend_raw").collect()}
+    database = new_database()
+    warehouse.create_tables(spark, root, database)
+    warehouse.create_tables(spark, root, database)
+    with pytest.raises(ValueError, match="another database"):
+        warehouse.create_tables(spark, scratch(), database)
+    names = {r.tableName for r in spark.sql(f"SHOW TABLES IN {database}_raw").collect()}
     assert {"raw_ad_events", "hourly_campaign_metrics", "funnel_stage_counts"} <= names
-    cols = spark.table("ad_spend_raw.raw_ad_events").columns
+    cols = spark.table(f"{database}_raw.raw_ad_events").columns
     assert cols[-1] == "ingest_date" and "event_ts" in cols and "kafka_timestamp" in cols
 
 
@@ -154,7 +159,7 @@ def test_funnel_refresh_equals_full_rebuild(spark, tables_root):
 def test_build_marts_checks_the_streamed_hourly_table(spark, tables_root):
     base = f"{tables_root}/sf0.001"
     root = scratch()
-    drain_paths = ingest.IngestPaths(root, f"{scratch()}/ckpt")
+    drain_paths = ingest.IngestPaths(root, f"{scratch()}/ckpt", new_database())
     for q in ingest.run_ingest(spark, tables.table_path(base, "ad_messages"), drain_paths, available_now=True, wait=False):
         q.awaitTermination()
     out = {r.table_name: r for r in jobs.build_marts(spark, base, warehouse=root).collect()}

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 #: Bytes of an archive under one lowest range, ranges under one range above, and levels of ranges.
 RANGE_BYTES, FANOUT, LEVELS = 1 << 20, 32, 4
 
-_SUM = F.sha2(F.concat_ws(",", F.sort_array(F.collect_list(F.struct("part", "digest"))).cast("array<string>")), 256)
+
+def _digest() -> Column:
+    """Digest of a range's parts in order."""
+    parts = F.sort_array(F.collect_list(F.struct("part", "digest")))
+    return F.sha2(F.concat_ws(",", parts.cast("array<string>")), 256)
 
 
 def write_tree(
@@ -40,7 +44,7 @@ def write_tree(
         digest = F.concat_ws(":", "digest", "copies") if level == 1 else F.col("digest")
         below.select("archive", node.alias("range"), F.col("node").alias("part"), digest.alias("digest")).groupBy(
             "archive", F.col("range").alias("node")
-        ).agg(_SUM.alias("digest")).write.parquet(f"{path}/level={level}")
+        ).agg(_digest().alias("digest")).write.parquet(f"{path}/level={level}")
 
 
 def compare_trees(spark: SparkSession, left: str, right: str) -> DataFrame:

@@ -68,8 +68,9 @@ def _steps(parts: int, radius: int) -> list[int]:
 def _near(a: np.ndarray, b: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:
     """Fingerprints of two tiles and the least one that each reaches within the two."""
     rows, columns = [], []
+    bits_a, bits_b = a.view(np.uint64), b.view(np.uint64)  # of a signed number numpy counts the bits of its amount
     for at in range(0, len(a), 256):
-        i, j = np.nonzero(np.bitwise_count(a[at : at + 256, None] ^ b[None, :]) <= radius)
+        i, j = np.nonzero(np.bitwise_count(bits_a[at : at + 256, None] ^ bits_b[None, :]) <= radius)
         rows.append(i + at)
         columns.append(j)
     i, j = np.concatenate(rows), np.concatenate(columns)

@@ -171,7 +171,7 @@ def test_campaign_renames_against_brute_force(spark, tables_root):
     got = {(r.campaign_id, r.campaign_name): (r.names, r.rows) for r in quality.campaign_renames(raw).collect()}
     names, rows = defaultdict(set), defaultdict(int)
     for r in raw.select("campaign_id", "campaign_name").collect():
-        if r.campaign_id is not None:
+        if r.campaign_id is not None and r.campaign_name is not None:
             names[r.campaign_id].add(r.campaign_name)
             rows[(r.campaign_id, r.campaign_name)] += 1
     want = {(cid, n): (len(ns), rows[(cid, n)]) for cid, ns in names.items() if len(ns) > 1 for n in ns}

@@ -168,3 +168,11 @@ def test_build_marts_checks_the_streamed_hourly_table(spark, tables_root):
     hourly_nulls = stored.where("table_name = 'hourly_campaign_metrics' AND column_name = 'campaign_id'").collect()[0]
     streamed = spark.read.parquet(f"{root}/hourly_campaign_metrics").where("campaign_id IS NULL").count()
     assert hourly_nulls.failures == streamed
+
+
+def test_the_group_without_a_date_can_be_emptied(spark):
+    path = f"{scratch()}/mart"
+    rows = spark.createDataFrame([(None, "a", "c"), (dt.date(2025, 5, 1), "b", "c")], "event_date date, platform string, campaign_id string")
+    stored = warehouse.materialize_mart(rows, path)
+    warehouse.clear_partitions(spark, path, [None])
+    assert [r["platform"] for r in warehouse.read_mart(spark, path, stored.schema).collect()] == ["b"]

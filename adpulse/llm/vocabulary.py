@@ -17,6 +17,8 @@ BEFORE_WORD = re.compile(r" (?=\S)")
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 #: Distinct words that a worker remembers, at some 200 bytes each.
 REMEMBERED = 1_500_000
+#: New words that are encoded as one text.
+AT_ONCE = 100
 
 
 def pick(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -47,13 +49,30 @@ class WordEncoder:
     def _plain(self, texts: list[str]) -> list[list[int]]:
         return [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
+    def _encode_words(self, words: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+        """The ids of words that follow a space, end to end, and how many each has; a pair per group of words.
+
+        A call for every word would cost more than its encoding, so a group is encoded as one
+        text, and the ids' places in it tell the words apart. Words with a space in them go alone,
+        since a tokenizer may leave spaces out of these places.
+        """
+        alone = any(" " in w for w in words)
+        groups = [words[at : at + (1 if alone else AT_ONCE)] for at in range(0, len(words), 1 if alone else AT_ONCE)]
+        found = []
+        for group, text in zip(groups, self.tokenizer.encode_batch([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
+            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+            places = np.array(text.offsets, np.int64).reshape(-1, 2)[:, 0]
+            bounds = np.searchsorted(places, ends) if len(group) > 1 else np.array([len(places)])
+            found.append((np.array(text.ids, "<u4"), np.diff(bounds, prepend=0)))
+        return found
+
     def _learn(self) -> None:
         for words in iter(lambda: list(islice(self.number, len(self.starts), len(self.starts) + 50_000)), []):
-            found = self._plain([f" {w}" for w in words])
-            sizes = np.fromiter(map(len, found), np.int64, len(found))
+            found = [f for at in range(0, len(words), 5000) for f in self._encode_words(words[at : at + 5000])]
+            sizes = np.concatenate([s for _, s in found])
             self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(sizes) - sizes])
             self.sizes = np.concatenate([self.sizes, sizes])
-            self.ids = np.concatenate([self.ids, *(np.array(i, "<u4") for i in found)])
+            self.ids = np.concatenate([self.ids, *(i for i, _ in found)])
 
     def encode(self, texts: list[str], end_id: int) -> list[np.ndarray]:
         """Each whole text as unsigned 32-bit ids with ``end_id`` appended."""

@@ -12,7 +12,7 @@ import tiktoken
 from tokenizers import Tokenizer
 
 from adpulse.llm import merge_replay, packing, token_planes
-from adpulse.llm.vocabulary import WordEncoder
+from adpulse.llm.vocabulary import WordEncoder, read_definition
 
 FOLDER = os.environ["TOKENIZER_DIR"]
 ODD = [
@@ -111,3 +111,16 @@ def test_merge_replay_equals_the_library(spark):
         assert np.frombuffer(row["ids"], "<u4").tolist() == library.encode_ordinary(text)
         assert bytes(row["decoded"]) == text.encode()
     assert merge_replay.encode_documents(docs(spark, texts).limit(0), path).count() == 0
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_encoded_together_keep_their_own_ids(name):
+    encoder = WordEncoder(read_definition(os.path.join(FOLDER, name)))
+    # Made-up texts: loose spaces, control characters, combining accents, a special token's string.
+    texts = ["", "  ", "a  b ", "x\0y z\0 \0", "\n a\n\n b  \n", "e ́a", "one <|endoftext|> two", "​ x 　", "so, so. (so)!"]
+    texts.append(" ".join(f"word{i}," for i in range(250)))
+    plain = [e.ids for e in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for group in ([t] for t in texts), [texts]:
+        encoder.forget()
+        found = [ids.tolist() for part in group for ids in encoder.encode(part, 7)]
+        assert found == [ids + [7] for ids in plain]

@@ -6,7 +6,7 @@ import os
 import re
 from collections import defaultdict
 from functools import lru_cache
-from itertools import count, islice
+from itertools import accumulate, count, islice
 
 import numpy as np
 
@@ -18,7 +18,7 @@ LOOSE_SPACE = re.compile(r" (?:\s|$)")
 #: Distinct words that a worker remembers, at some 200 bytes each.
 REMEMBERED = 1_500_000
 #: New words that are encoded as one text.
-AT_ONCE = 100
+AT_ONCE = 32
 
 
 def pick(items: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
@@ -40,6 +40,8 @@ class WordEncoder:
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
+        space = self.tokenizer.token_to_id("\u0120")  # how byte-level vocabularies write a space
+        self.space = -1 if space is None else space
         self.forget()
 
     def forget(self) -> None:
@@ -53,17 +55,28 @@ class WordEncoder:
         """The ids of words that follow a space, end to end, and how many each has; a pair per group of words.
 
         A call for every word would cost more than its encoding, so a group is encoded as one
-        text, and the ids' places in it tell the words apart. Words with a space in them go alone,
-        since a tokenizer may leave spaces out of these places.
+        text, and the token at each word's first character tells the words apart. Words with a
+        space in them go alone, since a token of spaces could belong to either side.
         """
-        alone = any(" " in w for w in words)
-        groups = [words[at : at + (1 if alone else AT_ONCE)] for at in range(0, len(words), 1 if alone else AT_ONCE)]
+        groups: list[list[str]] = [[]]
+        for word in words:
+            if " " in word:
+                groups += [[word], []]
+                continue
+            if len(groups[-1]) == AT_ONCE:
+                groups.append([])
+            groups[-1].append(word)
+        groups = [g for g in groups if g]
         found = []
         for group, text in zip(groups, self.tokenizer.encode_batch([f" {' '.join(g)}" for g in groups], add_special_tokens=False)):
-            ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
-            places = np.array(text.offsets, np.int64).reshape(-1, 2)[:, 0]
-            bounds = np.searchsorted(places, ends) if len(group) > 1 else np.array([len(places)])
-            found.append((np.array(text.ids, "<u4"), np.diff(bounds, prepend=0)))
+            ids = np.array(text.ids, "<u4")
+            first = list(map(text.char_to_token, accumulate(map(len, group[:-1]), lambda at, size: at + size + 1, initial=1)))[1:]
+            if None in first:  # a word without a token at its start
+                found += [pair for word in group for pair in self._encode_words([word])]
+                continue
+            bounds = np.array(first, np.int64)
+            bounds -= ids[bounds - 1] == self.space  # a space that is a token of its own begins its word
+            found.append((ids, np.diff(bounds, prepend=0, append=len(ids))))
         return found
 
     def _learn(self) -> None:

@@ -12,7 +12,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, StructField, StructType
+from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse import schemas
 from adpulse.operators import routing, windows
@@ -127,6 +127,19 @@ def hourly_dedup_stream_replay(spark: SparkSession, base: str) -> DataFrame:
     return read_mart(spark, paths.table("hourly_metrics_dedup"), schemas.HOURLY_METRICS).select(*windows.HOURLY_COLUMNS)
 
 
+def dead_letter_replay(spark: SparkSession, base: str, paths: streams.IngestPaths | None = None) -> DataFrame:
+    """Messages that can't be decoded in full, with the reason, appended to a table by a stream.
+
+    With the ``paths`` of an earlier run only new messages are judged; the whole table is returned.
+    """
+    use_utc(spark)
+    paths = paths or _paths(spark, "dead-letters")
+    messages = read_message_stream(spark, tables.table_path(base, "ad_messages"))
+    target = paths.table("dead_letters")
+    _drain(streams.write_dead_letters(messages, target, paths.checkpoint("dead_letters"), available_now=True))
+    return read_mart(spark, target, StructType([*schemas.ENVELOPE_SCHEMA.fields, StructField("reason", StringType())]))
+
+
 def ingest_fanout_replay(spark: SparkSession, base: str) -> DataFrame:
     """Run the three ingest queries from one source until all have drained it; report landed rows.
 

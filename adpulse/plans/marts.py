@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.operators import marts, staging
+from adpulse.operators import marts, restatements, staging
 from adpulse.plans import settings as S
 from adpulse.session import use_utc
 from adpulse.sources import tables
@@ -115,6 +115,12 @@ def refresh_daily_mart(
     return stored.select(*marts.DAILY_COLUMNS, "built_at")
 
 
+def daily_restatements(spark: SparkSession, base: str) -> DataFrame:
+    """What late events changed in each day's spend and revenue after its first nightly build."""
+    use_utc(spark)
+    return restatements.daily_restatements(tables.raw_ad_events(spark, base))
+
+
 def build_marts(
     spark: SparkSession, base: str, warehouse: str | None = None,
     as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET, database: str | None = None,

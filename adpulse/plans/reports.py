@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from adpulse import schemas
 from adpulse.operators import reports
+from adpulse.operators.budgets import reallocate_budgets
 from adpulse.operators.marts import DAILY_COLUMNS, FUNNEL_COLUMNS
 from adpulse.operators.windows import hourly_campaign_metrics
 from adpulse.plans import settings as S
@@ -179,3 +180,10 @@ def budget_pacing(spark: SparkSession, base: str, warehouse: str | None = None)
     return reports.budget_pacing(
         _daily(spark, base, warehouse), tables.campaigns(spark, base), S.PERIOD_START, S.PERIOD_END
     )
+
+
+def budget_reallocation(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, max_change: float = S.MAX_BUDGET_CHANGE
+) -> DataFrame:
+    """Proposed budgets: the same total, moved within limits to the campaigns of highest ROAS."""
+    return reallocate_budgets(_daily(spark, base, warehouse, as_of), tables.campaigns(spark, base), max_change)

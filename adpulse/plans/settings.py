@@ -19,3 +19,4 @@ REPORT_NOW = dt.datetime(2025, 6, 1, 0, 0, 0, tzinfo=dt.timezone.utc)  # "now" o
 RECENT_HOURS = 24
 REFRESH_SINCE = dt.datetime(2025, 5, 25, 0, 0, 0, tzinfo=dt.timezone.utc)  # incremental refresh: ingested since
 STATUS_SAMPLES = 30
+MAX_BUDGET_CHANGE = 0.2  # share by which a reallocation may change a budget

@@ -21,9 +21,20 @@ from adpulse.session import new_run_folder
 from adpulse.sources.tables import read_table
 
 
-def _only(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """Rows of ``docs`` whose doc_id, NULL included, is in the one column of ``ids``."""
-    return docs.join(ids.toDF("__wanted_id"), F.col("doc_id").eqNullSafe(F.col("__wanted_id")), "left_semi")
+def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``__row`` that no two rows share, in the order of doc_id, NULL last.
+
+    Stored, so every later read sees the same numbers.
+    """
+    docs = stored(spark, docs.withColumn("__number", F.monotonically_increasing_id()), "numbered-documents")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("name"), F.col("__number").alias("number"))
+    return docs.withColumn("__row", row)
+
+
+def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of the numbered ``docs`` whose ``__row`` is in ``rows``, as they were before they got numbers."""
+    wanted = rows.select(F.col("__row")["number"].alias("__number"))
+    return docs.join(wanted, "__number", "left_semi").drop("__number", "__row")
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -32,14 +43,15 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of exact copies. Rows that repeat its id stay with it."""
-    return _only(docs, find_copies(docs).where("kept").select("doc_id"))
+    """Keeps one row of each group of exact copies, whether or not its id is missing or used again."""
+    docs = _numbered(spark, docs)
+    return _only(docs, find_copies(docs, "__row").where("kept"))
 
 
 def distant_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps the document with the smallest id of each group of near-duplicates."""
-    found = find_near_copies(docs)
-    return _only(docs, found.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id"))
+    """Keeps one row of each group of near-duplicates, that with the smallest id."""
+    docs = _numbered(spark, docs)
+    return _only(docs, find_near_copies(docs, "__row").where("__row = component_id"))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

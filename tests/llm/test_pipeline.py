@@ -39,6 +39,17 @@ def test_stages_take_effect_and_keep_clean_documents(spark, tmp_path):
     assert {r["doc_id"] for r in packed.collect()} == {2, 3}
 
 
+def test_copies_go_whatever_their_ids(spark):
+    one, two, three = prose_of(1), prose_of(2), prose_of(3)
+    spaced = lambda text: text.replace(" ", "  ", 1)
+    rows = [(7, one), (7, one), (None, one), (None, two), (None, two), (None, spaced(two)), (7, three), (8, three), (8, three)]
+    docs = spark.createDataFrame([(i, t, None, None, len(t), None) for i, t in rows], SCHEMA).repartition(3)
+    left = lambda stage: sorted((r["doc_id"] or 0, r["text"]) for r in stage(spark, docs, "").collect())
+    assert left(pipeline.distinct_documents) == sorted([(7, one), (0, spaced(two)), (7, three)])
+    found = left(pipeline.distant_documents)
+    assert [(i, t.replace("  ", " ")) for i, t in found] == sorted([(7, one), (0, two), (7, three)])
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert pipeline.run(spark, str(tmp_path)).count() == 0

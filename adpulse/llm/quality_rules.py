@@ -20,21 +20,28 @@ el los las y del se por para con no su al lo como más pero
 
 
 class Threshold(NamedTuple):
-    """A document passes if ``low <= measure <= high``; None leaves a side open."""
+    """A document passes if ``low <= measure <= high``; None leaves a side open.
+
+    Texts of fewer than ``least_words`` words pass without being measured.
+    """
 
     measure: str
     low: float | None
     high: float | None
+    least_words: int = 0
 
 
-#: Loose limits that ordinary prose of any of the languages keeps.
+#: Loose limits that ordinary prose of any of the languages keeps. At least one word in six of
+#: such prose is a stop word, so 25 words have none by chance in one text of a hundred; fewer
+#: words without any say little. Repeated lines count by their characters: a short heading that
+#: returns below a long text is no sign of junk.
 THRESHOLDS = (
     Threshold("n_words", 10, None),
     Threshold("repeat_word_ratio", None, 0.2),
     Threshold("mean_word_chars", 2, 14),
     Threshold("symbol_ratio", None, 0.2),
-    Threshold("stop_word_ratio", 0.02, None),
-    Threshold("dup_line_ratio", None, 0.3),
+    Threshold("stop_word_ratio", 0.02, None, least_words=25),
+    Threshold("dup_line_char_ratio", None, 0.3),
 )
 
 #: Words in a window that is looked for again in the same text.
@@ -76,19 +83,25 @@ def text_measures(text: Column) -> Column:
     """Struct of counts of one text; words are runs of anything but ASCII white space."""
     words = F.filter(F.split(text, f"[{SPACE}]+", -1), lambda w: w != "")
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(f"[^{SPACE}]"))
+    chars = lambda parts: F.length(F.array_join(parts, "")).cast("long")
     stops = sorted({w for s in STOP_WORDS for w in (s, s.capitalize(), s.upper())})
     return let(
         words,
         lambda w: let(
             lines,
-            lambda ls: F.struct(
-                F.size(w).cast("long").alias("n_words"),
-                F.length(F.array_join(w, "")).cast("long").alias("word_chars"),
-                (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
-                (F.size(ls) - F.size(F.array_distinct(ls))).cast("long").alias("n_dup_lines"),
-                _repeat_words(w).cast("long").alias("n_repeat_words"),
-                F.size(ls).cast("long").alias("n_lines"),
-                F.size(F.filter(w, lambda x: x.isin(stops))).cast("long").alias("n_stop_words"),
+            lambda ls: let(
+                F.array_distinct(ls),
+                lambda once: F.struct(
+                    F.size(w).cast("long").alias("n_words"),
+                    chars(w).alias("word_chars"),
+                    (F.length(text) - F.length(F.translate(text, "#*$%&|<>", ""))).cast("long").alias("n_symbols"),
+                    (F.size(ls) - F.size(once)).cast("long").alias("n_dup_lines"),
+                    _repeat_words(w).cast("long").alias("n_repeat_words"),
+                    F.size(ls).cast("long").alias("n_lines"),
+                    F.size(F.filter(w, lambda x: x.isin(stops))).cast("long").alias("n_stop_words"),
+                    chars(ls).alias("line_chars"),
+                    (chars(ls) - chars(once)).alias("dup_line_chars"),
+                ),
             ),
         ),
     )
@@ -103,6 +116,7 @@ def ratios(m: Column) -> dict[str, Column]:
         "symbol_ratio": per("n_symbols", "word_chars"),
         "stop_word_ratio": per("n_stop_words", "n_words"),
         "dup_line_ratio": per("n_dup_lines", "n_lines"),
+        "dup_line_char_ratio": per("dup_line_chars", "line_chars"),
         "repeat_word_ratio": per("n_repeat_words", "n_words"),
     }
 
@@ -111,10 +125,11 @@ def compile_thresholds(table: Sequence[Threshold], measures: dict[str, Column])
     """The threshold table as one boolean expression; an empty table passes everything."""
     passes = F.lit(True)
     for rule in table:
+        short = measures["n_words"] < rule.least_words if rule.least_words else F.lit(False)
         if rule.low is not None:
-            passes &= measures[rule.measure] >= rule.low
+            passes &= short | (measures[rule.measure] >= rule.low)
         if rule.high is not None:
-            passes &= measures[rule.measure] <= rule.high
+            passes &= short | (measures[rule.measure] <= rule.high)
     return passes
 
 

@@ -15,7 +15,9 @@ strong sub sup time tt u var wbr
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as part of the page.
-HIDDEN = frozenset("head script style template noscript svg iframe object select textarea".split())
+HIDDEN = frozenset("head title script style template noscript svg iframe object select textarea".split())
+#: Elements that can stand in a page's head; any other, and any text, ends a head left open.
+IN_HEAD = frozenset("head title base basefont bgsound link meta noframes noscript script style template".split())
 #: Elements that end when one of the same kind starts.
 REPEATED = frozenset("p li dt dd tr td th option".split())
 
@@ -44,6 +46,8 @@ class _Blocks(HTMLParser):
         if tag == "body":
             while self.tags["head"]:
                 self._pop()
+        elif self.hidden and tag not in IN_HEAD:
+            self._end_head()
         if tag not in INLINE:
             self.flush()
             if tag in REPEATED and self.open and any(t == tag for t, _ in self.open[-3:]):
@@ -59,6 +63,12 @@ class _Blocks(HTMLParser):
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
+        if self.tags["svg"] and tag not in VOID:  # elsewhere HTML ignores the slash
+            self._pop()
+
+    def _end_head(self) -> None:
+        while self.open and self.open[-1][0] == "head":
+            self._pop()
 
     def _pop(self) -> str:
         tag, words = self.open.pop()
@@ -78,6 +88,8 @@ class _Blocks(HTMLParser):
                 pass
 
     def handle_data(self, data: str) -> None:
+        if self.hidden and data.strip():
+            self._end_head()
         if not self.hidden:
             self.text.append(data)
             if self.tags["a"]:

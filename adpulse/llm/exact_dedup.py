@@ -1,4 +1,4 @@
-"""Exact deduplication: group by a 128-bit content hash, with the bytes compared."""
+"""Exact deduplication: group by the MD5 and SHA-256 digests of the content."""
 
 from __future__ import annotations
 
@@ -15,10 +15,9 @@ def find_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     stays the row with the most characters in its original text, then the smallest
     id.
 
-    The first grouping has the hash and the text itself as keys: the hash deals rows
-    out and finds candidates, the text key makes Spark compare their bytes, so a
-    collision stays two groups. Copies within a task merge before the shuffle. What
-    follows moves digests and ids only. The groups are stored before their members are joined
+    Texts count as equal when both their digests are; the bytes don't decide. The first
+    grouping merges copies within a task before the shuffle. What follows moves digests
+    and ids only. The groups are stored before their members are joined
     to them: Spark can then split a hot group's members over tasks, which it can't while
     the join shares its shuffle with the grouping.
 

@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse.llm import (
-    exact_dedup, language_spans, merge_replay, packing, page_text, quality_rules, secret_ledger, simhash, token_planes,
+    exact_dedup, language_spans, line_dedup, merge_replay, packing, page_text, phrases, quality_rules, secret_ledger, simhash,
+    token_alignment, token_planes,
 )
 from adpulse.session import new_run_folder
 from adpulse.sources.tables import read_table
@@ -100,3 +101,23 @@ def packed_documents(spark: SparkSession, base: str) -> DataFrame:
 def near_copies(spark: SparkSession, base: str) -> DataFrame:
     """SimHash fingerprints of all documents and the groups that link within two bits."""
     return simhash.find_near_copies(read_table(spark, base, "documents"))
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 firmest phrases of two and three words in each language of the documents."""
+    return phrases.find_phrases(read_table(spark, base, "documents"))
+
+
+def document_lines(spark: SparkSession, base: str) -> DataFrame:
+    """What remains of every document without the lines that an earlier one already has."""
+    marked = line_dedup.mark_repeated_lines(read_table(spark, base, "documents"))
+    kept = line_dedup.kept_text(F.col("text"), F.col("keep"))
+    return marked.select("doc_id", "n_lines", "n_dropped", F.sha2(kept, 256).alias("kept_sha256"), "keep")
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How the tokens of a byte-level vocabulary and a sentencepiece model lie over every document."""
+    documents = read_table(spark, base, "documents")
+    aligned = token_alignment.align_documents(documents, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    digest = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    return aligned.withColumn("groups_sha256", digest).drop("groups")

@@ -13,7 +13,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adpulse.llm.common import stored, text_of
+from adpulse.llm.common import by_size, stored, text_of
 
 #: Characters that no phrase crosses, and what stands for them: a byte that UTF-8 never has.
 BREAKS, BREAK = b".,;:!?\n\v\f\r", b"\xff"
@@ -64,9 +64,8 @@ def count_phrases(texts: DataFrame, size: int, sieves: list[Broadcast], block_by
     def counted(lang: str, bodies: list[bytes]) -> pa.RecordBatch:
         number: dict[bytes, int] = defaultdict(count().__next__)
         number[BREAK]
-        words = BREAK.join(bodies).translate(FOLD).replace(BREAK, b" \xff ").split()
-        line = np.fromiter(map(number.__getitem__, words), np.int64, len(words))
-        del words
+        parts = (BREAK.join([*bodies[part], b""]).translate(FOLD).replace(BREAK, b" \xff ").split() for part in by_size(bodies, 500_000))
+        line = np.concatenate([np.fromiter(map(number.__getitem__, words), np.int32, len(words)) for words in parts]).astype(np.int64)
         known = list(number)
         if size == 1:
             n = np.bincount(line, minlength=len(known))

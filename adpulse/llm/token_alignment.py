@@ -24,7 +24,7 @@ WORD_START = re.compile(r"(?<=\S)(?= )")
 #: A space within white space: only then does a word differ from what lies between two spaces.
 LOOSE_SPACE = re.compile(r"^ |\s ")
 #: Distinct words that a worker remembers from one block to the next.
-REMEMBERED = 400_000
+REMEMBERED = 300_000
 #: New words that are encoded as one text, and texts that are aligned together.
 AT_ONCE, RUNS_AT_ONCE = 64, 100
 
@@ -162,8 +162,9 @@ def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
 
 
-def _packed(values: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(values.astype("<i4").tobytes())
+def _packed(values: np.ndarray | str) -> bytes:
+    raw = values.encode() if isinstance(values, str) else values.astype("<i4").tobytes()
+    return zstandard.ZstdCompressor(level=1).compress(raw)
 
 
 def _unpacked(data: bytes) -> np.ndarray:
@@ -171,18 +172,23 @@ def _unpacked(data: bytes) -> np.ndarray:
 
 
 def _block(known: Aligner, lines: list[np.ndarray]) -> dict:
-    """What a block of documents holds: its distinct words, their links as places in a list of pairs, and the pairs."""
+    """What a block of documents holds: its distinct words, their links as places in a list of pairs, and the pairs.
+
+    A document has no words if the tokens of any lack its bytes.
+    """
     known.learn()
+    lines = [x if known.counts[x, 0].all() else x[:0] for x in lines]
     words, line = np.unique(np.concatenate(lines), return_inverse=True)
     sizes = known.sizes[words]
     pairs, links = np.unique(pick(known.links, known.starts[words], sizes), return_inverse=True)
     times = np.repeat(np.bincount(line, minlength=len(words)), sizes)
     return {
+        "words": [len(x) for x in lines],
         "line": _packed(line),
         "counts": _packed(known.counts[words]),
         "sizes": _packed(sizes),
         "links": _packed(links),
-        "groups": [known.groups[w] for w in words.tolist()],
+        "groups": _packed("\n".join([known.groups[w] for w in words.tolist()])),
         "pair": pairs,
         "n": np.bincount(links, times, len(pairs)).astype(np.int64),
     }
@@ -194,7 +200,7 @@ def align_documents(
     piece_model: str,
     id_col: str = "doc_id",
     text_col: str = "text",
-    block_chars: int = 8_000_000,
+    block_chars: int = 2_000_000,
 ) -> DataFrame:
     """How the tokens of two vocabularies lie over each whole text, a space put before it.
 
@@ -226,16 +232,16 @@ def align_documents(
         keys, lines, size = [], [], 0
 
         def gathered() -> pa.RecordBatch:
-            block = {"block": next(number), "id": keys, "words": [len(x) for x in lines]} | _block(known, lines)
+            block = {"block": next(number), "id": keys} | _block(known, lines)
             return pa.RecordBatch.from_arrays([pa.array([block[f.name]], f.type) for f in kind], schema=kind)
 
         for batch in batches:
             kind = kind or pa.schema([
                 ("block", pa.int64()), ("id", pa.list_(batch.schema.field(0).type)), ("words", pa.list_(pa.int32())),
-                *((name, pa.binary()) for name in ("line", "counts", "sizes", "links")),
-                ("groups", pa.list_(pa.string())), ("pair", pa.list_(pa.int64())), ("n", pa.list_(pa.int64())),
+                *((name, pa.binary()) for name in ("line", "counts", "sizes", "links", "groups")),
+                ("pair", pa.list_(pa.int64())), ("n", pa.list_(pa.int64())),
             ])
-            for name, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for name, text in ((k.as_py(), t.as_py()) for k, t in zip(*batch.columns)):
                 if len(known.number) > REMEMBERED and not lines:
                     known.forget()
                 keys.append(name)
@@ -249,7 +255,7 @@ def align_documents(
 
     schema = (
         f"block bigint, id array<{key}>, words array<int>, line binary, counts binary, sizes binary, links binary, "
-        "groups array<string>, pair array<bigint>, n array<bigint>"
+        "groups binary, pair array<bigint>, n array<bigint>"
     )
     held = stored(spark, rows.mapInArrow(blocks, schema), "aligned-blocks")
     met = held.select("block", F.posexplode(F.arrays_zip("pair", "n")).alias("at", "met")).select("block", "at", "met.*")
@@ -278,8 +284,8 @@ def align_documents(
 def _summed(block: dict[str, pa.Scalar], at_once: int = 200) -> Iterator[pa.RecordBatch]:
     """The documents of a block, given the count of each of its pairs and whether that is the best of its B id."""
     line, counts, sizes, links = (_unpacked(block[c].as_py()) for c in ("line", "counts", "sizes", "links"))
-    counts, groups = counts.reshape(-1, 3), block["groups"].as_py()
-    value = np.zeros((len(groups), 6), np.int64)
+    counts, groups = counts.reshape(-1, 3), zstandard.ZstdDecompressor().decompress(block["groups"].as_py()).decode().split("\n")
+    value = np.zeros((len(sizes), 6), np.int64)
     value[:, :3], value[:, 3] = counts, sizes
     if len(links):
         told = np.stack([block[c].values.to_numpy(zero_copy_only=False).astype(np.int64)[links] for c in ("best", "total")], 1)
@@ -291,10 +297,8 @@ def _summed(block: dict[str, pa.Scalar], at_once: int = 200) -> Iterator[pa.Reco
         sums, texts = [], []
         for low, high in zip((ends - words)[at : at + at_once].tolist(), ends[at : at + at_once].tolist()):
             own = line[low:high]
-            shown = [groups[w] for w in own.tolist()]
-            sound = shown and None not in shown
-            sums.append(value[own].sum(0) if sound else np.zeros(6, np.int64))
-            texts.append("".join(shown)[:-1] if sound else "")
+            sums.append(value[own].sum(0))
+            texts.append("".join([groups[w] for w in own.tolist()])[:-1])
         yield pa.RecordBatch.from_arrays(
             [keys[at : at + at_once], *(pa.array(c) for c in np.stack(sums, 1)), pa.array(texts, pa.string())],
             ["id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups"],

@@ -4,10 +4,8 @@ from __future__ import annotations
 
 import base64
 import heapq
-from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +64,8 @@ class MergeTable:
         n = len(text)
         ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)))
         token = self.of_byte[text]
-        after, before = np.arange(1, n + 1), np.arange(-1, n - 1)
+        place = np.int32 if n < NONE else np.int64
+        after, before = np.arange(1, n + 1, dtype=place), np.arange(-1, n - 1, dtype=place)
         after[ends - 1] = n
         before[np.concatenate([[0], ends[:-1]])] = -1
         pair = np.full(n + 1, NONE, np.int32)
@@ -126,12 +125,21 @@ def merge_table(definition: str) -> MergeTable:
     return MergeTable(definition)
 
 
-def encode_block(table: MergeTable, texts: list[str], pattern: regex.Pattern) -> list[np.ndarray]:
-    """The ids of every text; each distinct word of the block is encoded once."""
-    number: dict[str, int] = defaultdict(count().__next__)
-    lines = [np.fromiter(map(number.__getitem__, pattern.findall(t)), np.int64) for t in texts]
+class Words(dict):
+    """Numbers words as they come; ``size`` is how many bytes or a little fewer the distinct ones have."""
+
+    size = 0
+
+    def __missing__(self, word: str) -> int:
+        self.size += len(word)
+        self[word] = number = len(self)
+        return number
+
+
+def encode_block(table: MergeTable, number: Words, lines: list[np.ndarray]) -> list[np.ndarray]:
+    """The ids of every text, given the numbers of its words; each distinct word is encoded once."""
     if not number:
-        return [np.empty(0, "<u4") for _ in texts]
+        return [np.empty(0, "<u4") for _ in lines]
     tokens, bounds = table.encode_words([w.encode() for w in number])
     tokens, starts, sizes = tokens.astype("<u4"), bounds[:-1], np.diff(bounds)
     return [pick(tokens, starts[line], sizes[line]) for line in lines]
@@ -143,13 +151,14 @@ def encode_documents(
     id_col: str = "doc_id",
     text_col: str = "text",
     pattern: str = SPLIT_PATTERN,
-    block_chars: int = 16_000_000,
+    block_chars: int = 3_000_000,
 ) -> DataFrame:
     """``id_col`` and ``ids`` (little-endian unsigned 32-bit) of every whole text.
 
-    Each task gathers texts of ``block_chars`` characters, finds their distinct words, and
+    Each task gathers texts until their distinct words have ``block_chars`` characters, and
     replays the merges over these once, so a frequent word costs as much as a rare one. There
-    is no shuffle, and memory is bounded by the block (or one text, if that is longer).
+    is no shuffle. Memory is bounded by the distinct words and a place in the block for each
+    word of the texts, a few times as many at most (or by one text, if that is longer).
 
     Expects ranks in the order the merges were learned, as published rank files have them. NULL
     and empty texts give no ids; NULL ids and repeated rows are encoded like any other; no rows
@@ -160,21 +169,22 @@ def encode_documents(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table, splits = merge_table(definition.value), regex.compile(pattern)
-        keys, texts, size, kind = [], [], 0, None
+        keys, lines, number, size, kind = [], [], Words(), 0, None
 
         def encoded() -> pa.RecordBatch:
-            ids = [i.tobytes() for i in encode_block(table, texts, splits)]
+            ids = [i.tobytes() for i in encode_block(table, number, lines)]
             return pa.RecordBatch.from_arrays([pa.array(keys, kind), pa.array(ids, pa.binary())], ["id", "ids"])
 
         for batch in batches:
             kind = batch.schema.field(0).type
-            for key, text in zip(*(c.to_pylist() for c in batch.columns)):
-                keys.append(key)
-                texts.append(text)
-                size += len(text)
-                if size >= block_chars:
+            for key, text in zip(*batch.columns):
+                words = splits.findall(text.as_py())
+                keys.append(key.as_py())
+                lines.append(np.fromiter(map(number.__getitem__, words), np.int32, len(words)))
+                size += len(words)
+                if number.size >= block_chars or size >= block_chars:
                     yield encoded()
-                    keys, texts, size = [], [], 0
+                    keys, lines, number, size = [], [], Words(), 0
         if keys:
             yield encoded()
 

@@ -222,3 +222,17 @@ def refresh_funnel_mart(
         F.broadcast(dates.select(F.col("event_date").alias("_d"))), F.col("event_date").eqNullSafe(F.col("_d")), "left_semi"
     )
     return on_dates.select(*marts.FUNNEL_COLUMNS, "built_at")
+
+
+def compact_raw_table(spark: SparkSession, warehouse: str, file_bytes: int = 512 << 20) -> DataFrame:
+    """Merge the small files of the raw table that the ingest stream keeps in ``warehouse``.
+
+    One row per ingest date: rows and event ids, read again afterwards, and the number of files
+    before and after.
+    """
+    from adpulse.sources.compaction import compact_stream_table, compaction_report
+    from adpulse.sources.warehouse import table_location
+
+    use_utc(spark)
+    table = table_location(warehouse, "raw_ad_events")
+    return compaction_report(spark, table, compact_stream_table(spark, table, file_bytes=file_bytes))

@@ -14,9 +14,10 @@ import math
 import re
 import uuid
 from collections import defaultdict
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 LOG = "_spark_metadata"
@@ -139,12 +140,14 @@ def compact_stream_table(
 def _merge(spark: SparkSession, table: str, paths: list[str], sizes: dict[str, int], folder: str, partition_by: str) -> None:
     """Write the rows of the small files to ``folder``, as many files per partition as ``sizes`` says at most."""
     rows = spark.read.option("basePath", table).parquet(*paths)
-    keys = [partition_by]
-    if max(sizes.values()) > 1:  # a large partition is dealt out to several writers
-        day = F.coalesce(F.col(partition_by).cast("string"), F.lit(NO_VALUE))
-        parts = F.create_map(*[F.lit(x) for folder_name, n in sizes.items() for x in (folder_name.partition("=")[2], n)])
-        keys.append(F.pmod(F.xxhash64(*rows.columns), F.get(F.map_values(F.map_filter(parts, lambda k, _: k == day)), F.lit(0))))
-    rows.repartition(sum(sizes.values()), *keys).write.partitionBy(partition_by).parquet(folder)
+    first = dict(zip(sizes, accumulate(sizes.values(), initial=0)))
+
+    def of_day(numbers: dict[str, int]) -> Column:
+        found = F.create_map(*[F.lit(x) for day, n in numbers.items() for x in (day.partition("=")[2], n)])
+        return found[F.coalesce(F.col(partition_by).cast("string"), F.lit(NO_VALUE))]
+
+    writer = of_day(first) + F.pmod(F.xxhash64(*rows.columns), of_day(sizes)).cast("int")
+    rows.repartitionById(sum(sizes.values()), writer).write.partitionBy(partition_by).parquet(folder)
     written = spark.read.parquet(folder).count()
     if written != (found := rows.count()):  # both counts come from the files' footers
         raise RuntimeError(f"{written} rows were merged, but the files have {found}; the table is unchanged")

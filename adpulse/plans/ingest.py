@@ -16,11 +16,13 @@ from pyspark.sql.types import DateType, StringType, StructField, StructType
 
 from adpulse import schemas
 from adpulse.operators import routing, windows
+from adpulse.operators.marts import DAILY_COLUMNS
 from adpulse.session import new_run_folder, use_utc
 from adpulse.sources import tables
 from adpulse.sources.messages import decode_messages, read_message_stream
 from adpulse.sources.warehouse import create_tables, read_mart
 from adpulse.streaming import ingest as streams
+from adpulse.streaming.open_windows import open_windows
 
 
 def decoded_messages(spark: SparkSession, base: str) -> DataFrame:
@@ -127,6 +129,21 @@ def hourly_dedup_stream_replay(spark: SparkSession, base: str) -> DataFrame:
     return read_mart(spark, paths.table("hourly_metrics_dedup"), schemas.HOURLY_METRICS).select(*windows.HOURLY_COLUMNS)
 
 
+def open_window_metrics(spark: SparkSession, base: str, paths: streams.IngestPaths | None = None) -> DataFrame:
+    """The deduplicated hourly metrics of windows that are still open, as far as they have got.
+
+    Takes the stream over the newest messages to their end, then reads its state. With the
+    ``paths`` of an earlier run the stream goes on from there; it emits the windows once they close.
+    """
+    use_utc(spark)
+    paths = paths or _paths(spark, "open-windows")
+    messages = read_message_stream(spark, tables.table_path(base, "recent_ad_messages"))
+    checkpoint = paths.checkpoint("hourly_metrics_dedup")
+    agg = streams.hourly_metrics_deduplicated(decode_messages(messages))
+    _drain(streams.write_aggregate_stream(agg, paths.table("hourly_metrics_dedup"), checkpoint, available_now=True))
+    return open_windows(spark, checkpoint)
+
+
 def dead_letter_replay(spark: SparkSession, base: str, paths: streams.IngestPaths | None = None) -> DataFrame:
     """Messages that can't be decoded in full, with the reason, appended to a table by a stream.
 
@@ -174,4 +191,4 @@ def ingest_to_marts(spark: SparkSession, base: str, paths: streams.IngestPaths |
     for query in streams.run_ingest(spark, tables.table_path(base, "ad_messages"), paths, available_now=True, wait=False):
         _drain(query)
     build_marts(spark, paths.warehouse, paths.warehouse, database=paths.database)
-    return spark.table(f"{paths.database}_marts.campaign_performance_daily")
+    return spark.table(f"{paths.database}_marts.campaign_performance_daily").select(*DAILY_COLUMNS, "built_at")

@@ -5,6 +5,8 @@ Each job reads the landed tables below ``base`` and returns a DataFrame.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -159,6 +161,7 @@ def build_marts(
 
     daily_path, funnel_path = f"{root}/campaign_performance_daily", f"{root}/funnel_analysis"
     daily = wh.materialize_mart(marts.daily_from_stage_sums(sums, as_of, days, target), daily_path)
+    wh.note_mart_start(spark, root, as_of - dt.timedelta(days=days))
     funnel_mart = wh.materialize_mart(marts.funnel_from_stage_sums(sums), funnel_path)
     if database:
         wh.name_mart(spark, daily, daily_path, "campaign_performance_daily", database)

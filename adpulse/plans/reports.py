@@ -22,13 +22,19 @@ from adpulse.plans import settings as S
 from adpulse.plans.marts import daily_performance, funnel, staged_events
 from adpulse.session import use_utc
 from adpulse.sources import tables
-from adpulse.sources.warehouse import read_mart
+from adpulse.sources.warehouse import mart_start, read_mart
 
 
-def _daily(spark: SparkSession, base: str, warehouse: str | None, as_of=S.AS_OF) -> DataFrame:
+def _daily(
+    spark: SparkSession, base: str, warehouse: str | None, as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS
+) -> DataFrame:
+    """The daily mart, back to ``days`` before ``as_of`` at least. A stored mart that starts later is refused."""
     if warehouse is None:
-        return daily_performance(spark, base, as_of)
+        return daily_performance(spark, base, as_of, max(days, S.LOOKBACK_DAYS))
     use_utc(spark)
+    first = mart_start(spark, warehouse)
+    if days > S.LOOKBACK_DAYS and first is not None and first > as_of - dt.timedelta(days=days):
+        raise ValueError(f"the mart in {warehouse} starts on {first}; build it with {days} days or more")
     return spark.read.parquet(f"{warehouse}/campaign_performance_daily").select(*DAILY_COLUMNS)
 
 
@@ -59,19 +65,19 @@ def _staged(spark: SparkSession, base: str, warehouse: str | None) -> DataFrame:
 def kpi_summary(
     spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
 ) -> DataFrame:
-    return reports.kpi_summary(_daily(spark, base, warehouse, as_of), as_of, days)
+    return reports.kpi_summary(_daily(spark, base, warehouse, as_of, days), as_of, days)
 
 
 def kpi_period_change(
     spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
 ) -> DataFrame:
-    return reports.kpi_period_change(_daily(spark, base, warehouse, as_of), as_of, days)
+    return reports.kpi_period_change(_daily(spark, base, warehouse, as_of, 2 * days - 1), as_of, days)
 
 
 def kpi_overview(
     spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
 ) -> DataFrame:
-    return reports.kpi_overview(_daily(spark, base, warehouse, as_of), as_of, days)
+    return reports.kpi_overview(_daily(spark, base, warehouse, as_of, 2 * days - 1), as_of, days)
 
 
 def top_platform(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
@@ -103,7 +109,7 @@ def campaigns_matching_meta(spark: SparkSession, base: str, warehouse: str | Non
 def recent_campaigns(
     spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS
 ) -> DataFrame:
-    return reports.recent_campaigns(_daily(spark, base, warehouse, as_of), as_of, days, 5000)
+    return reports.recent_campaigns(_daily(spark, base, warehouse, as_of, days), as_of, days, 5000)
 
 
 def recent_hourly(

@@ -16,6 +16,7 @@ from adpulse.session import path_exists
 _DECLARED = {
     "raw_ad_events": schemas.RAW_SCHEMA,
     "ad_messages": schemas.ENVELOPE_SCHEMA,
+    "recent_ad_messages": schemas.ENVELOPE_SCHEMA,
     "live_ad_events": schemas.RAW_SCHEMA,
     "live_hourly_metrics": schemas.HOURLY_METRICS,
     "campaigns": schemas.CAMPAIGNS_SCHEMA,

@@ -8,6 +8,7 @@ readers filtering on platform or campaign skip row groups.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from adpulse import schemas
+from adpulse.session import path_exists
+
+MART_START = "campaign_performance_daily_start"
 
 
 def table_location(warehouse: str, name: str) -> str:
@@ -86,6 +90,17 @@ def materialize_mart(
     return read_mart(df.sparkSession, path, stamped.schema)
 
 
+def note_mart_start(spark: SparkSession, warehouse: str, first: dt.date) -> None:
+    """Record the first date that the daily mart in ``warehouse`` covers, with events or without."""
+    spark.createDataFrame([(first,)], "first_date date").coalesce(1).write.mode("overwrite").parquet(table_location(warehouse, MART_START))
+
+
+def mart_start(spark: SparkSession, warehouse: str) -> dt.date | None:
+    """The first date that the daily mart in ``warehouse`` covers; None if that isn't recorded."""
+    path = table_location(warehouse, MART_START)
+    return spark.read.parquet(path).first()["first_date"] if path_exists(spark, path) else None
+
+
 def clear_partitions(spark: SparkSession, path: str, values: list, partition_by: str = "event_date") -> None:
     """Overwrite the given partitions of a stored mart with no rows.
 

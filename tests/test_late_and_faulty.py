@@ -98,6 +98,7 @@ VALUES = {
     '{"cpc": []}': "bad_measure", '{"spend_usd": "n/a", "event_id": 3}': "bad_measure",
     "{}": None, ' {"clicks": null, "roas": 1.5e3}\n': None, '{"Clicks": "1", "extra": [1, {"clicks": "x"}]}': None,
     '{"impressions": 123456789012345678901234567890, "timestamp": "?"}': None, '{"impressions": 1.5, "event_type": "other"}': None,
+    '{"event_id": "t"},0]': "bad_json", '{"event_id": "t"},"end":0}': "bad_json", '{"clicks": "1", "clicks": 1, "x": {"y": 1, "y": 2}}': None,
 }
 
 

@@ -6,12 +6,13 @@ import datetime as dt
 import tempfile
 
 import pytest
-from conftest import new_database
+from conftest import new_database, raw_rows, ts
 from pyspark.sql import functions as F
 
 from adpulse.functions import timeparse
 from adpulse.operators import marts, monitoring
 from adpulse.plans import marts as jobs
+from adpulse.plans import reports
 from adpulse.sources import tables, warehouse
 from adpulse.sources.messages import decode_messages, read_message_stream
 from adpulse.streaming import ingest
@@ -176,3 +177,24 @@ def test_the_group_without_a_date_can_be_emptied(spark):
     stored = warehouse.materialize_mart(rows, path)
     warehouse.clear_partitions(spark, path, [None])
     assert [r["platform"] for r in warehouse.read_mart(spark, path, stored.schema).collect()] == ["b"]
+
+
+def test_reports_cover_the_days_they_are_asked_for(spark, tmp_path):
+    # Made-up impressions, one a day over a hundred days.
+    day = lambda k: dt.date(2025, 5, 31) - dt.timedelta(days=k)
+    rows = [
+        {"event_id": f"e{k}", "event_type": "impression", "platform": "meta", "campaign_id": "c", "impressions": 1,
+         "spend_usd": 1.0 if k < 30 else 2.0, "timestamp": f"{day(k)}T10:00:00Z", "ingested_at": ts("2025-06-01T00:00:00"),
+         "topic": "ad_events", "partition": 0, "offset": k, "kafka_timestamp": ts("2025-06-01T00:00:00")}
+        for k in range(100)
+    ]
+    raw_rows(spark, rows).write.parquet(f"{tmp_path}/raw_ad_events.parquet")
+    assert reports.recent_campaigns(spark, f"{tmp_path}", days=90).count() == 91
+    assert reports.kpi_period_change(spark, f"{tmp_path}", days=30).first()["spend_change_pct"] == -50.0
+
+    for days in (30, 90):
+        jobs.build_marts(spark, f"{tmp_path}", f"{tmp_path}/wh{days}", days=days)
+    assert reports.recent_campaigns(spark, f"{tmp_path}", f"{tmp_path}/wh90", days=90).count() == 91
+    assert reports.recent_campaigns(spark, f"{tmp_path}", f"{tmp_path}/wh30").count() == 31
+    with pytest.raises(ValueError):
+        reports.kpi_period_change(spark, f"{tmp_path}", f"{tmp_path}/wh30", days=30)

@@ -229,6 +229,44 @@ def ingest_latency(raw: DataFrame, grain: str = "hour", accuracy: int = 1_000) -
     )
 
 
+def latency_summaries(raw: DataFrame, k: int = 1_000) -> DataFrame:
+    """Per topic and ingest hour: rows, exact sum and maximum of the latency in microseconds, and a sketch of it.
+
+    Summaries of the same hour can be added up, so rows may be summarised as they land. With
+    ``k`` of 1,000 a percentile's rank is within 0.3% of the rows, however many hours are merged.
+    """
+    micros = F.unix_micros("ingested_at") - F.unix_micros("event_ts")
+    return raw.where(F.col("event_ts").isNotNull()).groupBy("topic", F.date_trunc("hour", "ingested_at").alias("ingest_hour")).agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.sum(micros).alias("sum_us"),
+        F.max(micros).alias("max_us"),
+        F.kll_sketch_agg_bigint(micros, k).alias("sketch"),
+        F.max("ingested_at").alias("last_ingested_at"),
+    )
+
+
+def rolling_latency(summaries: DataFrame, days: int = 7) -> DataFrame:
+    """Latency per topic over the ``days`` dates up to each ingest date that has rows, from stored summaries alone."""
+    def merged(df: DataFrame, *keys: str) -> DataFrame:
+        return df.groupBy("topic", *keys).agg(
+            F.sum("rows").alias("rows"), F.sum("sum_us").alias("sum_us"), F.max("max_us").alias("max_us"),
+            F.kll_merge_agg_bigint("sketch").alias("sketch"), F.min("back").alias("back"),
+        )
+
+    daily = merged(summaries.withColumns({"ingest_date": F.to_date("ingest_hour"), "back": F.lit(0)}), "ingest_date")
+    # Each day's summary counts for its own date and those after it.
+    spread = daily.drop("back").withColumn("back", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+    rolling = merged(spread.withColumn("ingest_date", F.date_add("ingest_date", F.col("back"))), "ingest_date").where("back = 0")
+    seconds = lambda us: us / F.lit(1_000_000.0)
+    return rolling.select(
+        "topic", "ingest_date", "rows",
+        seconds(F.col("sum_us").cast("double") / F.col("rows")).alias("mean_s"),
+        seconds(F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.5))).alias("p50_s"),
+        seconds(F.kll_sketch_get_quantile_bigint("sketch", F.lit(0.95))).alias("p95_s"),
+        seconds(F.col("max_us")).alias("max_s"),
+    )
+
+
 LATENESS_DELAYS_MINUTES = (10, 15, 60, 1440)
 
 

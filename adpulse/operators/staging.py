@@ -27,6 +27,10 @@ TIE_BREAK = [
 ]
 
 
+#: All raw columns but the event id; of two deliveries of an event, the one greater in these is the latest.
+LATEST = [*_POSITION, *TIE_BREAK]
+
+
 def latest_first(available: list[str] | None = None) -> list[Column]:
     """Newest delivery first, then the tie-break columns, all descending (NULLs last)."""
     ties = [c for c in TIE_BREAK if available is None or c in available]
@@ -113,9 +117,13 @@ def stage_events(raw: DataFrame, strict_z: bool = False) -> DataFrame:
     Validation runs before deduplication, so an invalid newer copy never hides a
     valid older one. Normalizing, filling and parsing are one projection.
     """
+    return stage_latest(dedup_latest(filter_valid_events(raw)), strict_z=strict_z)
+
+
+def stage_latest(deliveries: DataFrame, *also: str, strict_z: bool = False) -> DataFrame:
+    """The staged columns of deliveries that are already valid and one per event, and the columns ``also``."""
     derived = {**dimension_columns(), **measure_columns(), **event_time_columns(strict_z=strict_z)}
-    deduped = dedup_latest(filter_valid_events(raw))
-    return deduped.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in STAGED_COLUMNS])
+    return deliveries.select(*[derived[c].alias(c) if c in derived else F.col(c) for c in STAGED_COLUMNS], *also)
 
 
 def quarantine_invalid_events(raw: DataFrame) -> DataFrame:

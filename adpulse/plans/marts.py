@@ -190,6 +190,71 @@ def build_marts(
     ).unionByName(checked)
 
 
+def publish_marts(
+    spark: SparkSession, base: str, warehouse: str | None = None, database: str | None = None,
+    as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET,
+) -> DataFrame:
+    """Build both marts beside the published ones, check them, and publish them together.
+
+    A build that stops midway or has a repeated key leaves the published marts as they are.
+    Returns a row per mart as it is published now, and the ``failures`` of this build.
+    """
+    from adpulse.session import new_run_folder
+    from adpulse.sources.publishing import publish_build, read_published, repeated_keys, store_build
+
+    use_utc(spark)
+    run = new_run_folder(spark, "published-marts")
+    root = warehouse or run
+    database = database or f"marts_{run.rpartition('-')[2]}"
+    marts.segment_stage_sums(staged_events(spark, base)).write.parquet(f"{run}/segment_stage_sums")
+    sums = spark.read.parquet(f"{run}/segment_stage_sums")
+    built = {
+        "campaign_performance_daily": marts.daily_from_stage_sums(sums, as_of, days, target),
+        "funnel_analysis": marts.funnel_from_stage_sums(sums),
+    }
+    keys = {"campaign_performance_daily": schemas.DAILY_KEYS, "funnel_analysis": schemas.FUNNEL_KEYS}
+    build = store_build(root, built)
+    failures = {name: repeated_keys(spark.read.parquet(f"{root}/{name}/build={build}"), keys[name]) for name in built}
+    sound = not any(failures.values())
+    if sound:
+        publish_build(spark, root, build, list(built), database)
+    current = read_published(spark, root, list(built))
+    reports = [
+        current.get(name, built[name].limit(0)).agg(
+            F.lit(name).alias("table_name"),
+            F.count(F.lit(1)).alias("rows"),
+            F.count_distinct("event_date").alias("event_dates"),
+            F.min("event_date").alias("first_date"),
+            F.max("event_date").alias("last_date"),
+            F.lit(failures[name]).cast("bigint").alias("failures"),
+            F.lit(sound).alias("published"),
+        )
+        for name in built
+    ]
+    return reports[0].unionByName(reports[1])
+
+
+def refresh_staged_events(
+    spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None, database: str | None = None
+) -> DataFrame:
+    """Merge the deliveries landed at or after ``since`` into the stored staged events.
+
+    Returns the events that were added or replaced. The first run of a ``database`` stores
+    what had landed before ``since``. The store is readable as ``<database>.stg_ad_events`` and,
+    as the staged events are, through ``staged_store.read_store``.
+    """
+    from adpulse.session import new_run_folder
+    from adpulse.sources.staged_store import NAME, create_store, merge_deliveries
+
+    use_utc(spark)
+    run = new_run_folder(spark, "staged-store")
+    location, database = warehouse or run, database or f"staged_{run.rpartition('-')[2]}"
+    raw = tables.raw_ad_events(spark, base)
+    if not spark.catalog.tableExists(f"{database}.{NAME}"):
+        create_store(raw.where(F.col("ingested_at") < F.lit(since)), location, database)
+    return merge_deliveries(raw.where(F.col("ingested_at") >= F.lit(since)), location, database)
+
+
 def refresh_funnel_mart(
     spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adpulse.operators import landing, monitoring
 from adpulse.plans import settings as S
-from adpulse.session import use_utc
+from adpulse.session import new_run_folder, path_exists, use_utc
 from adpulse.sources import tables
 
 
@@ -45,6 +45,22 @@ def ingest_latency(spark: SparkSession, base: str) -> DataFrame:
     return monitoring.ingest_latency(tables.raw_ad_events(spark, base))
 
 
+def rolling_ingest_latency(spark: SparkSession, base: str, summaries: str | None = None, days: int = 7) -> DataFrame:
+    """Ingest latency per topic over the week up to each ingest date, from stored hourly summaries.
+
+    With the ``summaries`` folder of an earlier run only rows landed since are read and
+    summarised; a micro-batch lands whole and with one ingest time.
+    """
+    use_utc(spark)
+    path = summaries or f"{new_run_folder(spark, 'latency')}/summaries"
+    raw = tables.raw_ad_events(spark, base)
+    if path_exists(spark, path):
+        last = spark.read.parquet(path).agg({"last_ingested_at": "max"}).first()[0]
+        raw = raw if last is None else raw.where(raw["ingested_at"] > last)
+    monitoring.latency_summaries(raw).write.mode("append").parquet(path)
+    return monitoring.rolling_latency(spark.read.parquet(path), days)
+
+
 def lateness_profile(spark: SparkSession, base: str) -> DataFrame:
     """Per topic: shares of deliveries later than 10 min, 15 min, 1 h and 1 day, and the largest delay."""
     use_utc(spark)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adpulse.operators import quality
+from adpulse.operators import message_contents, quality
 from adpulse.plans.ingest import hourly_metrics_backfill
 from adpulse.plans.marts import staged_events
 from adpulse.session import use_utc
 from adpulse.sources import tables
+from adpulse.sources.messages import decode_messages
 
 
 def _raw(spark: SparkSession, base: str) -> DataFrame:
@@ -55,3 +56,15 @@ def measure_sums_by_type(spark: SparkSession, base: str) -> DataFrame:
 def campaign_renames(spark: SparkSession, base: str) -> DataFrame:
     """Campaign ids landed under more than one name."""
     return quality.campaign_renames(_raw(spark, base))
+
+
+def message_field_profile(spark: SparkSession, base: str) -> DataFrame:
+    """The JSON fields that producers send per topic, declared or not."""
+    use_utc(spark)
+    return message_contents.field_profile(tables.ad_messages(spark, base))
+
+
+def event_corrections(spark: SparkSession, base: str) -> DataFrame:
+    """Events that were sent again with different content, and what changed."""
+    use_utc(spark)
+    return message_contents.event_corrections(decode_messages(tables.read_table(spark, base, "recent_ad_messages")))

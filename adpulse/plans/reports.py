@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adpulse import schemas
-from adpulse.operators import reports
+from adpulse.operators import campaign_analysis, reports
 from adpulse.operators.budgets import reallocate_budgets
 from adpulse.operators.marts import DAILY_COLUMNS, FUNNEL_COLUMNS
 from adpulse.operators.windows import hourly_campaign_metrics
@@ -193,3 +193,20 @@ def budget_reallocation(
 ) -> DataFrame:
     """Proposed budgets: the same total, moved within limits to the campaigns of highest ROAS."""
     return reallocate_budgets(_daily(spark, base, warehouse, as_of), tables.campaigns(spark, base), max_change)
+
+
+def campaign_alerts(spark: SparkSession, base: str, warehouse: str | None = None, start=S.PERIOD_START, end=S.PERIOD_END) -> DataFrame:
+    """Campaigns whose daily volume, spend or revenue breaks from their own past week."""
+    return campaign_analysis.campaign_alerts(_staged(spark, base, warehouse), start, end)
+
+
+def marginal_roas(spark: SparkSession, base: str, warehouse: str | None = None) -> DataFrame:
+    """What one more dollar of daily spend brings each campaign."""
+    return campaign_analysis.marginal_roas(_daily(spark, base, warehouse))
+
+
+def roas_change_drivers(
+    spark: SparkSession, base: str, warehouse: str | None = None, as_of=S.AS_OF, days: int = S.KPI_DAYS
+) -> DataFrame:
+    """The change in overall ROAS between two periods, explained by campaign."""
+    return campaign_analysis.roas_change_drivers(_daily(spark, base, warehouse, as_of, 2 * days - 1), as_of, days)

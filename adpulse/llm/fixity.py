@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from adpulse.llm.common import stored
+
 #: Bytes of an archive under one lowest range, ranges under one range above, and levels of ranges.
 RANGE_BYTES, FANOUT, LEVELS = 1 << 20, 32, 4
 
@@ -50,7 +52,8 @@ def write_tree(
 def compare_trees(spark: SparkSession, left: str, right: str) -> DataFrame:
     """Records that differ between two replicas whose trees were written by ``write_tree``.
 
-    Compares the roots, then on each level only the ranges below a range that differs.
+    Compares the roots, then on each level only the ranges below a range that differs. These are
+    stored, so that no level repeats the comparisons above it, and equal replicas end the search.
     Returns ``archive, offset, state, left_bytes, right_bytes, left_sha256, right_sha256``;
     ``state`` is ``missing`` (not in the right replica), ``extra`` (only there) or
     ``changed``. Equal replicas give no rows.
@@ -70,6 +73,9 @@ def compare_trees(spark: SparkSession, left: str, right: str) -> DataFrame:
             .where(~F.col("a").eqNullSafe(F.col("b")))
             .select("archive", F.col("node").alias("range"))
         )
+        differ = stored(spark, differ, "differing-ranges")
+        if differ.isEmpty():
+            break
     at_fault = [
         spark.read.parquet(f"{path}/level=0").withColumn("range", F.floor(F.col("node") / RANGE_BYTES))
         .join(differ, ["archive", "range"], "left_semi").drop("range").withColumn(side, F.lit(True))

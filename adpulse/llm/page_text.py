@@ -47,11 +47,18 @@ def label_by_landmark(blocks: list[Block]) -> Labelled | None:
     return labelled if any(main for _, main in labelled) else None
 
 
-def relaid(labelled: Labelled, rng: random.Random) -> Labelled:
+def label_by_length(blocks: list[Block]) -> Labelled:
+    """The page's longer blocks as main text: a guess that only says which texts read like prose."""
+    least = sorted(len(b.text) for b in blocks)[len(blocks) // 4]
+    return [(b, len(b.text) >= least) for b in blocks]
+
+
+def relaid(labelled: Labelled, rng: random.Random, bare: float = 0.0) -> Labelled:
     """The same texts in another layout, as other sites build theirs.
 
     The model then learns the names of many layouts instead of the one its sample happens
-    to have. Each text is marked in the page's source, so labels are known.
+    to have. Each text is marked in the page's source, so labels are known. ``bare`` is the
+    share of layouts whose article has no name at all, and of other parts that hold only text.
     """
     main = [b.text for b, is_main in labelled if is_main]
     other = [b.text for b, is_main in labelled if not is_main] or main[:1]
@@ -72,13 +79,18 @@ def relaid(labelled: Labelled, rng: random.Random) -> Labelled:
             return wrap("<ul>" + "".join(f"<li><a href='#'>-{markup.escape(t[:20])}</a></li>" for t in links) + "</ul>", *AROUND[kind])
         # Comments and sidebars hold prose too, so only their place tells them from the article.
         source = main if kind in ("comments", "sidebar") or rng.random() < 0.3 else other
+        if bare and rng.random() < bare:
+            return wrap(f"-{markup.escape(rng.choice(source))}", *AROUND[kind])
         return wrap("".join(block(rng.choice(source), False, ("p", "div", "span", "h3")) for _ in range(rng.randint(1, 3))), *AROUND[kind])
 
     body = [block(t, True, ("h1", "h2") if i == 0 else ("p", "p", "p", "p", "div", "li", "blockquote", "h2", "td")) for i, t in enumerate(main)]
     if rng.random() < 0.4:
         body.insert(rng.randrange(1, len(body) + 1), part(rng.choice(("advert", "sidebar", "form", "notice"))))
     tags, names = CONTENT
-    article = wrap("".join(body), tags, names)
+    if bare and rng.random() < bare:
+        article = f"<div>{''.join(body)}</div>"
+    else:
+        article = wrap("".join(body), tags, names)
     if rng.random() < 0.3:
         article = wrap(article + (part("comments") if rng.random() < 0.5 else ""), ("main",), names)
     before = [part(k) for k in ("header", "menu", "notice", "advert", "sidebar") if rng.random() < 0.6]
@@ -134,22 +146,32 @@ def fit(pages: list[Labelled], rounds: int = 150, decay: float = 1e-3) -> Model:
 def train(pages: DataFrame, html_col: str = "html", sample: int = 200, layouts: int = 4) -> Model:
     """Learn from about ``sample`` pages that mark their article by an element, and ``layouts`` relaid copies of each.
 
+    Where no page does, the texts of any pages are relaid: a page's longer blocks take the place of
+    an article and the others go around it, so the layouts' labels are still known. Only the relaid
+    copies are learned from then.
+
     The sample is chosen by a hash of the page, so it is the same in every run. Pages of
     over 300 blocks are left out of it.
     """
-    text = text_of(html_col)
-    marked = pages.where(F.lower(text).rlike("<(article|main)[ >]")).select(text.alias("html"))
-    count = marked.count()
-    part = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / (1 << 30)
-    rows = marked.where(part < sample / max(count, 1)).where(F.length("html") < 1_000_000).limit(2 * sample).collect()
+    html = pages.select(text_of(html_col).alias("html"))
     rng, found = random.Random(7), []
-    for html in sorted(r["html"] for r in rows):
-        labelled = label_by_landmark(page_blocks(html))
-        if labelled and len(labelled) <= 300:
+    for blocks in _sampled(html.where(F.lower("html").rlike("<(article|main)[ >]")), sample):
+        labelled = label_by_landmark(blocks)
+        if labelled:
             found += [labelled, *[relaid(labelled, rng) for _ in range(layouts)]]
+    if not found:
+        for blocks in _sampled(html, sample):
+            found += [relaid(label_by_length(blocks), rng, bare=0.5) for _ in range(layouts)]
     return fit(found)
 
 
+def _sampled(html: DataFrame, sample: int) -> list[list[Block]]:
+    """The blocks of about ``sample`` pages."""
+    part = F.pmod(F.xxhash64("html"), F.lit(1 << 30)) / (1 << 30)
+    rows = html.where(part < sample / max(html.count(), 1)).where(F.length("html") < 1_000_000).limit(2 * sample).collect()
+    return [blocks for blocks in map(page_blocks, sorted(r["html"] for r in rows)) if 0 < len(blocks) <= 300]
+
+
 def main_blocks(model: Model, blocks: list[Block]) -> list[str]:
     """Texts of the blocks that the most likely labelling (Viterbi) calls main text."""
     (stay_out, enter), (leave, stay_in) = model.pairs

@@ -22,25 +22,28 @@ el los las y del se por para con no su al lo como más pero
 class Threshold(NamedTuple):
     """A document passes if ``low <= measure <= high``; None leaves a side open.
 
-    Texts of fewer than ``least_words`` words pass without being measured.
+    Texts of fewer than ``least_words`` words pass without being measured, and so do texts of
+    ``most_bytes`` or more bytes a character: these are in scripts that the measure doesn't know.
     """
 
     measure: str
     low: float | None
     high: float | None
     least_words: int = 0
+    most_bytes: float | None = None
 
 
 #: Loose limits that ordinary prose of any of the languages keeps. At least one word in six of
 #: such prose is a stop word, so 25 words have none by chance in one text of a hundred; fewer
 #: words without any say little. Repeated lines count by their characters: a short heading that
-#: returns below a long text is no sign of junk.
+#: returns below a long text is no sign of junk. The stop words are of languages in Latin script, in
+#: which hardly a text takes 1.4 bytes a character in UTF-8; Greek, Cyrillic or Chinese ones take more.
 THRESHOLDS = (
     Threshold("n_words", 10, None),
     Threshold("repeat_word_ratio", None, 0.2),
     Threshold("mean_word_chars", 2, 14),
     Threshold("symbol_ratio", None, 0.2),
-    Threshold("stop_word_ratio", 0.02, None, least_words=25),
+    Threshold("stop_word_ratio", 0.02, None, least_words=25, most_bytes=1.4),
     Threshold("dup_line_char_ratio", None, 0.3),
 )
 
@@ -101,6 +104,7 @@ def text_measures(text: Column) -> Column:
                     F.size(F.filter(w, lambda x: x.isin(stops))).cast("long").alias("n_stop_words"),
                     chars(ls).alias("line_chars"),
                     (chars(ls) - chars(once)).alias("dup_line_chars"),
+                    (F.octet_length(text) / F.greatest(F.length(text), F.lit(1))).alias("bytes_per_char"),
                 ),
             ),
         ),
@@ -112,6 +116,7 @@ def ratios(m: Column) -> dict[str, Column]:
     per = lambda n, d: F.when(m[d] > 0, m[n] / m[d]).otherwise(0.0)
     return {
         "n_words": m["n_words"],
+        "bytes_per_char": m["bytes_per_char"],
         "mean_word_chars": per("word_chars", "n_words"),
         "symbol_ratio": per("n_symbols", "word_chars"),
         "stop_word_ratio": per("n_stop_words", "n_words"),
@@ -126,6 +131,8 @@ def compile_thresholds(table: Sequence[Threshold], measures: dict[str, Column])
     passes = F.lit(True)
     for rule in table:
         short = measures["n_words"] < rule.least_words if rule.least_words else F.lit(False)
+        if rule.most_bytes is not None:
+            short |= measures["bytes_per_char"] >= rule.most_bytes
         if rule.low is not None:
             passes &= short | (measures[rule.measure] >= rule.low)
         if rule.high is not None:

@@ -40,34 +40,49 @@ def match_spans(text: Column, rule: SecretRule) -> Column:
     """Spans (characters, end exclusive) of a rule's leftmost non-overlapping matches.
 
     Splitting the text at the matches gives the gaps between them; the running length of
-    gaps and matches is each match's place.
+    gaps and matches is each match's place. It runs over parts of the matches, of as many each
+    as there are parts: adding to one long array would copy it for every match.
     """
-    pattern = F.lit(rule.pattern)
-    start = lambda done, x: done["at"] + F.length(x["gap"])
-    end = lambda done, x: start(done, x) + F.length(x["hit"])
+    length = lambda x: F.length(x["gap"]) + F.length(x["hit"])
 
-    def place(hits: Column) -> Column:
-        steps = F.arrays_zip(
-            F.split(text, rule.pattern, -1).alias("gap"),
-            hits.alias("hit"),
-            F.regexp_extract_all(text, pattern, F.lit(rule.group)).alias("value"),
-        )
-        nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
+    def placed(part: Column, first: Column) -> Column:
+        """Spans of one part's matches, which begins at ``first``."""
         return F.aggregate(
-            F.slice(steps, 1, F.size(hits)),
-            nothing,
+            part,
+            F.struct(first.alias("at"), F.array().cast(_SPANS).alias("spans")),
             lambda done, x: F.struct(
-                end(done, x).alias("at"),
+                (done["at"] + length(x)).alias("at"),
                 F.when(
                     F.length(x["value"]) >= rule.least,
-                    F.concat(done["spans"], F.array(F.struct(start(done, x).alias("start"), end(done, x).alias("end")))),
+                    F.concat(done["spans"], F.array(F.struct(
+                        (done["at"] + F.length(x["gap"])).alias("start"), (done["at"] + length(x)).alias("end")
+                    ))),
                 ).otherwise(done["spans"]).alias("spans"),
             ),
             lambda done: done["spans"],
         )
 
-    found = F.regexp_extract_all(text, pattern, F.lit(0))
-    return let(found, lambda hits: F.when(F.size(hits) > 0, place(hits)).otherwise(F.array().cast(_SPANS)))
+    def place(parts: Column) -> Column:
+        sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda n, x: n + length(x)))
+        firsts = F.aggregate(sizes, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
+        return F.flatten(F.zip_with(parts, F.slice(firsts, 1, F.size(parts)), placed))
+
+    def spans(hits: Column) -> Column:
+        steps = F.arrays_zip(
+            F.split(text, rule.pattern, -1).alias("gap"),
+            hits.alias("hit"),
+            F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"),
+        )
+        width = F.ceil(F.sqrt(F.size(hits))).cast("int")
+        last = F.floor((F.size(hits) - 1) / width).cast("int")
+        cut = lambda all_steps: F.transform(
+            F.sequence(F.lit(0), last),
+            lambda k: F.slice(all_steps, k * width + 1, F.least(width, F.size(hits) - k * width)),
+        )
+        return let(let(steps, cut), place)
+
+    found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
+    return let(found, lambda hits: F.when(F.size(hits) > 0, spans(hits)).otherwise(F.array().cast(_SPANS)))
 
 
 def read_ledger(spark: SparkSession, path: str) -> DataFrame:

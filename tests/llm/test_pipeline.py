@@ -50,6 +50,15 @@ def test_copies_go_whatever_their_ids(spark):
     assert [(i, t.replace("  ", " ")) for i, t in found] == sorted([(7, one), (0, two), (7, three)])
 
 
+def test_columns_named_like_those_of_a_stage(spark):
+    rows = [(k, prose_of(k % 3) + " token = abcdefghijklmnop", None, None, 1, "b", k, "r", "f") for k in range(6)]  # made up
+    docs = spark.createDataFrame(rows, f"{SCHEMA}, number long, Row string, findings string")
+    for _, stage in pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, "")
+    assert docs.columns[5:] == ["blob", "number", "Row", "findings"]
+    assert sorted(r[5:] for r in docs.collect()) == [("b", k, "r", "f") for k in range(3)]
+
+
 def test_no_documents(spark, tmp_path):
     spark.createDataFrame([], SCHEMA).write.parquet(f"{tmp_path}/documents.parquet")
     assert pipeline.run(spark, str(tmp_path)).count() == 0

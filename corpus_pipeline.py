@@ -7,6 +7,8 @@ shared checkpoint folder and read again, so a lost executor costs part of one st
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,20 +23,26 @@ from adpulse.session import new_run_folder
 from adpulse.sources.tables import read_table
 
 
-def _numbered(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """``docs`` with a ``__row`` that no two rows share, in the order of doc_id, NULL last.
+def _unused(docs: DataFrame, name: str) -> str:
+    """``name``, or a longer one if the documents have such a column."""
+    taken = {c.lower() for c in docs.columns}
+    while name in taken:
+        name += "_"
+    return name
 
-    Stored, so every later read sees the same numbers.
-    """
-    docs = stored(spark, docs.withColumn("__number", F.monotonically_increasing_id()), "numbered-documents")
-    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("name"), F.col("__number").alias("number"))
-    return docs.withColumn("__row", row)
 
+def _one_each(spark: SparkSession, docs: DataFrame, kept: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The rows of ``docs`` that ``kept`` chooses.
 
-def _only(docs: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of the numbered ``docs`` whose ``__row`` is in ``rows``, as they were before they got numbers."""
-    wanted = rows.select(F.col("__row")["number"].alias("__number"))
-    return docs.join(wanted, "__number", "left_semi").drop("__number", "__row")
+    It gets the documents and the name of a column that no two rows share, in the order of doc_id,
+    NULL last, and returns that column of the rows that stay. The numbers are stored, so
+    every later read sees the same ones.
+    """
+    number, row = _unused(docs, "number"), _unused(docs, "row")
+    numbered = stored(spark, docs.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), F.col("doc_id").alias("name"), F.col(number).alias("number"))
+    chosen = kept(numbered.withColumn(row, key), row).select(F.col(row)["number"].alias(number))
+    return numbered.join(chosen, number, "left_semi").select(*[F.col(f"`{c}`") for c in docs.columns])
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,23 +52,22 @@ def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of exact copies, whether or not its id is missing or used again."""
-    docs = _numbered(spark, docs)
-    return _only(docs, find_copies(docs, "__row").where("kept"))
+    return _one_each(spark, docs, lambda rows, row: find_copies(rows, row).where("kept"))
 
 
 def distant_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keeps one row of each group of near-duplicates, that with the smallest id."""
-    docs = _numbered(spark, docs)
-    return _only(docs, find_near_copies(docs, "__row").where("__row = component_id"))
+    return _one_each(spark, docs, lambda rows, row: find_near_copies(rows, row).where(F.col(row) == F.col("component_id")))
 
 
 def masked_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replaces each secret by ``[secret]``; all documents stay, and n_chars follows the text."""
     found = scan_versions(docs, f"{new_run_folder(spark, 'secret-ledger')}/scans", ["doc_id"])
-    secrets = found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"]).toDF("__blob", "__findings")
-    masked = F.when(F.col("__blob").isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col("__findings")))
-    changed = {"text": masked, "n_chars": F.when(F.col("__blob").isNull(), F.col("n_chars")).otherwise(F.length(masked).cast("long"))}
-    return docs.join(secrets, F.unhex(F.sha2(text_of("text"), 256)) == F.col("__blob"), "left").select(
+    blob, spans = _unused(docs, "blob"), _unused(docs, "findings")
+    secrets = found.where(F.size("findings") > 0).select("blob", "findings").dropDuplicates(["blob"]).toDF(blob, spans)
+    masked = F.when(F.col(blob).isNull(), F.col("text")).otherwise(mask_spans(F.col("text"), F.col(spans)))
+    changed = {"text": masked, "n_chars": F.when(F.col(blob).isNull(), F.col("n_chars")).otherwise(F.length(masked).cast("long"))}
+    return docs.join(secrets, F.unhex(F.sha2(text_of("text"), 256)) == F.col(blob), "left").select(
         *[changed.get(c, F.col(f"`{c}`")).alias(c) for c in docs.columns]
     )
 

@@ -15,6 +15,7 @@ from adpulse.llm import (
     exact_dedup, language_spans, line_dedup, merge_replay, packing, page_text, phrases, quality_rules, secret_ledger, simhash,
     token_alignment, token_planes,
 )
+from adpulse.llm.common import stored
 from adpulse.session import new_run_folder
 from adpulse.sources.tables import read_table
 
@@ -57,9 +58,12 @@ def document_secrets(spark: SparkSession, base: str, ledger: str | None = None)
 
 
 def byte_pair_round_trip(spark: SparkSession, base: str) -> DataFrame:
-    """Encode every document with a multilingual byte-level vocabulary and decode it again."""
+    """Encode every document with a multilingual byte-level vocabulary and decode it again.
+
+    The ids are stored in between, so that a core never runs both at once.
+    """
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    encoded = merge_replay.encode_documents(read_table(spark, base, "documents"), ranks)
+    encoded = stored(spark, merge_replay.encode_documents(read_table(spark, base, "documents"), ranks), "document-ids")
     return merge_replay.decode_documents(encoded, ranks).select(
         "doc_id",
         (F.length("ids") / 4).cast("long").alias("n_tokens"),

@@ -32,6 +32,8 @@ RULES = (
     SecretRule("hex", 1, r"[0-9a-f]{16,}", 0, 16),
 )
 
+#: Matches whose places are worked out in one array.
+AT_ONCE = 500
 _SPANS = "array<struct<start:int,end:int>>"
 _LEDGER = f"blob binary, scans array<struct<kind:string,version:int,spans:{_SPANS}>>"
 
@@ -40,46 +42,44 @@ def match_spans(text: Column, rule: SecretRule) -> Column:
     """Spans (characters, end exclusive) of a rule's leftmost non-overlapping matches.
 
     Splitting the text at the matches gives the gaps between them; the running length of
-    gaps and matches is each match's place. It runs over parts of the matches, of as many each
-    as there are parts: adding to one long array would copy it for every match.
+    gaps and matches is each match's place. Adding to an array copies it, so a text with more than
+    ``AT_ONCE`` matches is gone through in parts of that many, each from where the last one ended.
     """
     length = lambda x: F.length(x["gap"]) + F.length(x["hit"])
 
-    def placed(part: Column, first: Column) -> Column:
-        """Spans of one part's matches, which begins at ``first``."""
+    def placed(steps: Column, first: Column) -> Column:
+        """Spans of the matches in ``steps``, which begin at ``first``."""
+        start = lambda done, x: done["at"] + F.length(x["gap"])
         return F.aggregate(
-            part,
+            steps,
             F.struct(first.alias("at"), F.array().cast(_SPANS).alias("spans")),
             lambda done, x: F.struct(
                 (done["at"] + length(x)).alias("at"),
                 F.when(
                     F.length(x["value"]) >= rule.least,
-                    F.concat(done["spans"], F.array(F.struct(
-                        (done["at"] + F.length(x["gap"])).alias("start"), (done["at"] + length(x)).alias("end")
-                    ))),
+                    F.concat(done["spans"], F.array(F.struct(start(done, x).alias("start"), (done["at"] + length(x)).alias("end")))),
                 ).otherwise(done["spans"]).alias("spans"),
             ),
             lambda done: done["spans"],
         )
 
-    def place(parts: Column) -> Column:
+    def in_parts(parts: Column) -> Column:
         sizes = F.transform(parts, lambda part: F.aggregate(part, F.lit(0), lambda n, x: n + length(x)))
         firsts = F.aggregate(sizes, F.array(F.lit(0)), lambda done, n: F.concat(done, F.array(F.element_at(done, -1) + n)))
         return F.flatten(F.zip_with(parts, F.slice(firsts, 1, F.size(parts)), placed))
 
     def spans(hits: Column) -> Column:
-        steps = F.arrays_zip(
-            F.split(text, rule.pattern, -1).alias("gap"),
-            hits.alias("hit"),
-            F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"),
+        steps = F.slice(
+            F.arrays_zip(
+                F.split(text, rule.pattern, -1).alias("gap"),
+                hits.alias("hit"),
+                F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(rule.group)).alias("value"),
+            ), 1, F.size(hits),
         )
-        width = F.ceil(F.sqrt(F.size(hits))).cast("int")
-        last = F.floor((F.size(hits) - 1) / width).cast("int")
-        cut = lambda all_steps: F.transform(
-            F.sequence(F.lit(0), last),
-            lambda k: F.slice(all_steps, k * width + 1, F.least(width, F.size(hits) - k * width)),
+        parts = lambda found: F.transform(
+            F.sequence(F.lit(1), F.size(hits), F.lit(AT_ONCE)), lambda at: F.slice(found, at, AT_ONCE)
         )
-        return let(let(steps, cut), place)
+        return F.when(F.size(hits) <= AT_ONCE, placed(steps, F.lit(0))).otherwise(let(let(steps, parts), in_parts))
 
     found = F.regexp_extract_all(text, F.lit(rule.pattern), F.lit(0))
     return let(found, lambda hits: F.when(F.size(hits) > 0, spans(hits)).otherwise(F.array().cast(_SPANS)))

@@ -255,6 +255,52 @@ def refresh_staged_events(
     return merge_deliveries(raw.where(F.col("ingested_at") >= F.lit(since)), location, database)
 
 
+def refresh_marts(
+    spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None, database: str | None = None,
+    as_of=S.AS_OF, days: int = S.LOOKBACK_DAYS, target: float = S.ROAS_TARGET,
+) -> DataFrame:
+    """Bring the stored staged events and both marts up to date with what landed at or after ``since``.
+
+    The merge of the new deliveries tells which events changed, and so which dates: those they
+    are on now and were on before. Only these are summed again, from the stored staged events, so
+    the raw history is not read at all. Marts that don't exist yet are built in full.
+    Returns the rows that each mart now has on each of the dates.
+    """
+    from adpulse.session import new_run_folder, path_exists
+    from adpulse.sources.staged_store import read_store
+    from adpulse.sources.warehouse import materialize_mart, read_mart, replace_dates
+
+    run = new_run_folder(spark, "marts-refresh")
+    root, database = warehouse or run, database or f"staged_{run.rpartition('-')[2]}"
+    changes = refresh_staged_events(spark, base, since, root, database)
+    were = F.when(F.col("change") == "updated", F.array("event_date", "previous_event_date")).otherwise(F.array("event_date"))
+    changes.select(F.explode(were).alias("event_date")).distinct().write.parquet(f"{run}/touched_dates")
+    dates = spark.read.parquet(f"{run}/touched_dates")
+    staged = read_store(spark, database)
+    on_dates = F.broadcast(dates.withColumnRenamed("event_date", "touched"))
+
+    paths = {name: f"{root}/{name}" for name in ("campaign_performance_daily", "funnel_analysis")}
+    exists = all(path_exists(spark, path) for path in paths.values())
+    if exists:
+        staged = staged.join(on_dates, F.col("event_date").eqNullSafe(F.col("touched")), "left_semi")
+    marts.segment_stage_sums(staged).write.parquet(f"{run}/segment_stage_sums")
+    sums = spark.read.parquet(f"{run}/segment_stage_sums")
+    built = {
+        "campaign_performance_daily": (marts.daily_from_stage_sums(sums, as_of, days, target), marts.lookback(dates, as_of, days)),
+        "funnel_analysis": (marts.funnel_from_stage_sums(sums), dates),
+    }
+    reports = []
+    for name, (fresh, of_dates) in built.items():
+        if exists:
+            fresh.write.parquet(f"{run}/{name}_dates")
+            replace_dates(spark.read.parquet(f"{run}/{name}_dates"), paths[name], of_dates)
+        else:
+            materialize_mart(fresh, paths[name])
+        rows = read_mart(spark, paths[name], fresh.schema).join(on_dates, F.col("event_date").eqNullSafe(F.col("touched")), "left_semi")
+        reports.append(rows.groupBy(F.lit(name).alias("table_name"), "event_date").agg(F.count(F.lit(1)).alias("rows")))
+    return reports[0].unionByName(reports[1])
+
+
 def refresh_funnel_mart(
     spark: SparkSession, base: str, since=S.REFRESH_SINCE, warehouse: str | None = None
 ) -> DataFrame:

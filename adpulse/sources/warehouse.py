@@ -125,6 +125,14 @@ def clear_partitions(spark: SparkSession, path: str, values: list, partition_by:
         spark.sql(f"DROP TABLE IF EXISTS {table}")
 
 
+def replace_dates(fresh: DataFrame, path: str, dates: DataFrame) -> None:
+    """Replace a stored mart's rows of ``dates`` by the stored table ``fresh``; a date without rows there is emptied."""
+    materialize_mart(fresh, path, dynamic=True)
+    held = fresh.select(F.col("event_date").alias("held")).distinct()
+    emptied = dates.join(held, F.col("event_date").eqNullSafe(F.col("held")), "left_anti").collect()  # bounded by the calendar
+    clear_partitions(fresh.sparkSession, path, [r["event_date"] for r in emptied])
+
+
 def read_mart(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Scan a stored table; with its declared schema, one without rows yet reads as empty."""
     return (spark.read.schema(schema) if schema else spark.read).parquet(path)

@@ -105,3 +105,23 @@ def test_rolling_latency_from_summaries(spark, tables_root, tmp_path):
             places = [i + 1 for i, v in enumerate(values) if v / 1e6 == value]
             assert places and min(abs(p - math.ceil(q * len(values))) for p in places) <= 0.01 * len(values)
     assert health.rolling_ingest_latency(spark, base, path).count() == len(found)
+
+
+def test_refreshed_marts_equal_a_rebuild(spark, tables_root, tmp_path):
+    raw = tables.raw_ad_events(spark, f"{tables_root}/sf0.001")
+    first, last = raw.agg(F.min("ingested_at"), F.max("ingested_at")).first()
+    middle = first + (last - first) / 2
+    raw.where(F.col("ingested_at") < F.lit(middle)).write.parquet(f"{tmp_path}/early/raw_ad_events.parquet")
+    raw.write.parquet(f"{tmp_path}/late/raw_ad_events.parquet")
+    root, database = f"{tmp_path}/wh", new_database()
+    jobs.refresh_marts(spark, f"{tmp_path}/early", first, root, database)
+    for _ in range(2):  # the second time nothing changes
+        report = jobs.refresh_marts(spark, f"{tmp_path}/late", middle, root, database).collect()
+        for name, rebuilt in (
+            ("campaign_performance_daily", jobs.daily_performance(spark, f"{tmp_path}/late")),
+            ("funnel_analysis", jobs.funnel(spark, f"{tmp_path}/late")),
+        ):
+            stored = spark.read.parquet(f"{root}/{name}")
+            assert same(rebuilt, stored)
+            counts = {r.event_date: r["count"] for r in rebuilt.groupBy("event_date").count().collect()}
+            assert all(counts[r.event_date] == r.rows for r in report if r.table_name == name)

@@ -11,7 +11,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from adpulse import schemas
@@ -85,20 +85,39 @@ DECLARED_CHECKS = [
 ]
 
 
-def run_checks(tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS) -> DataFrame:
+def _row_level(table: str, checks: list[Check]) -> list[Check]:
+    return [c for c in checks if c.table == table and c.test != "unique"]
+
+
+def watch(df: DataFrame, table: str, checks: list[Check] = DECLARED_CHECKS) -> tuple[DataFrame, Observation]:
+    """``df`` with the table's row-level checks taken while a job reads it, at no scan of their own.
+
+    Give the observation to ``run_checks`` once that job is done. Work that is repeated after a
+    lost executor can count a failing row again, but never fails a check that passes.
+    """
+    observation = Observation()
+    counts = [F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(_row_level(table, checks))]
+    return df.observe(observation, *counts), observation
+
+
+def run_checks(
+    tables: dict[str, DataFrame], checks: list[Check] = DECLARED_CHECKS, watched: dict[str, Observation] | None = None
+) -> DataFrame:
     """One row per check: table_name, column_name, test, failures, passed.
 
-    Row-level checks of a table share a single scan (one conditional count each);
-    a uniqueness check counts distinct values held by more than one row.
+    Row-level checks of a table share a single scan (one conditional count each), or
+    need none if the table was ``watched``; a uniqueness check counts distinct values held by
+    more than one row.
     """
     parts = []
     for name, df in tables.items():
         mine = [c for c in checks if c.table == name]
-        row_level = [c for c in mine if c.test != "unique"]
+        row_level = _row_level(name, checks)
         if row_level:
-            counts = df.agg(
-                *[F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(row_level)]
-            )
+            if watched and name in watched:
+                counts = df.sparkSession.range(1).select(*[F.lit(n).alias(c) for c, n in watched[name].get.items()])
+            else:
+                counts = df.agg(*[F.count_if(c.violation()).alias(f"c{i}") for i, c in enumerate(row_level)])
             stacked = F.inline(
                 F.array(
                     *[

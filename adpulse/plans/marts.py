@@ -151,7 +151,9 @@ def build_marts(
     raw = tables.raw_ad_events(spark, base)
     # Deduplicate once: the staged events feed both the partial sums and the checks.
     staged_path = f"{root}/stg_ad_events"
-    stage = staging.stage_events(raw)
+    # The row-level checks of both are taken on the way.
+    seen, raw_checks = quality.watch(raw, "raw_ad_events")
+    stage, staged_checks = quality.watch(staging.stage_events(seen), "stg_ad_events")
     stage.write.mode("overwrite").parquet(staged_path)
     staged = wh.publish_view(wh.read_mart(spark, staged_path, stage.schema), "stg_ad_events")
 
@@ -171,7 +173,10 @@ def build_marts(
     streamed = f"{root}/hourly_campaign_metrics"
     landed = path_exists(spark, streamed)
     hourly = wh.read_mart(spark, streamed, schemas.HOURLY_METRICS) if landed else hourly_campaign_metrics(raw)
-    checks = quality.run_checks({"raw_ad_events": raw, "hourly_campaign_metrics": hourly, "stg_ad_events": staged})
+    checks = quality.run_checks(
+        {"raw_ad_events": raw, "hourly_campaign_metrics": hourly, "stg_ad_events": staged},
+        watched={"raw_ad_events": raw_checks, "stg_ad_events": staged_checks},
+    )
     checks_path = f"{root}/data_checks"
     checks.withColumn("checked_at", F.current_timestamp()).write.mode("overwrite").parquet(checks_path)
 

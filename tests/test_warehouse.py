@@ -13,6 +13,7 @@ from adpulse.functions import timeparse
 from adpulse.operators import marts, monitoring
 from adpulse.plans import marts as jobs
 from adpulse.plans import reports
+from adpulse.plans.checks import data_checks
 from adpulse.sources import tables, warehouse
 from adpulse.sources.messages import decode_messages, read_message_stream
 from adpulse.streaming import ingest
@@ -198,3 +199,11 @@ def test_reports_cover_the_days_they_are_asked_for(spark, tmp_path):
     assert reports.recent_campaigns(spark, f"{tmp_path}", f"{tmp_path}/wh30").count() == 31
     with pytest.raises(ValueError):
         reports.kpi_period_change(spark, f"{tmp_path}", f"{tmp_path}/wh30", days=30)
+
+
+def test_checks_taken_while_writing_equal_those_of_a_scan(spark, tables_root, tmp_path):
+    base = f"{tables_root}/odd"
+    jobs.build_marts(spark, base, str(tmp_path))
+    taken = {tuple(r)[:5] for r in spark.read.parquet(f"{tmp_path}/data_checks").drop("checked_at").collect()}
+    assert taken == {tuple(r) for r in data_checks(spark, base).collect()}
+    assert any(r[3] for r in taken if r[0] == "raw_ad_events")

@@ -50,7 +50,7 @@ def _passes(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return bits[place >> np.uint64(3)] >> (place & np.uint64(7)).astype(np.uint8) & 1 == 1
 
 
-def count_phrases(texts: DataFrame, size: int, sieves: list[Broadcast], block_bytes: int = 8_000_000) -> DataFrame:
+def count_phrases(texts: DataFrame, size: int, sieves: list[Broadcast], block_bytes: int = 5_000_000) -> DataFrame:
     """``lang, w1 .. w<size>, n``: how often each phrase occurs within the pieces of all ``texts(lang, text)``.
 
     Of two and three words only phrases that pass the sieves are counted: each word the

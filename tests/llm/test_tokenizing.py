@@ -124,3 +124,25 @@ def test_words_encoded_together_keep_their_own_ids(name):
         encoder.forget()
         found = [ids.tolist() for part in group for ids in encoder.encode(part, 7)]
         assert found == [ids + [7] for ids in plain]
+
+
+class WithoutPlaces:
+    """A tokenizer that refuses to track where in a text each token was found, which is slow."""
+
+    def __init__(self, tokenizer):
+        self.__dict__["tokenizer"] = tokenizer
+
+    def __getattr__(self, name):
+        assert name != "encode_batch"
+        return getattr(self.tokenizer, name)
+
+    def __setattr__(self, name, value):
+        setattr(self.tokenizer, name, value)
+
+
+@pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
+def test_words_are_told_apart_without_their_tokens_places(name):
+    encoder = WordEncoder(read_definition(os.path.join(FOLDER, name)))
+    encoder.tokenizer = WithoutPlaces(encoder.tokenizer)
+    texts = [t or "" for t in ODD] + random_texts(300) + ["a\0b \0 c", "Å ﬁ ǅ e\u0301\u0323 \u0301x \x85 \u2028y"]  # made up
+    assert [f.tolist() for f in encoder.encode(texts, 7)] == reference(name, texts, 7)

@@ -7,7 +7,7 @@ import re
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import count, islice
+from itertools import chain, count, islice
 
 import numpy as np
 import pyarrow as pa
@@ -56,7 +56,7 @@ class Aligner:
         pieces = [(self.b.id_to_piece(i), self.b.is_byte(i)) for i in range(self.b.get_piece_size())]
         self.b_bytes = [bytes([int(p[3:5], 16)]) if byte else p.replace("▁", " ").encode() for p, byte in pieces]
         self.a_size, self.b_size = (np.array([*map(len, t)], np.int64) for t in (self.a_bytes, self.b_bytes))
-        self.space = ([self.b.piece_to_id("▁")], [(0, 0)])  # what a space alone gives; without it, the text would be empty
+        self.space = [self.b.piece_to_id("▁")]  # what a space alone gives; without it, the text would be empty
         # A token's number with what follows it in the list of groups.
         self.shown = [f"{i}{end}" for end, n in ((",", len(names)), ("|", len(names)), (",", len(pieces)), (";", len(pieces))) for i in range(n)]
         self.shown_from = np.cumsum([0, len(names), len(names), len(pieces)])
@@ -79,7 +79,7 @@ class Aligner:
         Many words are encoded as one text, since a call for each would cost more than its
         encoding. One that ends in white space goes alone, as it would join with the next.
         """
-        new = list(islice(self.number, len(self.groups), None))
+        new = list(islice(reversed(self.number), len(self.number) - len(self.groups)))[::-1]
         self.groups += [None] * len(new)
         self.counts = np.concatenate([self.counts, np.zeros((len(new), 3), np.int64)])
         self.starts, self.sizes = (np.concatenate([x, np.zeros(len(new), np.int64)]) for x in (self.starts, self.sizes))
@@ -100,28 +100,17 @@ class Aligner:
         """Align runs of words; their links, and the runs whose tokens' bytes aren't those of the text."""
         texts = ["".join([new[i] for i in run]) for run in runs]
         raw = [t.encode() for t in texts]
-        a = [(e.ids, e.offsets) for e in self.a.encode_batch(texts, add_special_tokens=False)]
-        b = [
-            (m["ids"], m["offsets"]) if m["ids"] else self.space
-            for m in self.b.encode([r[1:] for r in raw], return_type="offset_mapping", num_threads=1)
-        ]
+        a = [e.ids for e in self.a.encode_batch_fast(texts, add_special_tokens=False)]
+        b = [x or self.space for x in self.b.encode([r[1:] for r in raw], out_type=int, num_threads=1)]
         sound = [
-            b"".join([self.a_bytes[i] for i in x]) == r == b"".join([self.b_bytes[i] for i in y]) for r, (x, _), (y, _) in zip(raw, a, b)
+            b"".join(map(self.a_bytes.__getitem__, x)) == r == b"".join(map(self.b_bytes.__getitem__, y)) for r, x, y in zip(raw, a, b)
         ]
         unsound = [run for run, ok in zip(runs, sound) if not ok]
-        runs, raw, a, b = ([x for x, ok in zip(rows, sound) if ok] for rows in (runs, raw, a, b))
-        text = np.frombuffer(b"".join(raw), np.uint8)
-        base = np.cumsum([0, *map(len, raw)])[:-1]
-
-        # A's spans count characters from the start of each text, B's count bytes and lack the space before it.
-        ids = np.array([i for x, _ in a for i in x], np.int64)
-        spans = np.array([s for _, x in a for s in x], np.int64).reshape(-1, 2)
-        letters = np.append(np.flatnonzero((text & 0xC0) != 0x80), len(text))
-        spans = letters[spans + np.repeat(np.searchsorted(letters, base), [len(x) for x, _ in a])[:, None]]
-        a_cuts = _refined(spans, self.a_size[ids])
-        pieces = np.array([i for x, _ in b for i in x], np.int64)
-        spans = np.array([s for _, x in b for s in x], np.int64).reshape(-1, 2)
-        b_cuts = _refined(spans + 1 + np.repeat(base, [len(x) for x, _ in b])[:, None], self.b_size[pieces])
+        runs, a, b = ([x for x, ok in zip(rows, sound) if ok] for rows in (runs, a, b))
+
+        # The tokens' bytes are those of the texts, so their lengths tell where each one ends.
+        ids, pieces = (np.fromiter(chain.from_iterable(x), np.int64) for x in (a, b))
+        a_cuts, b_cuts = np.cumsum(self.a_size[ids]), np.cumsum(self.b_size[pieces])
 
         common = np.intersect1d(a_cuts, b_cuts, assume_unique=True)
         every = np.union1d(a_cuts, b_cuts)  # between two cuts lie one token of A and one of B: a link
@@ -148,15 +137,6 @@ class Aligner:
         return links, unsound
 
 
-def _refined(spans: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-    """Where each token ends, in bytes.
-
-    Its span says so, unless the token is only part of a character: the span then covers more
-    or less than the token's decoded bytes, which are counted on instead.
-    """
-    return np.where(spans[:, 1] - spans[:, 0] == sizes, spans[:, 1], np.cumsum(sizes))
-
-
 @lru_cache(maxsize=1)
 def aligner(definition: str, model: bytes) -> Aligner:
     return Aligner(definition, model)
@@ -212,8 +192,7 @@ def align_documents(
     links, ``n_best`` counts the links whose pair is the most frequent of its B id, ties
     included.
 
-    Tokens end where the tokenizers' spans say; those that are part of a character are told
-    apart by their decoded bytes. Each task aligns the distinct words of a block of texts once.
+    Tokens end where their decoded bytes do. Each task aligns the distinct words of a block of texts once.
     What leaves it for the count over all texts is a row per pair and block, so a pair in
     every text is no hot key. The counts then come back to the block, which is stored.
 

@@ -7,6 +7,7 @@ import random
 import re
 from collections import Counter, defaultdict
 from string import ascii_lowercase, ascii_uppercase
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,6 +164,17 @@ def test_aligned_tokens_equal_whole_texts(spark):
         assert row["n_best"] == sum(times[p] == best[p[1]] for p in links)
 
 
+def test_alignment_needs_ids_alone():
+    folder = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(folder, "byte_bpe_50k.json"), encoding="utf-8") as vocabulary, open(os.path.join(folder, "piece_bpe_32k.model"), "rb") as model:
+        known = token_alignment.Aligner(vocabulary.read(), model.read())
+    encode = known.b.encode
+    known.b = SimpleNamespace(encode=lambda texts, out_type, num_threads: encode(texts, out_type=out_type, num_threads=num_threads))
+    known.words("spans cost as much as the ids: naïve 寿司")
+    known.learn()
+    assert known.counts.all()
+
+
 def test_no_text_has_no_tokens(spark):
     files = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     docs = spark.createDataFrame([(None, None), (None, ""), (3, "▁")], "doc_id long, text string")
